@@ -446,3 +446,191 @@ def rows_below_threshold(plants: DataFrame, threshold: float = 10.0, n: int = 10
     first = rows.orderBy(*order).limit(n)
     # At most n rows remain, so numbering them in one window is cheap.
     return first.select(F.row_number().over(Window.orderBy(*order)).cast("bigint").alias("position"), *cols)
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the profiles above; tables are registered under their own names.
+# ---------------------------------------------------------------------------------------------
+
+_RAW_CTE = """raw AS (SELECT 'dinos' AS dataset, * FROM dino_occurrences
+                UNION ALL BY NAME SELECT 'plants' AS dataset, * FROM plant_occurrences)"""
+_DATASETS_CTE = "ds AS (SELECT * FROM (VALUES ('dinos'), ('plants')) v(dataset))"
+
+
+def _miss_sql(name: str, dtype) -> str:
+    q = f'"{name}"'
+    return f"({q} IS NULL OR isnan({q}))" if isinstance(dtype, T.DoubleType) else f"{q} IS NULL"
+
+
+def _profile_columns_sql() -> str:
+    parts = []
+    for name, dtype in S.RAW_COLUMNS:
+        q = f'"{name}"'
+        miss = _miss_sql(name, dtype)
+        eff = f"({miss} OR regexp_full_match({q}, 'NO_.*_SPECIFIED'))" if isinstance(dtype, T.StringType) else miss
+        parts.append(
+            f"SELECT dataset, '{name}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {miss}) AS nulls, "
+            f"count(*) FILTER (WHERE {eff}) AS effective_missing, "
+            f"count(DISTINCT CASE WHEN NOT {miss} THEN {q} END) AS distinct_values, "
+            f"'{dtype.simpleString()}' AS data_type FROM raw GROUP BY dataset")
+    body = "\nUNION ALL ".join(parts)
+    return f"""WITH {_RAW_CTE}, p AS ({body})
+SELECT dataset, column_name, n_rows::BIGINT AS n_rows, nulls::BIGINT AS nulls,
+       round_even(100.0::DOUBLE * nulls / n_rows * 100, 0) / 100 AS null_pct,
+       effective_missing::BIGINT AS effective_missing,
+       round_even(100.0::DOUBLE * effective_missing / n_rows * 100, 0) / 100 AS effective_pct,
+       distinct_values::BIGINT AS distinct_values, data_type
+FROM p"""
+
+
+PROFILE_COLUMNS_SQL = _profile_columns_sql()
+
+
+def _null_share_sql() -> str:
+    parts = [f"SELECT dataset, '{n}' AS column_name, count(*) AS n_rows, count(*) FILTER (WHERE {_miss_sql(n, t)}) AS nulls "
+             f"FROM raw GROUP BY dataset" for n, t in S.RAW_COLUMNS]
+    return "\nUNION ALL ".join(parts)
+
+
+NULL_REPORT_SQL = f"""WITH {_RAW_CTE}, p AS ({_null_share_sql()}),
+s AS (SELECT dataset, column_name, 100.0::DOUBLE * nulls / n_rows AS null_pct FROM p WHERE nulls > 0)
+SELECT dataset, column_name, null_pct,
+       row_number() OVER (PARTITION BY dataset ORDER BY null_pct DESC, column_name)::BIGINT AS rank
+FROM s"""
+
+EFFECTIVE_MISSING_SQL = f"""WITH {_RAW_CTE}
+""" + "\nUNION ALL ".join(
+    f"""SELECT dataset, '{c}' AS column_name, 100.0::DOUBLE * count(*) FILTER (WHERE "{c}" IS NULL) / count(*) AS null_pct,
+       100.0::DOUBLE * count(*) FILTER (WHERE "{c}" IS NULL OR regexp_full_match("{c}", 'NO_.*_SPECIFIED')) / count(*) AS effective_pct
+FROM raw GROUP BY dataset""" for c in S.TAXONOMY_COLUMNS)
+
+_PER_COUNTRY = "\nUNION ALL ".join(
+    f"""SELECT dataset, '{c}' AS column_name, cc, count(*) AS n_rows, count(*) FILTER (WHERE "{c}" IS NULL) AS n_missing
+FROM raw WHERE cc IS NOT NULL GROUP BY dataset, cc""" for c in PLACE_COLUMNS)
+
+MISSING_BY_GROUP_SQL = f"""WITH {_RAW_CTE}, p AS ({_PER_COUNTRY}),
+r AS (SELECT dataset, column_name, cc, n_missing,
+             row_number() OVER (PARTITION BY dataset, column_name ORDER BY n_missing DESC, cc) AS rank
+      FROM p WHERE n_missing > 0)
+SELECT dataset, column_name, rank::BIGINT AS rank, cc, n_missing::BIGINT AS n_missing FROM r WHERE rank <= 10"""
+
+MISSING_VS_BASELINE_SQL = f"""WITH {_RAW_CTE}, p AS ({_PER_COUNTRY})
+SELECT dataset, column_name, cc, n_rows::BIGINT AS n_rows, n_missing::BIGINT AS n_missing,
+       n_missing::DOUBLE / n_rows AS missing_share,
+       n_missing::DOUBLE / nullif(sum(n_missing) OVER (PARTITION BY dataset, column_name), 0) AS share_of_missing
+FROM p"""
+
+CO_MISSINGNESS_SQL = f"""WITH {_RAW_CTE}
+""" + "\nUNION ALL ".join(
+    f"""SELECT dataset, '{a}' AS column_a, '{b}' AS column_b, count(*) FILTER (WHERE "{a}" IS NULL)::BIGINT AS n_a_null,
+       count(*) FILTER (WHERE "{a}" IS NULL AND "{b}" IS NULL)::BIGINT AS n_both_null FROM raw GROUP BY dataset"""
+    for a in CO_MISSING_COLUMNS for b in CO_MISSING_COLUMNS if a != b)
+
+COORDINATE_COVERAGE_SQL = f"""WITH {_RAW_CTE}, {_DATASETS_CTE},
+c AS (SELECT dataset, count(*) AS n_rows,
+             count(*) FILTER (WHERE lat IS NOT NULL AND NOT isnan(lat) AND lng IS NOT NULL AND NOT isnan(lng)) AS n_with_coords
+      FROM raw GROUP BY dataset)
+SELECT ds.dataset, coalesce(n_rows, 0)::BIGINT AS n_rows, coalesce(n_with_coords, 0)::BIGINT AS n_with_coords,
+       n_with_coords::DOUBLE / nullif(n_rows, 0) AS share
+FROM ds LEFT JOIN c USING (dataset)"""
+
+DUPLICATE_ROW_COUNT_SQL = f"""WITH {_RAW_CTE}, {_DATASETS_CTE},
+c AS (SELECT dataset, count(*) AS n_rows FROM raw GROUP BY dataset),
+d AS (SELECT dataset, count(*) AS n_distinct FROM (SELECT DISTINCT * FROM raw) GROUP BY dataset)
+SELECT ds.dataset, coalesce(n_rows, 0)::BIGINT AS n_rows, coalesce(n_distinct, 0)::BIGINT AS n_distinct,
+       (coalesce(n_rows, 0) - coalesce(n_distinct, 0))::BIGINT AS duplicates
+FROM ds LEFT JOIN c USING (dataset) LEFT JOIN d USING (dataset)"""
+
+KEY_UNIQUENESS_SQL = f"""WITH {_RAW_CTE},
+s AS (SELECT dataset, count(*) AS n_rows, count(DISTINCT occurrence_no) AS n_distinct_ids,
+             count(*) FILTER (WHERE occurrence_no IS NULL) AS n_null_ids FROM raw GROUP BY dataset
+      UNION ALL
+      SELECT 'both', count(*), count(DISTINCT occurrence_no), count(*) FILTER (WHERE occurrence_no IS NULL) FROM raw)
+SELECT dataset, n_rows::BIGINT AS n_rows, n_distinct_ids::BIGINT AS n_distinct_ids, n_null_ids::BIGINT AS n_null_ids,
+       n_distinct_ids = n_rows AS is_unique FROM s"""
+
+COMPARE_COLUMNS_SQL = "WITH d AS (" + "\nUNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE NOT {_miss_sql(n, t)}) AS nn FROM dino_occurrences"
+    for n, t in S.RAW_COLUMNS) + "),\np AS (" + "\nUNION ALL ".join(
+    f"SELECT '{n}' AS column_name, count(*) FILTER (WHERE NOT {_miss_sql(n, t)}) AS nn FROM plant_occurrences"
+    for n, t in S.RAW_COLUMNS) + """)
+SELECT column_name, d.column_name IS NOT NULL AS in_dinos, p.column_name IS NOT NULL AS in_plants,
+       d.nn::BIGINT AS dinos_non_null, p.nn::BIGINT AS plants_non_null
+FROM d FULL OUTER JOIN p USING (column_name)"""
+
+
+def _freq_sql(columns: Sequence[str], keep_nulls: bool) -> str:
+    where = "" if keep_nulls else " WHERE value IS NOT NULL"
+    return "\nUNION ALL ".join(
+        f"""SELECT dataset, '{c}' AS column_name, value, count(*) AS n FROM (SELECT dataset, "{c}" AS value FROM raw){where}
+GROUP BY dataset, value""" for c in columns)
+
+
+VALUE_COUNTS_SQL = f"""WITH {_RAW_CTE}, f AS ({_freq_sql(VALUE_COUNT_COLUMNS, False)})
+SELECT dataset, column_name, value, n::BIGINT AS n FROM f"""
+
+TOP_K_VALUES_SQL = f"""WITH {_RAW_CTE}, f AS ({_freq_sql(TOP_K_COLUMNS, False)}),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset, column_name ORDER BY n DESC, value) AS rank FROM f)
+SELECT dataset, column_name, rank::BIGINT AS rank, value, n::BIGINT AS n FROM r WHERE rank <= 10"""
+
+VALUE_COUNTS_WITH_NULLS_SQL = f"""WITH {_RAW_CTE}, f AS ({_freq_sql(S.TAXONOMY_COLUMNS, True)}),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset, column_name ORDER BY n DESC, value ASC NULLS LAST) AS rank FROM f)
+SELECT dataset, column_name, rank::BIGINT AS rank, value, n::BIGINT AS n FROM r WHERE rank <= 10"""
+
+CATEGORY_SHARE_SQL = """SELECT count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE class = 'Aves')::BIGINT AS n_match,
+       (count(*) FILTER (WHERE class = 'Aves'))::DOUBLE / nullif(count(*), 0) AS share FROM dino_occurrences"""
+
+_NUMERIC_VALUES = "\nUNION ALL ".join(
+    f"SELECT dataset, '{c}' AS column_name, {c} AS value FROM raw WHERE {c} IS NOT NULL AND NOT isnan({c})"
+    for c in NUMERIC_COLUMNS)
+
+DESCRIBE_NUMERIC_SQL = f"""WITH {_RAW_CTE}, {_DATASETS_CTE}, v AS ({_NUMERIC_VALUES}),
+dom AS (SELECT dataset, column_name FROM ds, (VALUES ('max_ma'), ('min_ma'), ('lat'), ('lng')) c(column_name)),
+s AS (SELECT dataset, column_name, count(*) AS n, avg(value) AS mean, stddev_samp(value) AS std, min(value) AS min,
+             quantile_cont(value, 0.25) AS p25, quantile_cont(value, 0.5) AS p50, quantile_cont(value, 0.75) AS p75,
+             max(value) AS max
+      FROM v GROUP BY dataset, column_name)
+SELECT dom.dataset, dom.column_name, coalesce(n, 0)::BIGINT AS n, mean, std, min, p25, p50, p75, max
+FROM dom LEFT JOIN s USING (dataset, column_name)"""
+
+AGE_HISTOGRAM_SQL = f"""WITH {_RAW_CTE},
+v AS (SELECT dataset, max_ma AS v FROM raw WHERE max_ma IS NOT NULL AND NOT isnan(max_ma)),
+r0 AS (SELECT dataset, min(v) AS lo0, max(v) AS hi0 FROM v GROUP BY dataset),
+r AS (SELECT dataset, CASE WHEN lo0 = hi0 THEN lo0 - 0.5 ELSE lo0 END AS lo,
+             CASE WHEN lo0 = hi0 THEN hi0 + 0.5 ELSE hi0 END AS hi FROM r0),
+w AS (SELECT dataset, lo, (hi - lo) / 50 AS width FROM r),
+c AS (SELECT v.dataset, least(floor((v.v - w.lo) / w.width), 49)::BIGINT AS bin, count(*) AS n
+      FROM v JOIN w USING (dataset) GROUP BY 1, 2)
+SELECT w.dataset, b.bin::BIGINT AS bin, w.lo + b.bin * w.width AS lower, w.lo + (b.bin + 1) * w.width AS upper,
+       coalesce(c.n, 0)::BIGINT AS n
+FROM w CROSS JOIN range(0, 50) b(bin) LEFT JOIN c ON c.dataset = w.dataset AND c.bin = b.bin"""
+
+CLEANING_FUNNEL_SQL = """WITH d AS (
+  SELECT count(*) AS s0,
+         count(*) FILTER (WHERE max_ma BETWEEN 66 AND 252 AND NOT isnan(max_ma)) AS s1,
+         count(*) FILTER (WHERE max_ma BETWEEN 66 AND 252 AND NOT isnan(max_ma) AND class IS DISTINCT FROM 'Aves') AS s2,
+         count(*) FILTER (WHERE max_ma BETWEEN 66 AND 252 AND NOT isnan(max_ma) AND class IS DISTINCT FROM 'Aves'
+                          AND cc IS NOT NULL) AS s3
+  FROM dino_occurrences),
+p AS (SELECT count(*) AS s0, count(*) FILTER (WHERE cc IS NOT NULL) AS s1 FROM plant_occurrences)
+SELECT 'dinos' AS dataset, 1::BIGINT AS step_no, 'age_range' AS step, s0::BIGINT AS n_before, s1::BIGINT AS n_after,
+       (s0 - s1)::BIGINT AS n_removed FROM d
+UNION ALL SELECT 'dinos', 2, 'not_aves', s1, s2, s1 - s2 FROM d
+UNION ALL SELECT 'dinos', 3, 'country_present', s2, s3, s2 - s3 FROM d
+UNION ALL SELECT 'plants', 1, 'country_present', s0, s1, s0 - s1 FROM p"""
+
+PREVIEW_ROWS_SQL = f"""WITH {_RAW_CTE},
+r AS (SELECT dataset, row_number() OVER (PARTITION BY dataset ORDER BY occurrence_no ASC NULLS FIRST,
+        collection_no ASC NULLS FIRST, accepted_name ASC NULLS FIRST, accepted_rank ASC NULLS FIRST,
+        early_interval ASC NULLS FIRST, max_ma ASC NULLS FIRST, min_ma ASC NULLS FIRST, cc ASC NULLS FIRST) AS position,
+        occurrence_no, collection_no, accepted_name, accepted_rank, early_interval, max_ma, min_ma, cc FROM raw)
+SELECT dataset, position::BIGINT AS position, occurrence_no, collection_no, accepted_name, accepted_rank,
+       early_interval, max_ma, min_ma, cc FROM r WHERE position <= 5"""
+
+ROWS_MISSING_COUNTRY_SQL = f"""WITH {_RAW_CTE}
+SELECT dataset, occurrence_no, accepted_name, lat, lng FROM raw WHERE cc IS NULL"""
+
+ROWS_BELOW_THRESHOLD_SQL = """SELECT row_number() OVER (ORDER BY occurrence_no, min_ma, max_ma, accepted_name, early_interval)::BIGINT
+         AS position, occurrence_no, accepted_name, early_interval, max_ma, min_ma
+FROM plant_occurrences WHERE min_ma < 10 AND NOT isnan(min_ma)
+ORDER BY occurrence_no, min_ma, max_ma, accepted_name, early_interval LIMIT 10"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from paleoframe import schemas as S
 from paleoframe.functions import cell_lat, cell_lng, is_known, period_rank, safe_share, timeline_bin
+from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL as _CLEAN
 from paleoframe.operators.common import pairs_ordered, top_k, unpivot
 
 CELL_DEGREES = 5.0
@@ -274,3 +275,138 @@ def copresence_by_country(clean: DataFrame) -> DataFrame:
         F.count_distinct(F.when(_is(S.DINOSAURIA) & known, F.col("genus"))).cast("bigint").alias("genera_dinosauria"),
         F.count_distinct(F.when(_is(S.PLANTAE) & known, F.col("genus"))).cast("bigint").alias("genera_plantae"))
     return per.where((F.col("n_dinosauria") > 0) & (F.col("n_plantae") > 0))
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) for the reports above, over the raw tables registered by name.
+# ---------------------------------------------------------------------------------------------
+
+_C = f"c AS ({_CLEAN})"
+_DP = """dp AS (SELECT * FROM (VALUES ('Dinosauria'), ('Plantae')) d(dataset_type),
+                (VALUES ('Triassic', 1), ('Jurassic', 2), ('Cretaceous', 3)) p(period_group, period_rank))"""
+_CELL = "floor(lat / 5)::BIGINT AS cell_lat, floor(lng / 5)::BIGINT AS cell_lng"
+_BIN = "CASE WHEN mid_ma > 66 AND mid_ma <= 251 THEN (66 + 5 * (ceil((mid_ma - 66) / 5) - 1))::BIGINT END"
+_KNOWN = "IS DISTINCT FROM 'Unknown'"
+
+OCCURRENCES_BY_PERIOD_SQL = f"""WITH {_C}, {_DP},
+n AS (SELECT dataset_type, period_group, count(*) AS n FROM c GROUP BY 1, 2)
+SELECT dataset_type, period_group, period_rank::BIGINT AS period_rank, coalesce(n, 0)::BIGINT AS n
+FROM dp LEFT JOIN n USING (dataset_type, period_group)"""
+
+GENUS_DIVERSITY_SQL = f"""WITH {_C}, {_DP},
+n AS (SELECT dataset_type, period_group, count(DISTINCT genus) AS n FROM c WHERE genus {_KNOWN} GROUP BY 1, 2)
+SELECT dataset_type, period_group, period_rank::BIGINT AS period_rank, coalesce(n, 0)::BIGINT AS n_genera
+FROM dp LEFT JOIN n USING (dataset_type, period_group)"""
+
+OCCURRENCE_TIMELINE_SQL = f"""WITH {_C}
+SELECT dataset_type, {_BIN} AS bin_start, count(*)::BIGINT AS n FROM c WHERE {_BIN} IS NOT NULL GROUP BY 1, 2"""
+
+DIVERSITY_TREND_SQL = f"""WITH {_C},
+b AS (SELECT range AS bin_start FROM range(66, 247, 5)),
+n AS (SELECT {_BIN} AS bin_start, count(DISTINCT genus) AS n FROM c
+      WHERE dataset_type = 'Plantae' AND genus {_KNOWN} AND {_BIN} IS NOT NULL GROUP BY 1),
+f AS (SELECT b.bin_start, coalesce(n.n, 0) AS n_genera FROM b LEFT JOIN n USING (bin_start))
+SELECT bin_start::BIGINT AS bin_start, n_genera::BIGINT AS n_genera,
+       (n_genera - lead(n_genera) OVER (ORDER BY bin_start))::BIGINT AS change FROM f"""
+
+PHYLUM_COMPOSITION_SQL = f"""WITH {_C},
+p AS (SELECT period_group, phylum, count(*) AS n FROM c WHERE dataset_type = 'Plantae' AND phylum {_KNOWN} GROUP BY 1, 2),
+t AS (SELECT phylum, row_number() OVER (ORDER BY sum(n) DESC, phylum) AS phylum_rank FROM p GROUP BY phylum),
+top AS (SELECT * FROM t WHERE phylum_rank <= 5),
+per AS (SELECT * FROM (VALUES ('Triassic', 1), ('Jurassic', 2), ('Cretaceous', 3)) v(period_group, period_rank)),
+g AS (SELECT per.period_group, per.period_rank, top.phylum, top.phylum_rank, p.n
+      FROM per CROSS JOIN top LEFT JOIN p ON p.period_group = per.period_group AND p.phylum = top.phylum)
+SELECT period_group, period_rank::BIGINT AS period_rank, phylum, phylum_rank::BIGINT AS phylum_rank,
+       CASE WHEN count(n) OVER (PARTITION BY period_group) > 0 THEN coalesce(n, 0) END::BIGINT AS n FROM g"""
+
+TOP_COUNTRIES_PER_DATASET_SQL = f"""WITH {_C},
+n AS (SELECT dataset_type, cc, count(*) AS n FROM c GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_type ORDER BY n DESC, cc) AS rank FROM n)
+SELECT dataset_type, rank::BIGINT AS rank, cc, n::BIGINT AS n FROM r WHERE rank <= 15"""
+
+MAP_POINTS_SQL = f"""WITH {_C} SELECT occurrence_no, dataset_type, lng, lat FROM c WHERE has_valid_coords"""
+
+DASHBOARD_KPIS_SQL = f"""WITH {_C},
+i AS (SELECT dataset_type, early_interval AS v, count(*) AS n FROM c GROUP BY 1, 2),
+k AS (SELECT dataset_type, cc AS v, count(*) AS n FROM c GROUP BY 1, 2),
+ti AS (SELECT dataset_type, arg_min(v, (-n, v)) AS top_interval FROM i GROUP BY 1),
+tk AS (SELECT dataset_type, arg_min(v, (-n, v)) AS top_country FROM k GROUP BY 1),
+h AS (SELECT dataset_type, count(*) AS n_occurrences, count(DISTINCT cc) AS n_countries,
+             (count(*) FILTER (WHERE has_valid_coords))::DOUBLE / count(*) AS coords_share FROM c GROUP BY 1)
+SELECT dataset_type, n_occurrences::BIGINT AS n_occurrences, n_countries::BIGINT AS n_countries, coords_share,
+       top_interval, top_country FROM h LEFT JOIN ti USING (dataset_type) LEFT JOIN tk USING (dataset_type)"""
+
+DASHBOARD_SLICE_SQL = f"""WITH {_C}
+SELECT occurrence_no, dataset_type, period_group, cc, accepted_name, genus, mid_ma, lat, lng FROM c
+WHERE period_group IN ('Jurassic', 'Cretaceous') AND dataset_type IN ('Dinosauria', 'Plantae') AND cc IN ('US', 'CN', 'AR')"""
+
+MAP_DENSITY_SQL = f"""WITH {_C}
+SELECT dataset_type, {_CELL}, count(*)::BIGINT AS n FROM c WHERE has_valid_coords GROUP BY 1, 2, 3"""
+
+COMPARE_DATASETS_SQL = f"""WITH {_C}
+SELECT 'cc' AS dimension, cc AS value, count(*) FILTER (WHERE dataset_type = 'Dinosauria')::BIGINT AS n_dinosauria,
+       count(*) FILTER (WHERE dataset_type = 'Plantae')::BIGINT AS n_plantae FROM c WHERE cc IS NOT NULL GROUP BY cc
+UNION ALL
+SELECT 'early_interval', early_interval, count(*) FILTER (WHERE dataset_type = 'Dinosauria'),
+       count(*) FILTER (WHERE dataset_type = 'Plantae') FROM c WHERE early_interval IS NOT NULL GROUP BY early_interval"""
+
+TOP_TAXA_SQL = f"""WITH {_C},
+f AS (SELECT dataset_type, 'genus' AS column_name, genus AS value, count(*) AS n FROM c WHERE genus {_KNOWN} GROUP BY 1, 3
+      UNION ALL SELECT dataset_type, 'family', family, count(*) FROM c WHERE family {_KNOWN} GROUP BY 1, 3
+      UNION ALL SELECT dataset_type, 'accepted_name', accepted_name, count(*) FROM c WHERE accepted_name {_KNOWN} GROUP BY 1, 3
+      UNION ALL SELECT 'All', 'cc', cc, count(*) FROM c WHERE cc {_KNOWN} GROUP BY 3),
+r AS (SELECT *, row_number() OVER (PARTITION BY dataset_type, column_name ORDER BY n DESC, value) AS rank FROM f)
+SELECT dataset_type, column_name, rank::BIGINT AS rank, value, n::BIGINT AS n FROM r WHERE rank <= 10"""
+
+MISSING_COORDS_BREAKDOWN_SQL = f"""WITH {_C}
+SELECT dataset_type, cc, count(*)::BIGINT AS n_rows, count(*) FILTER (WHERE NOT has_valid_coords)::BIGINT AS n_missing,
+       (count(*) FILTER (WHERE NOT has_valid_coords))::DOUBLE / count(*) AS missing_share FROM c GROUP BY 1, 2"""
+
+COPRESENCE_CELLS_SQL = f"""WITH {_C},
+n AS (SELECT {_CELL}, period_group, count(*) FILTER (WHERE dataset_type = 'Dinosauria') AS d,
+             count(*) FILTER (WHERE dataset_type = 'Plantae') AS p FROM c WHERE has_valid_coords GROUP BY 1, 2, 3)
+SELECT cell_lat, cell_lng, period_group, d::BIGINT AS n_dinosauria, p::BIGINT AS n_plantae FROM n WHERE d > 0 AND p > 0"""
+
+# Brute force over all pairs: fine as a check on small tables.
+COPRESENCE_AGE_OVERLAP_SQL = f"""WITH {_C},
+g AS (SELECT dataset_type, {_CELL}, min_ma, max_ma FROM c
+      WHERE has_valid_coords AND min_ma IS NOT NULL AND max_ma IS NOT NULL)
+SELECT a.cell_lat, a.cell_lng, count(*)::BIGINT AS n_pairs
+FROM g a JOIN g b ON a.cell_lat = b.cell_lat AND a.cell_lng = b.cell_lng
+WHERE a.dataset_type = 'Dinosauria' AND b.dataset_type = 'Plantae'
+  AND ((a.min_ma < b.max_ma AND b.min_ma < a.max_ma) OR (a.min_ma = b.min_ma AND a.max_ma = b.max_ma))
+GROUP BY 1, 2"""
+
+SHARED_SITES_SQL = f"""WITH {_C},
+f AS (SELECT 'formation' AS site_kind, formation AS site, count(*) FILTER (WHERE dataset_type = 'Dinosauria') AS d,
+             count(*) FILTER (WHERE dataset_type = 'Plantae') AS p FROM c WHERE formation {_KNOWN} GROUP BY 2
+      UNION ALL
+      SELECT 'collection', collection_no::VARCHAR, count(*) FILTER (WHERE dataset_type = 'Dinosauria'),
+             count(*) FILTER (WHERE dataset_type = 'Plantae') FROM c WHERE collection_no IS NOT NULL GROUP BY 2)
+SELECT site_kind, site, d::BIGINT AS n_dinosauria, p::BIGINT AS n_plantae FROM f WHERE d > 0 AND p > 0"""
+
+TAXON_GEOGRAPHIC_RANGE_SQL = f"""WITH {_C}
+SELECT dataset_type, accepted_name, count(*)::BIGINT AS n_occurrences, count(DISTINCT cc)::BIGINT AS n_countries,
+       count(DISTINCT CASE WHEN has_valid_coords THEN (floor(lat / 5), floor(lng / 5)) END)::BIGINT AS n_cells,
+       max(CASE WHEN has_valid_coords THEN lat END) - min(CASE WHEN has_valid_coords THEN lat END) AS lat_span
+FROM c WHERE accepted_rank = 'species' GROUP BY 1, 2"""
+
+PEAK_BIODIVERSITY_SQL = f"""WITH {_C},
+per AS (SELECT * FROM (VALUES ('Triassic'), ('Jurassic'), ('Cretaceous')) v(period_group)),
+n AS (SELECT period_group, count(DISTINCT (dataset_type, genus)) AS n FROM c WHERE genus {_KNOWN} GROUP BY 1),
+f AS (SELECT period_group, coalesce(n, 0) AS n_taxa FROM per LEFT JOIN n USING (period_group))
+SELECT period_group, n_taxa::BIGINT AS n_taxa, rank() OVER (ORDER BY n_taxa DESC)::BIGINT AS rank FROM f"""
+
+DIVERSITY_BY_CELL_PERIOD_SQL = f"""WITH {_C}
+SELECT dataset_type, period_group, {_CELL}, count(*)::BIGINT AS n_occurrences,
+       count(DISTINCT CASE WHEN genus {_KNOWN} THEN genus END)::BIGINT AS n_genera
+FROM c WHERE has_valid_coords GROUP BY 1, 2, 3, 4"""
+
+COPRESENCE_BY_COUNTRY_SQL = f"""WITH {_C},
+n AS (SELECT cc, period_group, count(*) FILTER (WHERE dataset_type = 'Dinosauria') AS d,
+             count(*) FILTER (WHERE dataset_type = 'Plantae') AS p,
+             count(DISTINCT CASE WHEN dataset_type = 'Dinosauria' AND genus {_KNOWN} THEN genus END) AS gd,
+             count(DISTINCT CASE WHEN dataset_type = 'Plantae' AND genus {_KNOWN} THEN genus END) AS gp
+      FROM c GROUP BY 1, 2)
+SELECT cc, period_group, d::BIGINT AS n_dinosauria, p::BIGINT AS n_plantae, gd::BIGINT AS genera_dinosauria,
+       gp::BIGINT AS genera_plantae FROM n WHERE d > 0 AND p > 0"""

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paleoframe import schemas as S
 from paleoframe.functions import round_half_away
-from paleoframe.operators.clean import DS_RANK, with_row_order
+from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL, DS_RANK, with_row_order
 from paleoframe.operators.common import dense_number
 
 TAXON_TUPLE = ["accepted_name", "accepted_rank", "phylum", "class", "taxon_order", "family", "genus", "dataset_type"]
@@ -181,3 +181,71 @@ def typed_fact(fact: DataFrame, precision: tuple[int, int] = S.AGE_PRECISION) ->
     return fact.select(
         "occurrence_no", "collection_no", "taxon_key", "location_key", "time_key", "dataset_type",
         *[round_half_away(c, s).try_cast(dec).alias(c) for c in ["max_ma", "min_ma", "mid_ma"]])
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB), over the raw tables (built star) or the wh_ tables (loaded star).
+# ---------------------------------------------------------------------------------------------
+
+_ORDERED = (f"c AS ({CLEAN_OCCURRENCES_SQL}),\n"
+            "o AS (SELECT *, CASE WHEN dataset_type = 'Dinosauria' THEN 0 ELSE 1 END AS r FROM c)")
+
+DIM_COLLECTION_SQL = f"""WITH {_ORDERED},
+m AS (SELECT collection_no, min(struct_pack(r := r, o := occurrence_no, f := formation, g := geological_group)) AS k
+      FROM o GROUP BY collection_no)
+SELECT collection_no, k.f AS formation, k.g AS geological_group FROM m"""
+
+
+def _dim_sql(columns: list[str], key: str) -> str:
+    cols = ", ".join(f'"{c}"' for c in columns)
+    order = ", ".join(f'"{c}" ASC NULLS FIRST' for c in columns)
+    return f"""WITH {_ORDERED},
+f AS (SELECT {cols}, min(struct_pack(r := r, o := occurrence_no)) AS k FROM o GROUP BY {cols})
+SELECT row_number() OVER (ORDER BY k.r, k.o, {order})::BIGINT AS {key}, {cols} FROM f"""
+
+
+DIM_TAXON_SQL = _dim_sql(TAXON_TUPLE, "taxon_key")
+DIM_LOCATION_SQL = _dim_sql(LOCATION_TUPLE, "location_key")
+DIM_TIME_SQL = _dim_sql(TIME_TUPLE, "time_key")
+
+
+def _fact_sql(select: str) -> str:
+    def on(alias: str, cols: list[str]) -> str:
+        return " AND ".join(f'c."{x}" IS NOT DISTINCT FROM {alias}."{x}"' for x in cols)
+
+    return f"""WITH c AS ({CLEAN_OCCURRENCES_SQL}),
+t AS ({DIM_TAXON_SQL}), l AS ({DIM_LOCATION_SQL}), m AS ({DIM_TIME_SQL})
+SELECT {select}
+FROM c LEFT JOIN t ON {on('t', TAXON_TUPLE)} LEFT JOIN l ON {on('l', LOCATION_TUPLE)} LEFT JOIN m ON {on('m', TIME_TUPLE)}"""
+
+
+FACT_OCCURRENCE_SQL = _fact_sql(
+    "c.occurrence_no, c.collection_no, t.taxon_key, l.location_key, m.time_key, c.dataset_type, c.max_ma, c.min_ma, c.mid_ma")
+
+TYPED_EXPORT_SQL = _fact_sql(
+    "c.occurrence_no, c.collection_no, t.taxon_key, l.location_key, m.time_key, c.dataset_type, "
+    + ", ".join(f"CAST(CAST(c.{x} AS VARCHAR) AS DECIMAL(7,2)) AS {x}" for x in ["max_ma", "min_ma", "mid_ma"]))
+
+# Taxon, place and time columns return unchanged through their keys by construction, so only the
+# collection attributes, which the dimension takes from one row, are compared here.
+STAR_RECONCILIATION_SQL = f"""WITH c AS ({CLEAN_OCCURRENCES_SQL}), d AS ({DIM_COLLECTION_SQL})
+SELECT c.occurrence_no, 'formation' AS column_name, c.formation AS clean_value, d.formation AS star_value
+FROM c JOIN d USING (collection_no) WHERE c.formation IS DISTINCT FROM d.formation
+UNION ALL
+SELECT c.occurrence_no, 'geological_group', c.geological_group, d.geological_group
+FROM c JOIN d USING (collection_no) WHERE c.geological_group IS DISTINCT FROM d.geological_group"""
+
+COLLECTION_FORMATION_CONFLICTS_SQL = f"""WITH {_ORDERED},
+g AS (SELECT collection_no, count(*) AS n_rows, count(DISTINCT (formation, geological_group)) AS n_variants,
+             min(struct_pack(r := r, o := occurrence_no, f := formation, g := geological_group)) AS k
+      FROM o GROUP BY collection_no)
+SELECT collection_no, n_rows::BIGINT AS n_rows, n_variants::BIGINT AS n_variants, k.f AS kept_formation,
+       k.g AS kept_geological_group FROM g WHERE n_variants > 1"""
+
+STAR_DENORMALIZE_SQL = """SELECT f.occurrence_no, f.collection_no, f.dataset_type, f.max_ma, f.min_ma, f.mid_ma,
+       t.accepted_name, t.accepted_rank, t.phylum, t.class, t.taxon_order, t.family, t.genus,
+       l.lat, l.lng, l.cc, l.state, l.has_valid_coords, m.early_interval, m.late_interval, m.period_group,
+       k.formation, k.geological_group
+FROM wh_fact_occurrence f JOIN wh_dim_taxon t ON f.taxon_key = t.taxon_key
+JOIN wh_dim_location l ON f.location_key = l.location_key JOIN wh_dim_time m ON f.time_key = m.time_key
+JOIN wh_dim_collection k ON f.collection_no = k.collection_no"""

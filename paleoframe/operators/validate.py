@@ -223,3 +223,77 @@ def validate(tables: Tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# ---------------------------------------------------------------------------------------------
+# Reference SQL (DuckDB) over the loaded tables, registered as wh_<table>.
+# ---------------------------------------------------------------------------------------------
+
+
+def _sql_null(table: str, column: str) -> str:
+    dtype = dict(S.STAR_TABLES[table])[column]
+    q = f'"{column}"'
+    return f"({q} IS NULL OR isnan({q}))" if isinstance(dtype, T.DoubleType) else f"{q} IS NULL"
+
+
+def _sql_required(table: str) -> list[str]:
+    return [c for c in S.star_columns(table) if c not in S.NULLABLE_COLUMNS.get(table, set())]
+
+
+def _sql_width(table: str, column: str, kind: str, limit) -> str:
+    if kind == "text":
+        return f'length("{column}") > {limit}'
+    p, s = limit
+    return f'(NOT isnan("{column}") AND abs(round("{column}", {s})) >= {10 ** (p - s)})'
+
+
+WAREHOUSE_ROW_COUNTS_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*)::BIGINT AS n_rows FROM wh_{t}" for t in S.STAR_REPORT_ORDER)
+
+PRIMARY_KEY_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, {k}::BIGINT AS key_value, count(*)::BIGINT AS n_rows FROM wh_{t}
+GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1""" for t, k in S.PRIMARY_KEYS.items())
+
+ORPHAN_FOREIGN_KEYS_SQL = "\nUNION ALL ".join(
+    f"""SELECT f.occurrence_no, '{fk}' AS fk_column, f.{fk}::BIGINT AS fk_value FROM wh_fact_occurrence f
+WHERE f.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM wh_{dim} d WHERE d.{key} = f.{fk})"""
+    for fk, (dim, key) in S.FOREIGN_KEYS.items())
+
+NOT_NULL_VIOLATIONS_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {_sql_null(t, c)})::BIGINT AS n_nulls FROM wh_{t}"
+    for t in S.STAR_REPORT_ORDER for c in _sql_required(t)) + ") WHERE n_nulls > 0"
+
+DOMAIN_VIOLATIONS_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, "{c}" AS value, count(*)::BIGINT AS n_rows FROM wh_{t}
+WHERE "{c}" IS NOT NULL AND "{c}" NOT IN ({', '.join(repr(v) for v in allowed)}) GROUP BY "{c}\""""
+    for t, doms in S.DOMAINS.items() for c, allowed in doms.items())
+
+WIDTH_VIOLATIONS_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {_sql_width(t, c, kind, limit)})::BIGINT AS n_rows,
+       {f'max(length("{c}"))' if kind == 'text' else 'NULL'}::BIGINT AS max_length FROM wh_{t}"""
+    for t in S.STAR_REPORT_ORDER for c, kind, limit in width_checks(t)) + ") WHERE n_rows > 0"
+
+
+def _validate_sql() -> str:
+    parts = []
+    for t in S.STAR_REPORT_ORDER:
+        k = S.PRIMARY_KEYS[t]
+        parts.append(f"""SELECT '{t}' AS table_name, 'primary_key' AS rule, coalesce(sum(n), 0)::BIGINT AS violations
+FROM (SELECT {k}, count(*) AS n FROM wh_{t} GROUP BY {k} HAVING {k} IS NULL OR count(*) > 1)""")
+        if t == "fact_occurrence":
+            orphan = " OR ".join(
+                f"(f.{fk} IS NOT NULL AND NOT EXISTS (SELECT 1 FROM wh_{dim} d WHERE d.{key} = f.{fk}))"
+                for fk, (dim, key) in S.FOREIGN_KEYS.items())
+            parts.append(f"SELECT '{t}', 'foreign_key', count(*) FILTER (WHERE {orphan}) FROM wh_fact_occurrence f")
+        nn = " OR ".join(_sql_null(t, c) for c in _sql_required(t))
+        parts.append(f"SELECT '{t}', 'not_null', count(*) FILTER (WHERE {nn}) FROM wh_{t}")
+        if t in S.DOMAINS:
+            dom = " OR ".join(f"(\"{c}\" IS NOT NULL AND \"{c}\" NOT IN ({', '.join(repr(v) for v in a)}))"
+                              for c, a in S.DOMAINS[t].items())
+            parts.append(f"SELECT '{t}', 'domain', count(*) FILTER (WHERE {dom}) FROM wh_{t}")
+        wid = " OR ".join(f"coalesce({_sql_width(t, c, kind, limit)}, false)" for c, kind, limit in width_checks(t))
+        parts.append(f"SELECT '{t}', 'width', count(*) FILTER (WHERE {wid}) FROM wh_{t}")
+    return "\nUNION ALL ".join(parts)
+
+
+VALIDATE_WAREHOUSE_SQL = _validate_sql()
