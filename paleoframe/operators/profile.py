@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from paleoframe import schemas as S
 from paleoframe.functions import is_placeholder, nan_to_null, round_half_even, safe_share
-from paleoframe.operators.clean import cleaning_steps
+from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL, cleaning_steps
 from paleoframe.operators.common import running_sum, top_k, unpivot
 
 DATASETS = [S.DINOS, S.PLANTS]
@@ -634,3 +634,11 @@ ROWS_BELOW_THRESHOLD_SQL = """SELECT row_number() OVER (ORDER BY occurrence_no,
          AS position, occurrence_no, accepted_name, early_interval, max_ma, min_ma
 FROM plant_occurrences WHERE min_ma < 10 AND NOT isnan(min_ma)
 ORDER BY occurrence_no, min_ma, max_ma, accepted_name, early_interval LIMIT 10"""
+
+TABLE_SHAPE_SQL = f"""WITH c AS ({CLEAN_OCCURRENCES_SQL}), {_DATASETS_CTE},
+n AS (SELECT 'dinos' AS dataset, 'raw' AS layer, count(*) AS n_rows FROM dino_occurrences
+      UNION ALL SELECT 'plants', 'raw', count(*) FROM plant_occurrences
+      UNION ALL SELECT CASE WHEN dataset_type = 'Dinosauria' THEN 'dinos' ELSE 'plants' END, 'clean', count(*) FROM c GROUP BY 1)
+SELECT ds.dataset, l.layer, coalesce(n.n_rows, 0)::BIGINT AS n_rows,
+       (CASE WHEN l.layer = 'raw' THEN 38 ELSE 23 END)::BIGINT AS n_columns
+FROM ds CROSS JOIN (VALUES ('raw'), ('clean')) l(layer) LEFT JOIN n ON n.dataset = ds.dataset AND n.layer = l.layer"""

@@ -297,3 +297,28 @@ FROM (SELECT {k}, count(*) AS n FROM wh_{t} GROUP BY {k} HAVING {k} IS NULL OR c
 
 
 VALIDATE_WAREHOUSE_SQL = _validate_sql()
+
+
+def rows_breaking_rules(tables: Tables) -> DataFrame:
+    """(table_name, n_rows, violations): rows per table and rows breaking at least one rule."""
+    parts = []
+    for name in S.STAR_REPORT_ORDER:
+        if name not in tables:
+            continue
+        df = _with_reference_flags(tables) if name == "fact_occurrence" else tables[name]
+        key = S.PRIMARY_KEYS[name]
+        repeated = (tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+                    .where(F.col("_n") > 1).select(F.col(key).alias("_rk"), F.lit(True).alias("_repeated")))
+        flagged = df.join(repeated, df[key] == repeated["_rk"], "left")
+        bad = F.col(key).isNull() | F.coalesce(F.col("_repeated"), F.lit(False))
+        bad = bad | not_null_condition(name, tables[name]) | domain_condition(name, tables[name]) | width_condition(name)
+        if name == "fact_occurrence":
+            for fk in S.FOREIGN_KEYS:
+                bad = bad | F.col(f"_orphan_{fk}")
+        parts.append(flagged.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
+                                 F.count_if(bad).cast("bigint").alias("violations"))
+                     .select(F.lit(name).alias("table_name"), "n_rows", "violations"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out

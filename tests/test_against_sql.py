@@ -18,7 +18,7 @@ CASES = [
     (profiling.placeholder_to_null, C.PLACEHOLDER_TO_NULL_SQL),
     (profiling.drop_duplicate_rows, C.DROP_DUPLICATE_ROWS_SQL),
     (profiling.normalize_labels, C.NORMALIZE_LABELS_SQL),
-    (profiling.table_shape, None),
+    (profiling.table_shape, P.TABLE_SHAPE_SQL),
     (profiling.profile_columns, P.PROFILE_COLUMNS_SQL),
     (profiling.null_report, P.NULL_REPORT_SQL),
     (profiling.effective_missing, P.EFFECTIVE_MISSING_SQL),
