@@ -40,7 +40,8 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
             .where(F.col(rank_col) <= F.lit(k)))
 
 
-def dense_number(df: DataFrame, order_by: Sequence[ColumnLike], block_by: Sequence[Column], key: str) -> DataFrame:
+def dense_number(df: DataFrame, order_by: Sequence[ColumnLike], block_by: Sequence[Column], key: str,
+                 restart_by: int = 0) -> DataFrame:
     """Numbers the rows of `df` 1..N without gaps in the total order `order_by`.
 
     `block_by` must be a prefix-compatible coarsening of the order: rows of an earlier block
@@ -48,12 +49,14 @@ def dense_number(df: DataFrame, order_by: Sequence[ColumnLike], block_by: Sequen
     floor(occurrence_no / B)). Rows are counted per block, blocks are offset by a running total
     over the small block table, and rows are numbered inside their block only, so no single
     task sorts the whole table. The numbering depends on the data only, so reruns repeat it.
+    With `restart_by` = k, numbering restarts at 1 for each value of the first k block columns.
     """
     names = [f"_blk{i}" for i in range(len(block_by))]
     blocked = df.select("*", *[b.alias(n) for b, n in zip(block_by, names)])
     sizes = blocked.groupBy(*names).agg(F.count(F.lit(1)).alias("_blk_rows"))
     # One row per block: an unpartitioned window is cheap here.
-    before = Window.orderBy(*names).rowsBetween(Window.unboundedPreceding, -1)
+    before = (Window.partitionBy(*names[:restart_by]).orderBy(*names[restart_by:])
+              .rowsBetween(Window.unboundedPreceding, -1))
     offsets = sizes.select(*names, F.coalesce(F.sum("_blk_rows").over(before), F.lit(0)).alias("_blk_offset"))
     within = Window.partitionBy(*names).orderBy(*[_c(c) for c in order_by])
     return (blocked.join(offsets, names)

@@ -77,28 +77,41 @@ def table_shape(raw: DataFrame, clean: DataFrame) -> DataFrame:
 
 def profile_columns(raw: DataFrame) -> DataFrame:
     """Per dataset and raw column: rows, nulls, placeholders counted as missing, distinct values
-    and the stored type, all from one aggregate."""
+    and the stored type.
+
+    Every column is turned into (dataset, column_name, value text) rows and reduced twice:
+    first to distinct values with their counts (a partial aggregate, so common values cost one
+    row per task), then to one row per column. Doubles are written as text after adding 0.0, so
+    -0.0 and 0.0 count as one value; NaN counts as missing.
+    """
     columns = [c for c in raw.columns if c != "dataset"]
-    aggs = [F.count(F.lit(1)).alias("n_rows")]
     types = dict(raw.dtypes)
-    for c in columns:
-        miss = _missing(raw, c)
-        eff = (miss | is_placeholder(F.col(f"`{c}`"))) if types[c] == "string" else miss
-        aggs += [
-            F.count_if(miss).alias(f"{c}__nulls"),
-            F.count_if(eff).alias(f"{c}__effective_missing"),
-            F.count_distinct(F.when(~miss, F.col(f"`{c}`"))).alias(f"{c}__distinct_values"),
-        ]
-    wide = raw.groupBy("dataset").agg(*aggs)
-    long = _wide_to_long(wide, ["dataset", "n_rows"], columns,
-                         {"nulls": "bigint", "effective_missing": "bigint", "distinct_values": "bigint"})
+
+    def as_text(c: str) -> Column:
+        col = F.col(f"`{c}`")
+        if _is_double(raw, c):
+            col = F.when(~F.isnan(col), col + F.lit(0.0))
+        return col.cast("string")
+
+    long = raw.select("dataset", *[as_text(c).alias(c) for c in columns]).unpivot(
+        ["dataset"], columns, "column_name", "value")
+    per_value = long.groupBy("dataset", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    is_text = F.col("column_name").isin([c for c in columns if types[c] == "string"])
+    missing = F.col("value").isNull()
+    effective = missing | (is_text & is_placeholder("value"))
+    per_column = per_value.groupBy("dataset", "column_name").agg(
+        F.sum("n").alias("n_rows"),
+        F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("nulls"),
+        F.coalesce(F.sum(F.when(effective, F.col("n"))), F.lit(0)).alias("effective_missing"),
+        F.count("value").alias("distinct_values"))
     type_of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
-    return long.select(
-        "dataset", "column_name", F.col("n_rows").cast("bigint").alias("n_rows"), "nulls",
+    return per_column.select(
+        "dataset", "column_name", F.col("n_rows").cast("bigint").alias("n_rows"), F.col("nulls").cast("bigint").alias("nulls"),
         round_half_even(safe_share(F.col("nulls") * 100, "n_rows")).alias("null_pct"),
-        "effective_missing",
+        F.col("effective_missing").cast("bigint").alias("effective_missing"),
         round_half_even(safe_share(F.col("effective_missing") * 100, "n_rows")).alias("effective_pct"),
-        "distinct_values", type_of[F.col("column_name")].alias("data_type"),
+        F.col("distinct_values").cast("bigint").alias("distinct_values"),
+        type_of[F.col("column_name")].alias("data_type"),
     )
 
 

@@ -40,13 +40,23 @@ def dim_collection(clean: DataFrame) -> DataFrame:
             .select("collection_no", *[F.col(f"_first.{c}").alias(c) for c in COLLECTION_ATTRS]))
 
 
+def first_positions(clean: DataFrame, columns: list[str]) -> DataFrame:
+    """Distinct tuples of `columns` with the row-order position of their first row as
+    (_r dataset rank, _o occurrence_no). Written as two `min` over longs, not a `min` over a
+    struct, so that Spark hash-aggregates instead of sorting every partition."""
+    occ = F.col("occurrence_no")
+    dino = F.col("dataset_type") == F.lit(S.DINOSAURIA)
+    firsts = clean.groupBy(*[_q(c) for c in columns]).agg(
+        F.min(F.when(dino, occ)).alias("_od"), F.min(F.when(~dino, occ)).alias("_op"))
+    return firsts.select(
+        *columns, F.when(F.col("_od").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_r"),
+        F.coalesce("_od", "_op").alias("_o"))
+
+
 def number_tuples(clean: DataFrame, columns: list[str], key: str, block_ids: int = KEY_BLOCK_IDS) -> DataFrame:
     """Distinct tuples of `columns` (nulls equal), numbered 1..N by their first row in row
     order; tuples whose first rows tie are numbered by their values ascending, nulls first."""
-    ordered = with_row_order(clean)
-    firsts = ordered.groupBy(*[_q(c) for c in columns]).agg(
-        F.min(F.struct(DS_RANK, "occurrence_no")).alias("_first"))
-    firsts = firsts.select(*columns, F.col(f"_first.{DS_RANK}").alias("_r"), F.col("_first.occurrence_no").alias("_o"))
+    firsts = first_positions(clean, columns)
     order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in columns]]
     blocks = [F.col("_r"), F.floor(F.col("_o") / F.lit(block_ids)).cast("bigint")]
     numbered = dense_number(firsts, order, blocks, key)
@@ -92,9 +102,48 @@ def fact_occurrence(clean: DataFrame, taxon: DataFrame, location: DataFrame, tim
     return fact_rows(clean, taxon, location, time).select(*FACT_COLUMNS)
 
 
+NUMBERED_DIMENSIONS = {
+    "dim_taxon": (TAXON_TUPLE, "taxon_key"),
+    "dim_location": (LOCATION_TUPLE, "location_key"),
+    "dim_time": (TIME_TUPLE, "time_key"),
+}
+
+
+def numbered_dimensions(clean: DataFrame, block_ids: int = KEY_BLOCK_IDS) -> dict[str, DataFrame]:
+    """dim_taxon, dim_location and dim_time from one scan and one shuffle.
+
+    The three tuple sets are grouped together as grouping sets, so clean rows are read once and
+    each distinct tuple is reduced map-side; all three are then numbered in a single
+    `dense_number` pass whose numbering restarts per dimension. Same keys as numbering each
+    dimension on its own.
+    """
+    names = list(NUMBERED_DIMENSIONS)
+    all_cols = [c for n in names for c in NUMBERED_DIMENSIONS[n][0]]
+    occ = F.col("occurrence_no")
+    dino = F.col("dataset_type") == F.lit(S.DINOSAURIA)
+    rows = clean.select(*[_q(c) for c in all_cols], occ, dino.alias("_dino"))
+    sets = [[_q(c) for c in NUMBERED_DIMENSIONS[n][0]] for n in names]
+    firsts = rows.groupingSets(sets, *[_q(c) for c in all_cols]).agg(
+        F.grouping_id().alias("_gid"),
+        F.min(F.when(F.col("_dino"), occ)).alias("_od"), F.min(F.when(~F.col("_dino"), occ)).alias("_op"))
+    firsts = firsts.select(
+        "_gid", *all_cols, F.when(F.col("_od").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_r"),
+        F.coalesce("_od", "_op").alias("_o"))
+    order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in all_cols]]
+    blocks = [F.col("_gid"), F.col("_r"), F.floor(F.col("_o") / F.lit(block_ids)).cast("bigint")]
+    numbered = dense_number(firsts, order, blocks, "_key", restart_by=1)
+    out = {}
+    for i, name in enumerate(names):
+        cols, key = NUMBERED_DIMENSIONS[name]
+        gid = sum(1 << (len(all_cols) - 1 - j) for j, c in enumerate(all_cols) if c not in cols)
+        out[name] = numbered.where(F.col("_gid") == F.lit(gid)).select(F.col("_key").alias(key), *cols)
+    return out
+
+
 def build_star(clean: DataFrame) -> dict[str, DataFrame]:
     """The five star tables from clean rows, keyed by table name."""
-    taxon, location, time = dim_taxon(clean), dim_location(clean), dim_time(clean)
+    dims = numbered_dimensions(clean)
+    taxon, location, time = dims["dim_taxon"], dims["dim_location"], dims["dim_time"]
     return {
         "fact_occurrence": fact_occurrence(clean, taxon, location, time),
         "dim_taxon": taxon,
@@ -131,7 +180,7 @@ def reconcile(clean: DataFrame, star: dict[str, DataFrame] | None = None) -> Dat
     Every fact row keeps the clean row it was made from, is joined to the dimensions by its
     keys, and each column is compared null-safely. Output: one row per differing value.
     """
-    star = star or build_star(clean)
+    star = star or {**numbered_dimensions(clean), "dim_collection": dim_collection(clean)}
     rows = fact_rows(clean, star["dim_taxon"], star["dim_location"], star["dim_time"])
     rows = rows.select(*[_q(c).alias(f"c_{c}") for c in ["occurrence_no", *RECONCILED_COLUMNS]],
                        "taxon_key", "location_key", "time_key")
