@@ -65,10 +65,10 @@ def dense_number(df: DataFrame, order_by: Sequence[ColumnLike], block_by: Sequen
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], block: Column,
-                weight: ColumnLike, out: str) -> DataFrame:
-    """Adds `out`: the sum of `weight` over rows of the same `keys` up to and including the row,
-    in the order `order_by`, whose first element `block` must coarsen (rows of a lower block
-    come first).
+                weights: dict[str, ColumnLike]) -> DataFrame:
+    """Adds one column per entry of `weights` (output name -> weight): the sum of that weight over
+    rows of the same `keys` up to and including the row, in the order `order_by`, whose first
+    element `block` must coarsen (rows of a lower block come first).
 
     A group holding a large share of the rows is spread over its blocks: each block is summed
     with a partial aggregate, offsets come from a window over those sums, and the per-row window
@@ -76,36 +76,46 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLik
     """
     keys = list(keys)
     blocked = df.withColumn("_rs_blk", block)
-    totals = blocked.groupBy(*keys, "_rs_blk").agg(F.sum(_c(weight)).alias("_rs_tot"))
+    totals = blocked.groupBy(*keys, "_rs_blk").agg(
+        *[F.sum(_c(w)).alias(f"_rs_tot_{o}") for o, w in weights.items()])
     earlier = Window.partitionBy(*keys).orderBy("_rs_blk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, "_rs_blk", F.coalesce(F.sum("_rs_tot").over(earlier), F.lit(0)).alias("_rs_off"))
+    offsets = totals.select(*keys, "_rs_blk", *[
+        F.coalesce(F.sum(f"_rs_tot_{o}").over(earlier), F.lit(0)).alias(f"_rs_off_{o}") for o in weights])
     upto = (Window.partitionBy(*keys, "_rs_blk").orderBy(*[_c(c) for c in order_by])
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return (blocked.join(offsets, [*keys, "_rs_blk"])
-            .withColumn(out, F.col("_rs_off") + F.sum(_c(weight)).over(upto))
-            .drop("_rs_blk", "_rs_off"))
+    out = blocked.join(offsets, [*keys, "_rs_blk"])
+    out = out.select("*", *[(F.col(f"_rs_off_{o}") + F.sum(_c(w)).over(upto)).alias(o) for o, w in weights.items()])
+    return out.drop("_rs_blk", *[f"_rs_off_{o}" for o in weights])
 
 
-def pairs_ordered(left: DataFrame, right: DataFrame, keys: Sequence[str], left_value: str, right_value: str,
-                  left_weight: str, right_weight: str, block_width: float = 1.0) -> DataFrame:
-    """Per `keys`, the weighted number of pairs (l, r) with l.value <= r.value, i.e.
-    sum of w_l * w_r over such pairs, without forming any pair.
+def separated_pairs(a: DataFrame, b: DataFrame, keys: Sequence[str], block_width: float = 1.0) -> DataFrame:
+    """Per `keys`, weighted counts of interval pairs (x from `a`, y from `b`) lying apart:
+    `a_first` = pairs with x.hi <= y.lo and `b_first` = pairs with y.hi <= x.lo, without
+    forming any pair.
 
-    Both inputs should be pre-aggregated to distinct (keys, value, weight). Left and right values
-    are merged into one ordered list per key (left first on ties); the running left weight at
-    each right value counts its partners.
+    Inputs hold distinct (keys, lo, hi, w). Interval ends become events in one ordered list per
+    key, ends ('hi') before starts ('lo') at equal values; the running weight of a's ends at each
+    start of b counts b's partners lying after them, and symmetrically.
     """
     keys = list(keys)
-    merged = (
-        left.select(*keys, F.col(left_value).alias("_v"), F.lit(0).alias("_side"),
-                    F.col(left_weight).cast("bigint").alias("_wl"), F.lit(0).cast("bigint").alias("_wr"))
-        .unionByName(right.select(*keys, F.col(right_value).alias("_v"), F.lit(1).alias("_side"),
-                                  F.lit(0).cast("bigint").alias("_wl"), F.col(right_weight).cast("bigint").alias("_wr")))
-    )
+
+    def events(df: DataFrame, side: int) -> DataFrame:
+        w = F.col("w").cast("bigint")
+        zero = F.lit(0).cast("bigint")
+        ends = df.select(*keys, F.col("hi").alias("_v"), F.lit(0).alias("_kind"),
+                         (w if side == 0 else zero).alias("_a_end"), (zero if side == 0 else w).alias("_b_end"),
+                         zero.alias("_a_start"), zero.alias("_b_start"))
+        starts = df.select(*keys, F.col("lo").alias("_v"), F.lit(1).alias("_kind"), zero.alias("_a_end"),
+                           zero.alias("_b_end"), (w if side == 0 else zero).alias("_a_start"),
+                           (zero if side == 0 else w).alias("_b_start"))
+        return ends.unionByName(starts)
+
+    merged = events(a, 0).unionByName(events(b, 1))
     blk = F.floor(F.col("_v") / F.lit(block_width)).cast("bigint")
-    summed = running_sum(merged, keys, [blk, "_v", "_side"], blk, "_wl", "_cum_l")
-    return (summed.where(F.col("_side") == 1)
-            .groupBy(*keys).agg(F.sum(F.col("_wr") * F.col("_cum_l")).alias("n_pairs")))
+    summed = running_sum(merged, keys, [blk, "_v", "_kind"], blk, {"_cum_a_end": "_a_end", "_cum_b_end": "_b_end"})
+    return summed.where(F.col("_kind") == 1).groupBy(*keys).agg(
+        F.sum(F.col("_b_start") * F.col("_cum_a_end")).alias("a_first"),
+        F.sum(F.col("_a_start") * F.col("_cum_b_end")).alias("b_first"))
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str], name_col: str, value_col: str,

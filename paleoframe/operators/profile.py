@@ -345,7 +345,7 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: dict[str,
     keys = list(keys)
     distinct = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt"))
     blk = F.floor(F.col("value") / F.lit(block_width)).cast("bigint")
-    ranked = running_sum(distinct, keys, [blk, "value"], blk, "_cnt", "_cum")
+    ranked = running_sum(distinct, keys, [blk, "value"], blk, {"_cum": "_cnt"})
     sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
     wanted = sizes.select(*keys, "_n", F.explode(F.array(*[
         F.struct(F.lit(name).alias("q"), F.lit(q).alias("p")) for name, q in quantiles.items()])).alias("_t"))

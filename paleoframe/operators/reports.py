@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.functions import cell_lat, cell_lng, is_known, period_rank, safe_share, timeline_bin
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL as _CLEAN
-from paleoframe.operators.common import pairs_ordered, top_k, unpivot
+from paleoframe.operators.common import separated_pairs, top_k, unpivot
 
 CELL_DEGREES = 5.0
 
@@ -175,8 +175,8 @@ def copresence_age_overlap(clean: DataFrame, degrees: float = CELL_DEGREES, bloc
 
     No pair is formed. Each side is reduced to distinct (cell, min, max) with a count. For
     proper intervals (min < max) the overlapping pairs are all pairs minus those with
-    a.max <= b.min minus those with b.max <= a.min (the two cannot both hold), and each of those
-    is a weighted "value <= value" count from a merged running sum. Flat intervals (min >= max,
+    a.max <= b.min minus those with b.max <= a.min (the two cannot both hold); both are counted
+    from one ordered list of interval ends and starts with running weights. Flat intervals (min >= max,
     data errors) are matched by a join of their few distinct values against the other side's
     distinct intervals in the same cell; identical flat intervals are added by an equi-join.
     """
@@ -192,10 +192,10 @@ def copresence_age_overlap(clean: DataFrame, degrees: float = CELL_DEGREES, bloc
     # Proper x proper: all pairs minus separated pairs.
     totals = (ap.groupBy(*keys).agg(F.sum("w").alias("wa"))
               .join(bp.groupBy(*keys).agg(F.sum("w").alias("wb")), keys))
-    a_before_b = pairs_ordered(ap, bp, keys, "hi", "lo", "w", "w", block_ma).withColumnRenamed("n_pairs", "s1")
-    b_before_a = pairs_ordered(bp, ap, keys, "hi", "lo", "w", "w", block_ma).withColumnRenamed("n_pairs", "s2")
-    core = (totals.join(a_before_b, keys, "left").join(b_before_a, keys, "left")
-            .select(*keys, (F.col("wa") * F.col("wb") - F.coalesce("s1", F.lit(0)) - F.coalesce("s2", F.lit(0))).alias("n")))
+    apart = separated_pairs(ap, bp, keys, block_ma)
+    core = (totals.join(apart, keys, "left")
+            .select(*keys, (F.col("wa") * F.col("wb") - F.coalesce("a_first", F.lit(0))
+                            - F.coalesce("b_first", F.lit(0))).alias("n")))
 
     # Pairs with at least one flat interval: few distinct flat intervals, matched directly.
     def overlap(x: str, y: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.operators import profile as P
 from paleoframe.operators import reports as R
-from paleoframe.operators.common import dense_number, pairs_ordered
+from paleoframe.operators.common import dense_number, separated_pairs
 
 from .rows import raw_df
 
@@ -43,11 +43,12 @@ def test_age_overlap_pairs_match_brute_force(spark):
     assert got == _brute_pairs(rows)
 
 
-def test_pairs_ordered_counts_ties_as_ordered(spark):
-    left = spark.createDataFrame([(1, 2.0, 3), (1, 5.0, 1)], "k int, v double, w long")
-    right = spark.createDataFrame([(1, 2.0, 2), (1, 4.9, 1), (1, 7.0, 1)], "k int, v double, w long")
-    n = pairs_ordered(left, right, ["k"], "v", "v", "w", "w", 1.0).first().n_pairs
-    assert n == 3 * 2 + 3 * 1 + 3 * 1 + 1 * 1
+def test_separated_pairs_count_touching_intervals_as_apart(spark):
+    a = spark.createDataFrame([(1, 0.0, 2.0, 3), (1, 4.0, 5.0, 1)], "k int, lo double, hi double, w long")
+    b = spark.createDataFrame([(1, 2.0, 3.0, 2), (1, 5.5, 7.0, 1), (1, -2.0, 0.0, 4)], "k int, lo double, hi double, w long")
+    r = separated_pairs(a, b, ["k"], 1.0).first()
+    # a before b: (0-2, 2-3) 3*2, (0-2, 5.5-7) 3*1, (4-5, 5.5-7) 1*1; b before a: (-2-0, 0-2) 4*3, (-2-0, 4-5) 4*1, (2-3, 4-5) 2*1
+    assert (r.a_first, r.b_first) == (6 + 3 + 1, 12 + 4 + 2)
 
 
 def test_dense_number_restarts_per_group(spark):
