@@ -88,34 +88,33 @@ def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLik
     return out.drop("_rs_blk", *[f"_rs_off_{o}" for o in weights])
 
 
-def separated_pairs(a: DataFrame, b: DataFrame, keys: Sequence[str], block_width: float = 1.0) -> DataFrame:
-    """Per `keys`, weighted counts of interval pairs (x from `a`, y from `b`) lying apart:
-    `a_first` = pairs with x.hi <= y.lo and `b_first` = pairs with y.hi <= x.lo, without
-    forming any pair.
-
-    Inputs hold distinct (keys, lo, hi, w). Interval ends become events in one ordered list per
-    key, ends ('hi') before starts ('lo') at equal values; the running weight of a's ends at each
-    start of b counts b's partners lying after them, and symmetrically.
+def separated_pairs(intervals: DataFrame, keys: Sequence[str], block_width: float = 1.0) -> DataFrame:
+    """Per `keys`, weighted counts of interval pairs (x from side 0, y from side 1) lying apart,
+    without forming any pair: `a_first` = pairs with x.hi <= y.lo, `b_first` = pairs with
+    y.hi <= x.lo, and the side totals `wa`, `wb`.
+
+    `intervals` holds (keys, side, lo, hi, w); a row with w = 0 takes no part. Interval ends
+    and starts become events in one ordered list per key, ends before starts at equal values;
+    the running weight of side-0 ends at each side-1 start counts its partners, and
+    symmetrically. Both sides come from the same input, so it is computed once.
     """
     keys = list(keys)
-
-    def events(df: DataFrame, side: int) -> DataFrame:
-        w = F.col("w").cast("bigint")
-        zero = F.lit(0).cast("bigint")
-        ends = df.select(*keys, F.col("hi").alias("_v"), F.lit(0).alias("_kind"),
-                         (w if side == 0 else zero).alias("_a_end"), (zero if side == 0 else w).alias("_b_end"),
-                         zero.alias("_a_start"), zero.alias("_b_start"))
-        starts = df.select(*keys, F.col("lo").alias("_v"), F.lit(1).alias("_kind"), zero.alias("_a_end"),
-                           zero.alias("_b_end"), (w if side == 0 else zero).alias("_a_start"),
-                           (zero if side == 0 else w).alias("_b_start"))
-        return ends.unionByName(starts)
-
-    merged = events(a, 0).unionByName(events(b, 1))
+    w = F.col("w").cast("bigint")
+    zero = F.lit(0).cast("bigint")
+    a, b = F.col("side") == 0, F.col("side") == 1
+    on_a, on_b = F.when(a, w).otherwise(zero), F.when(b, w).otherwise(zero)
+    event = F.explode(F.array(
+        F.struct(F.col("hi").alias("_v"), F.lit(0).alias("_kind"), on_a.alias("_a_end"), on_b.alias("_b_end"),
+                 zero.alias("_a_start"), zero.alias("_b_start")),
+        F.struct(F.col("lo").alias("_v"), F.lit(1).alias("_kind"), zero.alias("_a_end"), zero.alias("_b_end"),
+                 on_a.alias("_a_start"), on_b.alias("_b_start"))))
+    events = intervals.select(*keys, event.alias("_e")).select(*keys, "_e.*")
     blk = F.floor(F.col("_v") / F.lit(block_width)).cast("bigint")
-    summed = running_sum(merged, keys, [blk, "_v", "_kind"], blk, {"_cum_a_end": "_a_end", "_cum_b_end": "_b_end"})
-    return summed.where(F.col("_kind") == 1).groupBy(*keys).agg(
+    summed = running_sum(events, keys, [blk, "_v", "_kind"], blk, {"_cum_a_end": "_a_end", "_cum_b_end": "_b_end"})
+    return summed.groupBy(*keys).agg(
         F.sum(F.col("_b_start") * F.col("_cum_a_end")).alias("a_first"),
-        F.sum(F.col("_a_start") * F.col("_cum_b_end")).alias("b_first"))
+        F.sum(F.col("_a_start") * F.col("_cum_b_end")).alias("b_first"),
+        F.sum("_a_start").alias("wa"), F.sum("_b_start").alias("wb"))
 
 
 def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str], name_col: str, value_col: str,

@@ -173,47 +173,32 @@ def copresence_age_overlap(clean: DataFrame, degrees: float = CELL_DEGREES, bloc
     """Per cell, the number of (dinosaur row, plant row) pairs whose age intervals overlap:
     a.min < b.max and b.min < a.max, or identical intervals. Touching intervals do not count.
 
-    No pair is formed. Each side is reduced to distinct (cell, min, max) with a count. For
-    proper intervals (min < max) the overlapping pairs are all pairs minus those with
-    a.max <= b.min minus those with b.max <= a.min (the two cannot both hold); both are counted
-    from one ordered list of interval ends and starts with running weights. Flat intervals (min >= max,
-    data errors) are matched by a join of their few distinct values against the other side's
-    distinct intervals in the same cell; identical flat intervals are added by an equi-join.
+    No pair of rows is formed. Rows are reduced to distinct (cell, dataset, min, max) with a
+    count. For proper intervals (min < max) the overlapping pairs are all pairs minus those with
+    a.max <= b.min minus those with b.max <= a.min (the two cannot both hold); all three come from
+    one ordered list of interval ends and starts with running weights. Flat intervals
+    (min >= max, data errors) are few; each distinct one is matched against the other dataset's
+    distinct intervals of its cell.
     """
     rows = with_cell(clean, degrees).where(F.col("min_ma").isNotNull() & F.col("max_ma").isNotNull())
     keys = ["cell_lat", "cell_lng"]
-    iv = rows.groupBy("dataset_type", *keys, F.col("min_ma").alias("lo"), F.col("max_ma").alias("hi")).agg(
-        F.count(F.lit(1)).alias("w"))
+    iv = rows.groupBy(*keys, F.when(_is(S.DINOSAURIA), 0).otherwise(1).alias("side"),
+                      F.col("min_ma").alias("lo"), F.col("max_ma").alias("hi")).agg(F.count(F.lit(1)).alias("n"))
     proper = F.col("lo") < F.col("hi")
-    a = iv.where(_is(S.DINOSAURIA)).drop("dataset_type")
-    b = iv.where(_is(S.PLANTAE)).drop("dataset_type")
-    ap, bp = a.where(proper), b.where(proper)
-
-    # Proper x proper: all pairs minus separated pairs.
-    totals = (ap.groupBy(*keys).agg(F.sum("w").alias("wa"))
-              .join(bp.groupBy(*keys).agg(F.sum("w").alias("wb")), keys))
-    apart = separated_pairs(ap, bp, keys, block_ma)
-    core = (totals.join(apart, keys, "left")
-            .select(*keys, (F.col("wa") * F.col("wb") - F.coalesce("a_first", F.lit(0))
-                            - F.coalesce("b_first", F.lit(0))).alias("n")))
-
-    # Pairs with at least one flat interval: few distinct flat intervals, matched directly.
-    def overlap(x: str, y: str) -> Column:
-        return (F.col(f"{y}_lo") < F.col(f"{x}_hi")) & (F.col(f"{x}_lo") < F.col(f"{y}_hi"))
-
-    def side(df: DataFrame, tag: str) -> DataFrame:
-        return df.select(*keys, F.col("lo").alias(f"{tag}_lo"), F.col("hi").alias(f"{tag}_hi"), F.col("w").alias(f"{tag}_w"))
-
-    flat_a = side(a.where(~proper), "a")
-    flat_b = side(b.where(~proper), "b")
-    weight = (F.col("a_w") * F.col("b_w")).alias("n")
-    from_flat_a = flat_a.join(side(b, "b"), keys).where(overlap("a", "b")).select(*keys, weight)
-    from_flat_b = side(ap, "a").join(flat_b, keys).where(overlap("a", "b")).select(*keys, weight)
-    same_flat = flat_a.join(flat_b, [*keys]).where(
-        (F.col("a_lo") == F.col("b_lo")) & (F.col("a_hi") == F.col("b_hi"))).select(*keys, weight)
-
-    parts = core.unionByName(from_flat_a).unionByName(from_flat_b).unionByName(same_flat)
-    return (parts.groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n_pairs"))
+    apart = separated_pairs(iv.withColumn("w", F.when(proper, F.col("n")).otherwise(F.lit(0))), keys, block_ma)
+    core = apart.select(*keys, (F.col("wa") * F.col("wb") - F.col("a_first") - F.col("b_first")).alias("n"))
+
+    # Pairs with a flat member: x is flat; y is proper, or flat on the plant side (counted once).
+    x = iv.where(~proper).select(*keys, *[F.col(c).alias(f"x_{c}") for c in ("side", "lo", "hi", "n")])
+    y = iv.select(*keys, *[F.col(c).alias(f"y_{c}") for c in ("side", "lo", "hi", "n")])
+    j = x.join(y, keys).where(F.col("x_side") != F.col("y_side"))
+    y_flat = F.col("y_lo") >= F.col("y_hi")
+    once = ~y_flat | (F.col("x_side") == 0)
+    strict = (F.col("y_lo") < F.col("x_hi")) & (F.col("x_lo") < F.col("y_hi"))
+    same = y_flat & (F.col("x_lo") == F.col("y_lo")) & (F.col("x_hi") == F.col("y_hi"))
+    flat = j.where(once & (strict | same)).select(*keys, (F.col("x_n") * F.col("y_n")).alias("n"))
+
+    return (core.unionByName(flat).groupBy(*keys).agg(F.sum("n").cast("bigint").alias("n_pairs"))
             .where(F.col("n_pairs") > 0))
 
 

@@ -44,11 +44,12 @@ def test_age_overlap_pairs_match_brute_force(spark):
 
 
 def test_separated_pairs_count_touching_intervals_as_apart(spark):
-    a = spark.createDataFrame([(1, 0.0, 2.0, 3), (1, 4.0, 5.0, 1)], "k int, lo double, hi double, w long")
-    b = spark.createDataFrame([(1, 2.0, 3.0, 2), (1, 5.5, 7.0, 1), (1, -2.0, 0.0, 4)], "k int, lo double, hi double, w long")
-    r = separated_pairs(a, b, ["k"], 1.0).first()
+    iv = spark.createDataFrame(
+        [(1, 0, 0.0, 2.0, 3), (1, 0, 4.0, 5.0, 1), (1, 1, 2.0, 3.0, 2), (1, 1, 5.5, 7.0, 1), (1, 1, -2.0, 0.0, 4)],
+        "k int, side int, lo double, hi double, w long")
+    r = separated_pairs(iv, ["k"], 1.0).first()
     # a before b: (0-2, 2-3) 3*2, (0-2, 5.5-7) 3*1, (4-5, 5.5-7) 1*1; b before a: (-2-0, 0-2) 4*3, (-2-0, 4-5) 4*1, (2-3, 4-5) 2*1
-    assert (r.a_first, r.b_first) == (6 + 3 + 1, 12 + 4 + 2)
+    assert (r.a_first, r.b_first, r.wa, r.wb) == (6 + 3 + 1, 12 + 4 + 2, 4, 7)
 
 
 def test_dense_number_restarts_per_group(spark):
