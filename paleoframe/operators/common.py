@@ -13,9 +13,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paleoframe.session import new_run_id, shared_dir
+
 ColumnLike = str | Column
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes `df` once as a Parquet table in the shared checkpoint folder and reads it back.
+
+    Used for intermediate tables that several branches of a plan consume: Spark does not reuse a
+    subtree whose branches were pruned or filtered differently, so each branch would otherwise
+    recompute it from the scan. The written table also cuts the lineage, so a lost executor
+    re-reads these files instead of recomputing the aggregate. (An eager `checkpoint()` would
+    compute its input twice: once to count it and once to write it.)
+    """
+    spark = df.sparkSession
+    path = f"{shared_dir(spark).rstrip('/')}/tables/{new_run_id()}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _c(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 

@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from paleoframe import schemas as S
 from paleoframe.functions import is_placeholder, nan_to_null, round_half_even, safe_share
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL, cleaning_steps
-from paleoframe.operators.common import running_sum, top_k, unpivot
+from paleoframe.operators.common import materialize, running_sum, top_k, unpivot
 
 DATASETS = [S.DINOS, S.PLANTS]
 
@@ -343,10 +343,10 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: dict[str,
     join against the handful of wanted ranks per group.
     """
     keys = list(keys)
-    distinct = values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt"))
+    distinct = materialize(values.groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_cnt")))
     blk = F.floor(F.col("value") / F.lit(block_width)).cast("bigint")
     ranked = running_sum(distinct, keys, [blk, "value"], blk, {"_cum": "_cnt"})
-    sizes = values.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    sizes = distinct.groupBy(*keys).agg(F.sum("_cnt").alias("_n"))
     wanted = sizes.select(*keys, "_n", F.explode(F.array(*[
         F.struct(F.lit(name).alias("q"), F.lit(q).alias("p")) for name, q in quantiles.items()])).alias("_t"))
     wanted = wanted.select(*keys, "_t.q", (F.col("_t.p") * (F.col("_n") - 1)).alias("pos"), "_n")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.functions import cell_lat, cell_lng, is_known, period_rank, safe_share, timeline_bin
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL as _CLEAN
-from paleoframe.operators.common import separated_pairs, top_k, unpivot
+from paleoframe.operators.common import materialize, separated_pairs, top_k, unpivot
 
 CELL_DEGREES = 5.0
 
@@ -184,6 +184,7 @@ def copresence_age_overlap(clean: DataFrame, degrees: float = CELL_DEGREES, bloc
     keys = ["cell_lat", "cell_lng"]
     iv = rows.groupBy(*keys, F.when(_is(S.DINOSAURIA), 0).otherwise(1).alias("side"),
                       F.col("min_ma").alias("lo"), F.col("max_ma").alias("hi")).agg(F.count(F.lit(1)).alias("n"))
+    iv = materialize(iv)
     proper = F.col("lo") < F.col("hi")
     apart = separated_pairs(iv.withColumn("w", F.when(proper, F.col("n")).otherwise(F.lit(0))), keys, block_ma)
     core = apart.select(*keys, (F.col("wa") * F.col("wb") - F.col("a_first") - F.col("b_first")).alias("n"))

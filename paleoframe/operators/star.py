@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.functions import round_half_away
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL, DS_RANK, with_row_order
-from paleoframe.operators.common import dense_number
+from paleoframe.operators.common import dense_number, materialize
 
 TAXON_TUPLE = ["accepted_name", "accepted_rank", "phylum", "class", "taxon_order", "family", "genus", "dataset_type"]
 LOCATION_TUPLE = ["lat", "lng", "cc", "state", "has_valid_coords"]
@@ -56,7 +56,7 @@ def first_positions(clean: DataFrame, columns: list[str]) -> DataFrame:
 def number_tuples(clean: DataFrame, columns: list[str], key: str, block_ids: int = KEY_BLOCK_IDS) -> DataFrame:
     """Distinct tuples of `columns` (nulls equal), numbered 1..N by their first row in row
     order; tuples whose first rows tie are numbered by their values ascending, nulls first."""
-    firsts = first_positions(clean, columns)
+    firsts = materialize(first_positions(clean, columns))
     order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in columns]]
     blocks = [F.col("_r"), F.floor(F.col("_o") / F.lit(block_ids)).cast("bigint")]
     numbered = dense_number(firsts, order, blocks, key)
@@ -115,7 +115,8 @@ def numbered_dimensions(clean: DataFrame, block_ids: int = KEY_BLOCK_IDS) -> dic
     The three tuple sets are grouped together as grouping sets, so clean rows are read once and
     each distinct tuple is reduced map-side; all three are then numbered in a single
     `dense_number` pass whose numbering restarts per dimension. Same keys as numbering each
-    dimension on its own.
+    dimension on its own. The distinct tuples and the numbered result are checkpointed, so the
+    fact lookups and the dimension outputs read them instead of re-reading the clean rows.
     """
     names = list(NUMBERED_DIMENSIONS)
     all_cols = [c for n in names for c in NUMBERED_DIMENSIONS[n][0]]
@@ -126,12 +127,12 @@ def numbered_dimensions(clean: DataFrame, block_ids: int = KEY_BLOCK_IDS) -> dic
     firsts = rows.groupingSets(sets, *[_q(c) for c in all_cols]).agg(
         F.grouping_id().alias("_gid"),
         F.min(F.when(F.col("_dino"), occ)).alias("_od"), F.min(F.when(~F.col("_dino"), occ)).alias("_op"))
-    firsts = firsts.select(
+    firsts = materialize(firsts.select(
         "_gid", *all_cols, F.when(F.col("_od").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_r"),
-        F.coalesce("_od", "_op").alias("_o"))
+        F.coalesce("_od", "_op").alias("_o")))
     order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in all_cols]]
     blocks = [F.col("_gid"), F.col("_r"), F.floor(F.col("_o") / F.lit(block_ids)).cast("bigint")]
-    numbered = dense_number(firsts, order, blocks, "_key", restart_by=1)
+    numbered = materialize(dense_number(firsts, order, blocks, "_key", restart_by=1))
     out = {}
     for i, name in enumerate(names):
         cols, key = NUMBERED_DIMENSIONS[name]
@@ -197,15 +198,17 @@ def reconcile(clean: DataFrame, star: dict[str, DataFrame] | None = None) -> Dat
     # The fact carries these columns itself.
     for c in ["collection_no", "dataset_type", "max_ma", "min_ma", "mid_ma"]:
         star_value[c] = F.col(f"c_{c}")
-    checks = F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(f"c_{c}").cast("string").alias("clean_value"),
-                 star_value[c].cast("string").alias("star_value"),
-                 (~F.col(f"c_{c}").eqNullSafe(star_value[c])).alias("_differs"))
-        for c in RECONCILED_COLUMNS])
-    diffs = j.select(F.col("c_occurrence_no").alias("occurrence_no"),
-                     F.filter(checks, lambda s: s["_differs"]).alias("_d"))
-    return (diffs.where(F.size("_d") > 0)
-            .select("occurrence_no", F.inline("_d"))
+    differs = {c: ~F.col(f"c_{c}").eqNullSafe(star_value[c]) for c in RECONCILED_COLUMNS}
+    any_differs = F.lit(False)
+    for cond in differs.values():
+        any_differs = any_differs | cond
+    # Values are turned into text only for the columns that differ.
+    found = F.array_compact(F.array(*[
+        F.when(differs[c], F.struct(F.lit(c).alias("column_name"), F.col(f"c_{c}").cast("string").alias("clean_value"),
+                                    star_value[c].cast("string").alias("star_value")))
+        for c in RECONCILED_COLUMNS]))
+    return (j.where(any_differs)
+            .select(F.col("c_occurrence_no").alias("occurrence_no"), F.inline(found))
             .select("occurrence_no", "column_name", "clean_value", "star_value"))
 
 

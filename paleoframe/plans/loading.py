@@ -1,9 +1,9 @@
 """Jobs that write: the clean tables, the star-schema warehouse (full refresh or append) and
 the report tables behind the charts and dashboard.
 
-Shared intermediate results are cut from their lineage with `DataFrame.checkpoint`, which
-writes them once to the cluster's checkpoint folder (`spark.checkpoint.dir`); a lost executor
-then recomputes from those files, not from the raw scan. Published tables never replace files
+Shared intermediate results are written once as tables in the cluster's checkpoint folder
+(`spark.checkpoint.dir`) and read back, which cuts their lineage; a lost executor then re-reads
+those files instead of recomputing from the raw scan. Published tables never replace files
 in place: each run writes a new folder and commits it with one manifest append (see
 `paleoframe.sources.publish`).
 """
@@ -22,8 +22,9 @@ from paleoframe.operators import reports as R
 from paleoframe.operators import star as ST
 from paleoframe.operators import validate as V
 from paleoframe.operators.clean import clean_dataset
+from paleoframe.operators.common import materialize
 from paleoframe.plans import inputs
-from paleoframe.session import output_root, shared_dir
+from paleoframe.session import output_root
 from paleoframe.sources import publish as PB
 from paleoframe.sources.csv import write_csv
 from paleoframe.sources.tables import read_raw_both
@@ -32,8 +33,7 @@ log = logging.getLogger("paleoframe")
 
 
 def _checkpointed(df: DataFrame) -> DataFrame:
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return materialize(df)
 
 
 # ---------------------------------------------------------------------------------------------
