@@ -187,10 +187,11 @@ REPORTS = {
 
 
 def refresh_reports(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
-    """Computes every report from one checkpointed copy of the clean rows and publishes them
-    together. Returns (report_name, n_rows, path)."""
-    base = _checkpointed(clean)
-    tables = {name: fn(base) for name, fn in REPORTS.items()}
+    """Computes every report from the clean rows and publishes them together. Each report
+    reads only the raw columns it needs, with the cleaning filters pushed to the scan, which
+    costs less than writing a full copy of the clean table first. Returns
+    (report_name, n_rows, path)."""
+    tables = {name: fn(clean) for name, fn in REPORTS.items()}
     run_id = PB.publish(spark, root, tables)
     m = PB.manifest(spark, root)
     return (m.where(F.col("run_id") == run_id)
