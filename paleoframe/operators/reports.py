@@ -263,6 +263,43 @@ def copresence_by_country(clean: DataFrame) -> DataFrame:
     return per.where((F.col("n_dinosauria") > 0) & (F.col("n_plantae") > 0))
 
 
+
+def genus_stratigraphic_range(clean: DataFrame) -> DataFrame:
+    """First and last appearance of each known genus per dataset: the oldest max_ma and the
+    youngest min_ma of its rows (rows without ages are ignored for them), the span between, and
+    its number of rows and collections."""
+    per = clean.where(is_known("genus")).groupBy("dataset_type", "genus").agg(
+        F.max("max_ma").alias("first_appearance_ma"), F.min("min_ma").alias("last_appearance_ma"),
+        F.count(F.lit(1)).cast("bigint").alias("n_occurrences"),
+        F.count_distinct("collection_no").cast("bigint").alias("n_collections"))
+    return per.select("dataset_type", "genus", "first_appearance_ma", "last_appearance_ma",
+                      (F.col("first_appearance_ma") - F.col("last_appearance_ma")).alias("range_ma"),
+                      "n_occurrences", "n_collections")
+
+
+def range_through_diversity(clean: DataFrame, start: int = 66, last: int = 246, width: int = 5) -> DataFrame:
+    """Known genera per dataset and timeline bin (e, e + width], counting a genus in every bin
+    its range [last appearance, first appearance] reaches, not only where it was found.
+
+    Each genus range is expanded to the bins it touches (at most the number of bins, so bounded
+    whatever the data), then counted per bin; every bin of both datasets is reported.
+    """
+    ranges = (genus_stratigraphic_range(clean)
+              .where(F.col("first_appearance_ma").isNotNull() & F.col("last_appearance_ma").isNotNull())
+              .select("dataset_type", F.col("last_appearance_ma").alias("lo"), F.col("first_appearance_ma").alias("hi")))
+    n_bins = (last - start) // width + 1
+    k_lo = F.greatest(F.lit(0), F.floor((F.col("lo") - F.lit(start + width)) / F.lit(width)).cast("int"))
+    k_hi = F.least(F.lit(n_bins - 1), F.ceil((F.col("hi") - F.lit(start)) / F.lit(width)).cast("int"))
+    edges = ranges.where(k_lo <= k_hi).select(
+        "dataset_type", "lo", "hi", F.explode(F.sequence(k_lo, k_hi)).alias("_k"))
+    edges = edges.select("dataset_type", "lo", "hi", (F.lit(start) + F.lit(width) * F.col("_k")).cast("bigint").alias("bin_start"))
+    hits = edges.where((F.col("lo") <= F.col("bin_start") + F.lit(width)) & (F.col("hi") > F.col("bin_start")))
+    counts = hits.groupBy("dataset_type", "bin_start").agg(F.count(F.lit(1)).alias("n"))
+    domain = timeline_domain(clean, start, last, width).select(
+        F.explode(F.array(*[F.lit(d) for d in S.DATASET_TYPES])).alias("dataset_type"), "bin_start")
+    return (domain.join(counts, ["dataset_type", "bin_start"], "left")
+            .select("dataset_type", "bin_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_genera")))
+
 # ---------------------------------------------------------------------------------------------
 # Reference SQL (DuckDB) for the reports above, over the raw tables registered by name.
 # ---------------------------------------------------------------------------------------------
@@ -396,3 +433,17 @@ n AS (SELECT cc, period_group, count(*) FILTER (WHERE dataset_type = 'Dinosauria
       FROM c GROUP BY 1, 2)
 SELECT cc, period_group, d::BIGINT AS n_dinosauria, p::BIGINT AS n_plantae, gd::BIGINT AS genera_dinosauria,
        gp::BIGINT AS genera_plantae FROM n WHERE d > 0 AND p > 0"""
+
+
+GENUS_STRATIGRAPHIC_RANGE_SQL = f"""WITH {_C}
+SELECT dataset_type, genus, max(max_ma) AS first_appearance_ma, min(min_ma) AS last_appearance_ma,
+       max(max_ma) - min(min_ma) AS range_ma, count(*)::BIGINT AS n_occurrences,
+       count(DISTINCT collection_no)::BIGINT AS n_collections
+FROM c WHERE genus {_KNOWN} GROUP BY 1, 2"""
+
+RANGE_THROUGH_DIVERSITY_SQL = f"""WITH {_C},
+r AS (SELECT dataset_type, genus, min(min_ma) AS lo, max(max_ma) AS hi FROM c WHERE genus {_KNOWN} GROUP BY 1, 2),
+b AS (SELECT * FROM (VALUES ('Dinosauria'), ('Plantae')) d(dataset_type), (SELECT range AS bin_start FROM range(66, 247, 5))),
+n AS (SELECT b.dataset_type, b.bin_start, count(r.genus) AS n FROM b LEFT JOIN r
+        ON r.dataset_type = b.dataset_type AND r.lo <= b.bin_start + 5 AND r.hi > b.bin_start GROUP BY 1, 2)
+SELECT dataset_type, bin_start::BIGINT AS bin_start, n::BIGINT AS n_genera FROM n"""

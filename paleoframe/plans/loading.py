@@ -183,6 +183,8 @@ REPORTS = {
     "taxon_geographic_range": R.taxon_geographic_range,
     "peak_biodiversity": R.peak_biodiversity,
     "diversity_by_cell_period": R.diversity_by_cell_period,
+    "genus_stratigraphic_range": R.genus_stratigraphic_range,
+    "range_through_diversity": R.range_through_diversity,
 }
 
 

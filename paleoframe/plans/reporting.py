@@ -94,3 +94,11 @@ def approx_genus_diversity_by_cell(spark: SparkSession, data_dir: str) -> DataFr
 
 def copresence_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.copresence_by_country(inputs.clean(spark, data_dir))
+
+
+def genus_stratigraphic_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.genus_stratigraphic_range(inputs.clean(spark, data_dir))
+
+
+def range_through_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.range_through_diversity(inputs.clean(spark, data_dir))

@@ -59,6 +59,8 @@ CASES = [
     (reporting.peak_biodiversity, R.PEAK_BIODIVERSITY_SQL),
     (reporting.diversity_by_cell_period, R.DIVERSITY_BY_CELL_PERIOD_SQL),
     (reporting.copresence_by_country, R.COPRESENCE_BY_COUNTRY_SQL),
+    (reporting.genus_stratigraphic_range, R.GENUS_STRATIGRAPHIC_RANGE_SQL),
+    (reporting.range_through_diversity, R.RANGE_THROUGH_DIVERSITY_SQL),
     (warehouse.dim_collection, ST.DIM_COLLECTION_SQL),
     (warehouse.dim_taxon, ST.DIM_TAXON_SQL),
     (warehouse.dim_location, ST.DIM_LOCATION_SQL),
