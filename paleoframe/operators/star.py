@@ -226,6 +226,18 @@ def collection_conflicts(clean: DataFrame) -> DataFrame:
         F.col("_first.geological_group").alias("kept_geological_group"))
 
 
+def typed_star(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The star tables with the relational targets' fixed precisions: ages decimal(7,2),
+    coordinates decimal(9,6), both rounded half away from zero; other columns unchanged."""
+    out = {}
+    for name, df in star.items():
+        widths = S.NUMERIC_WIDTHS.get(name, {})
+        out[name] = df.select(*[
+            round_half_away(c, widths[c][1]).try_cast(f"decimal({widths[c][0]},{widths[c][1]})").alias(c)
+            if c in widths else _q(c) for c in df.columns])
+    return out
+
+
 def typed_fact(fact: DataFrame, precision: tuple[int, int] = S.AGE_PRECISION) -> DataFrame:
     """Ages as fixed-precision decimals, rounded half away from zero after the midpoint."""
     p, s = precision

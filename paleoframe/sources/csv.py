@@ -40,6 +40,10 @@ _READ_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "mode": "FAILFAST",
+    # An unquoted empty field is null and a quoted "" is the empty string; the null marker is
+    # moved off "" so that the two stay apart.
+    "nullValue": "\u0000",
+    "emptyValue": "",
 }
 
 
@@ -72,3 +76,12 @@ def read_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType
             c = F.when(~F.isnan(c), c)
         out.append(c.alias(name))
     return text.select(*out)
+
+
+def read_clean_csv(spark: SparkSession, dinos_path: str, plants_path: str) -> DataFrame:
+    """Both clean tables written as CSV, stacked by column name (dinosaurs first) with the clean
+    columns' declared types. No null tokens apply: the writer marks a null as an empty field
+    and an empty string as "", so clean text such as the country code 'NA' or '' is kept."""
+    def one(path: str) -> DataFrame:
+        return read_csv(spark, path, S.CLEAN_COLUMNS, null_tokens=())
+    return one(dinos_path).unionByName(one(plants_path))

@@ -124,3 +124,30 @@ def test_report_refresh_publishes_every_report(spark, small_dir, scratch_dir):
     assert by["occurrences_by_period"].n_rows == 6
     stored = spark.read.parquet(by["genus_diversity"].path)
     assert stored.count() == 6
+
+
+def test_clean_csv_round_trip(spark, small_dir, scratch_dir):
+    from paleoframe.sources.csv import read_clean_csv
+
+    paths = loading.write_clean_tables(spark, small_dir, f"{scratch_dir}/clean", csv=True)
+    back = read_clean_csv(spark, paths["dinos_clean"], paths["plants_clean"])
+    assert back.columns == S.CLEAN_COLUMN_NAMES
+    assert sorted(back.collect()) == sorted(inputs.clean(spark, small_dir).collect())
+
+
+def test_clean_csv_keeps_empty_text_apart_from_null(spark, scratch_dir):
+    from paleoframe.sources.csv import read_clean_csv
+
+    # Made-up clean rows: an empty country code, the code 'NA' and a null coordinate.
+    rows = C.clean_dataset(raw_df(spark, [{"cc": ""}, {"cc": "NA", "lat": None}]), S.PLANTS)
+    write_csv(rows, f"{scratch_dir}/d")
+    write_csv(rows.limit(0), f"{scratch_dir}/p")
+    back = read_clean_csv(spark, f"{scratch_dir}/d", f"{scratch_dir}/p").orderBy("occurrence_no").collect()
+    assert [r.cc for r in back] == ["", "NA"] and back[1].lat is None
+
+
+def test_typed_star_fixes_precisions(spark):
+    star = {"dim_location": spark.createDataFrame([(1, 12.3456785, -0.0000005, "US", "X", True)],
+                                                   "location_key long, lat double, lng double, cc string, state string, has_valid_coords boolean")}
+    row = ST.typed_star(star)["dim_location"].first()
+    assert str(row.lat) == "12.345679" and str(row.lng) == "-0.000001" and row.cc == "US"
