@@ -156,6 +156,7 @@ def append_star(spark: SparkSession, star: dict[str, DataFrame], root: str, batc
 
 
 def star_append_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
+    """Appends newly built star tables to an existing warehouse, dimensions first, in 1,000-row files."""
     return append_star(spark, ST.build_star(inputs.clean(spark, data_dir)), root)
 
 
@@ -201,5 +202,6 @@ def refresh_reports(spark: SparkSession, clean: DataFrame, root: str) -> DataFra
 
 
 def report_refresh(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recomputes and publishes every table behind the charts and dashboard."""
     root = root or f"{output_root(spark)}/reports"
     return refresh_reports(spark, inputs.clean(spark, data_dir), root)
