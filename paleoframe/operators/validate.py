@@ -2,8 +2,8 @@
 
 Parquet tables cannot enforce keys, references, NOT NULL, enumerations or column widths, so each
 rule is an aggregate that counts or lists the rows breaking it. Key checks group by key (partial
-aggregation absorbs a key stored many times); reference checks are left joins against the
-distinct keys of each dimension.
+aggregation absorbs a key stored many times); reference checks first reduce the fact table to
+distinct key tuples with counts, then join them with the distinct keys of each dimension.
 """
 
 from __future__ import annotations
@@ -111,9 +111,8 @@ def _dimension_keys(tables: Tables, fk: str) -> DataFrame:
     return tables[dim].select(F.col(key).alias(f"_dk_{fk}")).where(F.col(f"_dk_{fk}").isNotNull()).distinct()
 
 
-def _with_reference_flags(tables: Tables) -> DataFrame:
-    """Fact rows with one boolean per foreign key: true when the key is set and unmatched."""
-    fact = tables["fact_occurrence"]
+def _with_reference_flags(fact: DataFrame, tables: Tables) -> DataFrame:
+    """`fact` with one boolean per foreign key: true when the key is set and unmatched."""
     for fk in S.FOREIGN_KEYS:
         keys = _dimension_keys(tables, fk)
         fact = (fact.join(keys, fact[fk] == keys[f"_dk_{fk}"], "left")
@@ -123,13 +122,22 @@ def _with_reference_flags(tables: Tables) -> DataFrame:
 
 
 def orphan_foreign_keys(tables: Tables) -> DataFrame:
-    """One row per fact row and foreign key whose non-null value no dimension row holds."""
+    """One row per fact row and foreign key whose non-null value no dimension row holds.
+
+    Fact rows are first reduced to distinct (occurrence_no, key value) pairs with their row
+    counts, so repeated rows and hot keys are merged before the anti-join; each orphan pair is
+    then repeated as many times as it occurs.
+    """
     fact = tables["fact_occurrence"]
     parts = []
     for fk in S.FOREIGN_KEYS:
         keys = _dimension_keys(tables, fk)
-        orphans = fact.where(F.col(fk).isNotNull()).join(keys, fact[fk] == keys[f"_dk_{fk}"], "left_anti")
-        parts.append(orphans.select("occurrence_no", F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("fk_value")))
+        pairs = (fact.where(F.col(fk).isNotNull()).groupBy("occurrence_no", fk)
+                 .agg(F.count(F.lit(1)).alias("_n")))
+        orphans = pairs.join(keys, pairs[fk] == keys[f"_dk_{fk}"], "left_anti")
+        parts.append(orphans.select(
+            "occurrence_no", F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("fk_value"),
+            F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy")).drop("_copy"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -206,11 +214,15 @@ def validate(tables: Tables) -> DataFrame:
             F.lit(name).alias("table_name"), F.lit("primary_key").alias("rule"), F.col("v").cast("bigint").alias("violations"))
         parts.append(pk)
         if name == "fact_occurrence":
-            flagged = _with_reference_flags(tables)
+            # Distinct key tuples with their row counts: copies and hot keys merge before the joins.
+            fks = list(S.FOREIGN_KEYS)
+            tuples = df.groupBy(*fks).agg(F.count(F.lit(1)).alias("_n"))
+            flagged = _with_reference_flags(tuples, tables)
             orphan = F.lit(False)
-            for fk in S.FOREIGN_KEYS:
+            for fk in fks:
                 orphan = orphan | F.col(f"_orphan_{fk}")
-            parts.append(flagged.agg(F.count_if(orphan).cast("bigint").alias("violations"))
+            parts.append(flagged.agg(F.coalesce(F.sum(F.when(orphan, F.col("_n"))), F.lit(0)).cast("bigint")
+                                     .alias("violations"))
                          .select(F.lit(name).alias("table_name"), F.lit("foreign_key").alias("rule"), "violations"))
         rules = [("not_null", not_null_condition(name, df))]
         if name in S.DOMAINS:
@@ -300,24 +312,31 @@ VALIDATE_WAREHOUSE_SQL = _validate_sql()
 
 
 def rows_breaking_rules(tables: Tables) -> DataFrame:
-    """(table_name, n_rows, violations): rows per table and rows breaking at least one rule."""
+    """(table_name, n_rows, violations): rows per table and rows breaking at least one rule.
+
+    Each table is first reduced to its distinct rows with their counts (copies merge map-side);
+    rules are evaluated once per distinct row and weighted by its count.
+    """
     parts = []
     for name in S.STAR_REPORT_ORDER:
         if name not in tables:
             continue
-        df = _with_reference_flags(tables) if name == "fact_occurrence" else tables[name]
+        df = tables[name]
         key = S.PRIMARY_KEYS[name]
-        repeated = (tables[name].groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-                    .where(F.col("_n") > 1).select(F.col(key).alias("_rk"), F.lit(True).alias("_repeated")))
-        flagged = df.join(repeated, df[key] == repeated["_rk"], "left")
+        rows = df.groupBy(*[_q(c) for c in df.columns]).agg(F.count(F.lit(1)).alias("_n"))
+        if name == "fact_occurrence":
+            rows = _with_reference_flags(rows, tables)
+        repeated = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_k"))
+                    .where(F.col("_k") > 1).select(F.col(key).alias("_rk"), F.lit(True).alias("_repeated")))
+        flagged = rows.join(repeated, rows[key] == repeated["_rk"], "left")
         bad = F.col(key).isNull() | F.coalesce(F.col("_repeated"), F.lit(False))
-        bad = bad | not_null_condition(name, tables[name]) | domain_condition(name, tables[name]) | width_condition(name)
+        bad = bad | not_null_condition(name, df) | domain_condition(name, df) | width_condition(name)
         if name == "fact_occurrence":
             for fk in S.FOREIGN_KEYS:
                 bad = bad | F.col(f"_orphan_{fk}")
-        parts.append(flagged.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
-                                 F.count_if(bad).cast("bigint").alias("violations"))
-                     .select(F.lit(name).alias("table_name"), "n_rows", "violations"))
+        parts.append(flagged.agg(F.sum("_n").cast("bigint").alias("n_rows"),
+                                 F.coalesce(F.sum(F.when(bad, F.col("_n"))), F.lit(0)).cast("bigint").alias("violations"))
+                     .select(F.lit(name).alias("table_name"), F.coalesce("n_rows", F.lit(0)).alias("n_rows"), "violations"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
