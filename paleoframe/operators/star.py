@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from paleoframe import schemas as S
 from paleoframe.functions import round_half_away
-from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL, DS_RANK, with_row_order
+from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL
 from paleoframe.operators.common import dense_number, materialize
 
 TAXON_TUPLE = ["accepted_name", "accepted_rank", "phylum", "class", "taxon_order", "family", "genus", "dataset_type"]
@@ -31,12 +31,29 @@ def _q(name: str) -> Column:
     return F.col(f"`{name}`")
 
 
+def collection_variants(clean: DataFrame) -> DataFrame:
+    """Distinct (collection_no, formation, geological_group) with the row-order position of
+    their first row (_r, _o) and their row count _n. A hash aggregate over the clean rows; the
+    result holds a few rows per collection."""
+    occ = F.col("occurrence_no")
+    dino = F.col("dataset_type") == F.lit(S.DINOSAURIA)
+    per = clean.groupBy("collection_no", *COLLECTION_ATTRS).agg(
+        F.min(F.when(dino, occ)).alias("_od"), F.min(F.when(~dino, occ)).alias("_op"),
+        F.count(F.lit(1)).alias("_n"))
+    return per.select("collection_no", *COLLECTION_ATTRS,
+                      F.when(F.col("_od").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_r"),
+                      F.coalesce("_od", "_op").alias("_o"), "_n")
+
+
+def _first_variant() -> Column:
+    return F.min(F.struct("_r", "_o", *COLLECTION_ATTRS)).alias("_first")
+
+
 def dim_collection(clean: DataFrame) -> DataFrame:
     """One row per collection with formation and group of its first clean row in row order
-    (ties: smallest formation, then group)."""
-    ordered = with_row_order(clean)
-    first = F.min(F.struct(DS_RANK, "occurrence_no", *COLLECTION_ATTRS)).alias("_first")
-    return (ordered.groupBy("collection_no").agg(first)
+    (ties: smallest formation, then group). The choice runs on the distinct variants of each
+    collection, not on its rows."""
+    return (collection_variants(clean).groupBy("collection_no").agg(_first_variant())
             .select("collection_no", *[F.col(f"_first.{c}").alias(c) for c in COLLECTION_ATTRS]))
 
 
@@ -214,12 +231,9 @@ def reconcile(clean: DataFrame, star: dict[str, DataFrame] | None = None) -> Dat
 
 def collection_conflicts(clean: DataFrame) -> DataFrame:
     """Collections whose clean rows hold more than one (formation, group) pair, with the pair the
-    collection dimension keeps; one aggregate per collection."""
-    ordered = with_row_order(clean)
-    per = ordered.groupBy("collection_no").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(*COLLECTION_ATTRS).alias("n_variants"),
-        F.min(F.struct(DS_RANK, "occurrence_no", *COLLECTION_ATTRS)).alias("_first"))
+    collection dimension keeps; computed from the distinct variants of each collection."""
+    per = collection_variants(clean).groupBy("collection_no").agg(
+        F.sum("_n").alias("n_rows"), F.count(F.lit(1)).alias("n_variants"), _first_variant())
     return per.where(F.col("n_variants") > 1).select(
         "collection_no", F.col("n_rows").cast("bigint"), F.col("n_variants").cast("bigint"),
         F.col("_first.formation").alias("kept_formation"),

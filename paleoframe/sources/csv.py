@@ -53,14 +53,16 @@ def write_csv(df: DataFrame, path: str) -> None:
 
 
 def read_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]] = S.RAW_COLUMNS,
-             exempt: Iterable[str] = (), null_tokens: Iterable[str] = NULL_TOKENS) -> DataFrame:
+             exempt: Iterable[str] = (), null_tokens: Iterable[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
     """Reads headered CSV by column name into the declared columns and types.
 
     Extra columns in the file are ignored. Fields equal to a null token become null, except in
     `exempt` columns; NaN in a double column becomes null. Line breaks inside quoted fields are
-    read (multi-line parsing reads each file in one task, so write many files for parallelism).
+    read (multi-line parsing reads each file in one task, so write many files for parallelism);
+    with `multi_line=False` large files are split across tasks, for input known to hold no line
+    breaks inside fields.
     """
-    text = spark.read.options(**_READ_OPTIONS).csv(path)
+    text = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
     exempt = set(exempt)
     tokens = list(null_tokens)
     out = []
