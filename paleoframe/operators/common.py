@@ -57,6 +57,30 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
             .where(F.col(rank_col) <= F.lit(k)))
 
 
+def range_blocks(df: DataFrame, groups: Sequence[str], value: str, rows_per_block: int) -> list[Column]:
+    """Block columns for `dense_number`: the `groups` columns, then equal-width ranges of the
+    long column `value` sized so that each group splits into about n / rows_per_block blocks.
+
+    Widths come from one small aggregate (min, max and count per group, one row per group), so
+    the block table stays near n / rows_per_block rows however sparse the values are.
+    """
+    stats = df.groupBy(*groups).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
+                                    F.count(F.lit(1)).alias("_n")).collect()
+    block = None
+    for r in stats:
+        if r["_lo"] is None:
+            continue
+        n_blocks = max(1, -(-r["_n"] // rows_per_block))
+        width = max(1, -(-(r["_hi"] - r["_lo"] + 1) // n_blocks))
+        cond = F.lit(True)
+        for g in groups:
+            cond = cond & F.col(g).eqNullSafe(F.lit(r[g]))
+        index = F.floor((F.col(value) - F.lit(r["_lo"])) / F.lit(width))
+        block = F.when(cond, index) if block is None else block.when(cond, index)
+    block = F.lit(0) if block is None else block.otherwise(F.lit(0))
+    return [*[F.col(g) for g in groups], block.cast("bigint")]
+
+
 def dense_number(df: DataFrame, order_by: Sequence[ColumnLike], block_by: Sequence[Column], key: str,
                  restart_by: int = 0) -> DataFrame:
     """Numbers the rows of `df` 1..N without gaps in the total order `order_by`.

@@ -16,15 +16,15 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.functions import round_half_away
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL
-from paleoframe.operators.common import dense_number, materialize
+from paleoframe.operators.common import dense_number, materialize, range_blocks
 
 TAXON_TUPLE = ["accepted_name", "accepted_rank", "phylum", "class", "taxon_order", "family", "genus", "dataset_type"]
 LOCATION_TUPLE = ["lat", "lng", "cc", "state", "has_valid_coords"]
 TIME_TUPLE = ["early_interval", "late_interval", "period_group"]
 COLLECTION_ATTRS = ["formation", "geological_group"]
 
-# Occurrence ids per numbering block: bounds the rows any one task numbers.
-KEY_BLOCK_IDS = 1 << 20
+# Tuples per numbering block: bounds the rows any one task numbers.
+KEY_BLOCK_ROWS = 1 << 20
 
 
 def _q(name: str) -> Column:
@@ -70,13 +70,12 @@ def first_positions(clean: DataFrame, columns: list[str]) -> DataFrame:
         F.coalesce("_od", "_op").alias("_o"))
 
 
-def number_tuples(clean: DataFrame, columns: list[str], key: str, block_ids: int = KEY_BLOCK_IDS) -> DataFrame:
+def number_tuples(clean: DataFrame, columns: list[str], key: str, block_rows: int = KEY_BLOCK_ROWS) -> DataFrame:
     """Distinct tuples of `columns` (nulls equal), numbered 1..N by their first row in row
     order; tuples whose first rows tie are numbered by their values ascending, nulls first."""
     firsts = materialize(first_positions(clean, columns))
     order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in columns]]
-    blocks = [F.col("_r"), F.floor(F.col("_o") / F.lit(block_ids)).cast("bigint")]
-    numbered = dense_number(firsts, order, blocks, key)
+    numbered = dense_number(firsts, order, range_blocks(firsts, ["_r"], "_o", block_rows), key)
     return numbered.select(key, *columns)
 
 
@@ -126,7 +125,7 @@ NUMBERED_DIMENSIONS = {
 }
 
 
-def numbered_dimensions(clean: DataFrame, block_ids: int = KEY_BLOCK_IDS) -> dict[str, DataFrame]:
+def numbered_dimensions(clean: DataFrame, block_rows: int = KEY_BLOCK_ROWS) -> dict[str, DataFrame]:
     """dim_taxon, dim_location and dim_time from one scan and one shuffle.
 
     The three tuple sets are grouped together as grouping sets, so clean rows are read once and
@@ -148,7 +147,7 @@ def numbered_dimensions(clean: DataFrame, block_ids: int = KEY_BLOCK_IDS) -> dic
         "_gid", *all_cols, F.when(F.col("_od").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_r"),
         F.coalesce("_od", "_op").alias("_o")))
     order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in all_cols]]
-    blocks = [F.col("_gid"), F.col("_r"), F.floor(F.col("_o") / F.lit(block_ids)).cast("bigint")]
+    blocks = range_blocks(firsts, ["_gid", "_r"], "_o", block_rows)
     numbered = materialize(dense_number(firsts, order, blocks, "_key", restart_by=1))
     out = {}
     for i, name in enumerate(names):

@@ -53,11 +53,11 @@ def test_collection_keeps_first_rows_formation(spark):
 def test_keys_are_dense_and_independent_of_blocking_and_partitions(spark, odd_dir):
     clean = inputs.clean(spark, odd_dir)
     one = ST.number_tuples(clean, ST.LOCATION_TUPLE, "location_key")
-    tiny_blocks = ST.number_tuples(clean.repartition(7), ST.LOCATION_TUPLE, "location_key", block_ids=97)
+    tiny_blocks = ST.number_tuples(clean.repartition(7), ST.LOCATION_TUPLE, "location_key", block_rows=13)
     n = one.count()
     assert one.agg(F.min("location_key"), F.max("location_key"), F.count_distinct("location_key")).first() == (1, n, n)
     assert sorted(one.collect()) == sorted(tiny_blocks.collect())
-    together = ST.numbered_dimensions(clean, block_ids=1000)
+    together = ST.numbered_dimensions(clean, block_rows=50)
     for name, (cols, key) in ST.NUMBERED_DIMENSIONS.items():
         alone = ST.number_tuples(clean, cols, key)
         assert sorted(together[name].collect()) == sorted(alone.collect()), name
@@ -75,3 +75,15 @@ def test_typed_export_rounds_after_midpoint(spark):
     clean = _clean(spark, [], [{"max_ma": 70.25, "min_ma": 68.0}])
     row = ST.typed_fact(ST.build_star(clean)["fact_occurrence"]).collect()[0]
     assert str(row.mid_ma) == "69.13" and str(row.max_ma) == "70.25"
+
+
+def test_blocks_follow_the_data_not_the_id_range(spark):
+    from paleoframe.operators.common import dense_number, range_blocks
+
+    # Sparse made-up ids spread over a huge range.
+    df = spark.createDataFrame([(0, i * (1 << 40) + 7) for i in range(200)], "r int, o long")
+    blocks = range_blocks(df, ["r"], "o", 20)
+    n_blocks = df.select(*blocks).distinct().count()
+    assert n_blocks <= 11
+    out = dense_number(df, ["o"], blocks, "k")
+    assert sorted((x.o, x.k) for x in out.collect()) == [(i * (1 << 40) + 7, i + 1) for i in range(200)]
