@@ -166,7 +166,7 @@ def normalize_labels(raw: DataFrame, dataset: str, label_map: DataFrame,
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the operators above; tables are registered under their own names.
+# Equivalent DuckDB SQL for the operators above; tables are registered under their own names.
 # ---------------------------------------------------------------------------------------------
 
 CLEAN_OCCURRENCES_SQL = """

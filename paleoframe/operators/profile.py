@@ -462,7 +462,7 @@ def rows_below_threshold(plants: DataFrame, threshold: float = 10.0, n: int = 10
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the profiles above; tables are registered under their own names.
+# Equivalent DuckDB SQL for the profiles above; tables are registered under their own names.
 # ---------------------------------------------------------------------------------------------
 
 _RAW_CTE = """raw AS (SELECT 'dinos' AS dataset, * FROM dino_occurrences

@@ -301,7 +301,7 @@ def range_through_diversity(clean: DataFrame, start: int = 66, last: int = 246,
             .select("dataset_type", "bin_start", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_genera")))
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the reports above, over the raw tables registered by name.
+# Equivalent DuckDB SQL for the reports above, over the raw tables registered by name.
 # ---------------------------------------------------------------------------------------------
 
 _C = f"c AS ({_CLEAN})"

@@ -261,7 +261,7 @@ def typed_fact(fact: DataFrame, precision: tuple[int, int] = S.AGE_PRECISION) ->
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB), over the raw tables (built star) or the wh_ tables (loaded star).
+# Equivalent DuckDB SQL, over the raw tables (built star) or the wh_ tables (loaded star).
 # ---------------------------------------------------------------------------------------------
 
 _ORDERED = (f"c AS ({CLEAN_OCCURRENCES_SQL}),\n"

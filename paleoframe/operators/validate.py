@@ -238,7 +238,7 @@ def validate(tables: Tables) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the loaded tables, registered as wh_<table>.
+# Equivalent DuckDB SQL over the loaded tables, registered as wh_<table>.
 # ---------------------------------------------------------------------------------------------
 
 

@@ -1,4 +1,4 @@
-"""Order-insensitive comparison of a Spark result with DuckDB's answer to reference SQL."""
+"""Order-insensitive comparison of a Spark result with DuckDB's answer to equivalent SQL."""
 
 from __future__ import annotations
 

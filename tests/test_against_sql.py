@@ -1,4 +1,4 @@
-"""Each job against its reference SQL run by DuckDB over the same tables (small and odd data)."""
+"""Each job against its equivalent SQL run by DuckDB over the same tables (small and odd data)."""
 
 from __future__ import annotations
 
@@ -83,6 +83,6 @@ CASES = [c for c in CASES if c[1] is not None]
 
 @pytest.mark.parametrize("which", ["small", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, small_dir, odd_dir, which, job, sql):
+def test_matches_equivalent_sql(spark, small_dir, odd_dir, which, job, sql):
     data_dir = small_dir if which == "small" else odd_dir
     assert_same(job(spark, data_dir), duckdb_over(data_dir), sql)
