@@ -143,16 +143,16 @@ def label_lookup(label_map: DataFrame, max_broadcast_rows: int = 1_000_000) -> D
     return broadcast_if_small(lookup, max_broadcast_rows)
 
 
-def normalize_labels(raw: DataFrame, dataset: str, label_map: DataFrame,
-                     columns: list[str] = NORMALIZED_COLUMNS) -> DataFrame:
+def normalize_labels(raw: DataFrame, label_map: DataFrame, columns: list[str] = NORMALIZED_COLUMNS) -> DataFrame:
     """Trims labels, nulls empty values and placeholders, then replaces each remaining value
     by its curated correction (once, never chained). Unmatched values stay trimmed.
 
-    The map is small and curated; it is broadcast when its size is within bound, so the raw
-    rows are never shuffled.
+    `raw` holds the stacked downloads with their `dataset` label. The map is small and curated;
+    it is reduced once and broadcast after its size is checked, so the raw rows are never
+    shuffled.
     """
     lookup = label_lookup(label_map)
-    df = raw.select(F.lit(dataset).alias("dataset"), "occurrence_no", *columns)
+    df = raw.select("dataset", "occurrence_no", *columns)
     for name in columns:
         t = trim_whitespace(name)
         df = df.withColumn(name, F.when((t != F.lit("")) & ~is_placeholder(t), t))

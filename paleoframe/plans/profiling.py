@@ -138,7 +138,4 @@ def placeholder_to_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Country, state, formation, genus and family labels trimmed and corrected with the curated label map."""
-    dinos, plants = read_raw_both(spark, data_dir)
-    labels = read_label_map(spark, data_dir)
-    return (C.normalize_labels(dinos, S.DINOS, labels)
-            .unionByName(C.normalize_labels(plants, S.PLANTS, labels)))
+    return C.normalize_labels(inputs.raw(spark, data_dir), read_label_map(spark, data_dir))

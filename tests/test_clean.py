@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import math
 
+from pyspark.sql import functions as F
+
 from paleoframe import schemas as S
 from paleoframe.operators import clean as C
 
@@ -84,6 +86,7 @@ def test_normalize_labels_trims_maps_once_and_prefers_smallest_id(spark):
         "map_id long, column_name string, raw_label string, canonical_label string")
     raw = raw_df(spark, [{"genus": " foo ", "state": "X", "cc": "a", "family": "NO_FAMILY_SPECIFIED",
                           "formation": "   "}])
-    row = C.normalize_labels(raw, S.DINOS, labels).collect()[0]
+    stacked = raw.select(F.lit(S.DINOS).alias("dataset"), "*")
+    row = C.normalize_labels(stacked, labels).collect()[0]
     assert row.genus == "Foo" and row.state is None and row.cc == "b"
     assert row.family is None and row.formation is None
