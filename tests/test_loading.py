@@ -151,3 +151,18 @@ def test_typed_star_fixes_precisions(spark):
                                                    "location_key long, lat double, lng double, cc string, state string, has_valid_coords boolean")}
     row = ST.typed_star(star)["dim_location"].first()
     assert str(row.lat) == "12.345679" and str(row.lng) == "-0.000001" and row.cc == "US"
+
+
+def test_readers_match_columns_by_name_and_ignore_extras(spark, scratch_dir):
+    from paleoframe.sources.tables import read_raw
+
+    raw = raw_df(spark, [{"cc": "US", "genus": "G"}, {"cc": "AR"}])
+    shuffled = raw.select(F.lit("x").alias("extra_column"), *reversed(raw.columns))
+    shuffled.write.parquet(f"{scratch_dir}/data/dino_occurrences.parquet")
+    back = read_raw(spark, f"{scratch_dir}/data", S.DINOS)
+    assert back.columns == S.RAW_COLUMN_NAMES
+    assert sorted(back.collect()) == sorted(raw.collect())
+    write_csv(shuffled, f"{scratch_dir}/csv")
+    from_csv = read_csv(spark, f"{scratch_dir}/csv")
+    assert from_csv.columns == S.RAW_COLUMN_NAMES
+    assert sorted(r.cc for r in from_csv.collect()) == ["AR", "US"]
