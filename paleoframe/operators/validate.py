@@ -341,3 +341,23 @@ def rows_breaking_rules(tables: Tables) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def rows_breaking_rules_sql(sources: dict[str, str]) -> str:
+    """SQL selecting (table_name, n_rows, violations) for star tables given as relation names
+    (table -> name of a view or CTE), with the same rules as `rows_breaking_rules`."""
+    parts = []
+    for t in S.STAR_REPORT_ORDER:
+        src, k = sources[t], S.PRIMARY_KEYS[t]
+        bad = [f"x.{k} IS NULL", f"x.{k} IN (SELECT {k} FROM {src} GROUP BY {k} HAVING count(*) > 1)"]
+        bad += [_sql_null(t, c).replace(f'"{c}"', f'x."{c}"') for c in _sql_required(t)]
+        for c, allowed in S.DOMAINS.get(t, {}).items():
+            bad.append(f"(x.\"{c}\" IS NOT NULL AND x.\"{c}\" NOT IN ({', '.join(repr(v) for v in allowed)}))")
+        for c, kind, limit in width_checks(t):
+            bad.append("coalesce(" + _sql_width(t, c, kind, limit).replace(f'"{c}"', f'x."{c}"') + ", false)")
+        if t == "fact_occurrence":
+            for fk, (dim, key) in S.FOREIGN_KEYS.items():
+                bad.append(f"(x.{fk} IS NOT NULL AND x.{fk} NOT IN (SELECT {key} FROM {sources[dim]} WHERE {key} IS NOT NULL))")
+        parts.append(f"SELECT '{t}' AS table_name, count(*)::BIGINT AS n_rows, "
+                     f"count(*) FILTER (WHERE {' OR '.join(bad)})::BIGINT AS violations FROM {src} x")
+    return "\nUNION ALL ".join(parts)

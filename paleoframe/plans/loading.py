@@ -205,3 +205,17 @@ def report_refresh(spark: SparkSession, data_dir: str, root: str | None = None)
     """Recomputes and publishes every table behind the charts and dashboard."""
     root = root or f"{output_root(spark)}/reports"
     return refresh_reports(spark, inputs.clean(spark, data_dir), root)
+
+
+def _star_full_refresh_sql() -> str:
+    built = {"fact_occurrence": ST.FACT_OCCURRENCE_SQL, "dim_taxon": ST.DIM_TAXON_SQL,
+             "dim_location": ST.DIM_LOCATION_SQL, "dim_time": ST.DIM_TIME_SQL,
+             "dim_collection": ST.DIM_COLLECTION_SQL}
+    ctes = ",\n".join(f"b_{n} AS ({sql})" for n, sql in built.items())
+    checks = V.rows_breaking_rules_sql({n: f"b_{n}" for n in built})
+    return (f"WITH {ctes},\nr AS ({checks})\n"
+            "SELECT table_name, n_rows, violations, (max(violations) OVER () = 0) AS written FROM r")
+
+
+# Equivalent DuckDB SQL for the summary `star_full_refresh` returns, over the raw tables.
+STAR_FULL_REFRESH_SQL = _star_full_refresh_sql()

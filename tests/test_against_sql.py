@@ -9,7 +9,7 @@ from paleoframe.operators import profile as P
 from paleoframe.operators import reports as R
 from paleoframe.operators import star as ST
 from paleoframe.operators import validate as V
-from paleoframe.plans import profiling, reporting, warehouse
+from paleoframe.plans import loading, profiling, reporting, warehouse
 
 from .compare import assert_same, duckdb_over
 
@@ -77,6 +77,7 @@ CASES = [
     (warehouse.domain_violations, V.DOMAIN_VIOLATIONS_SQL),
     (warehouse.width_violations, V.WIDTH_VIOLATIONS_SQL),
     (warehouse.warehouse_row_counts, V.WAREHOUSE_ROW_COUNTS_SQL),
+    (loading.star_full_refresh, loading.STAR_FULL_REFRESH_SQL),
 ]
 CASES = [c for c in CASES if c[1] is not None]
 
