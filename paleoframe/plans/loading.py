@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -137,17 +137,19 @@ def append_star(spark: SparkSession, star: dict[str, DataFrame], root: str, batc
     """Appends the new star tables to the warehouse tables under `root` (one Parquet folder per
     table), dimensions before the fact. Missing tables are created with their declared types;
     existing rows are never touched, and no key is compared, so keys may collide. Files hold at
-    most `batch_rows` rows, the batch size of the database load. Returns row counts."""
+    most `batch_rows` rows, the batch size of the database load. The appended rows are counted
+    while they are written. Returns row counts."""
     root = root.rstrip("/")
     out = []
     for name in S.STAR_LOAD_ORDER:
         path = f"{root}/{name}"
         existing = _read_or_create(spark, path, name)
         before = existing.count()
-        rows = _checkpointed(conform_for_append(star[name], name, existing.schema))
-        appended = rows.count()
+        seen = Observation(f"appended_{name}")
+        rows = conform_for_append(star[name], name, existing.schema).observe(seen, F.count(F.lit(1)).alias("n"))
         rows.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(path)
-        after = spark.read.parquet(path).count()
+        appended = seen.get["n"]
+        after = before + appended
         log.info("%s: %d rows appended, %d in table", name, appended, after)
         out.append((name, before, appended, after))
     order = {n: i for i, n in enumerate(S.STAR_REPORT_ORDER)}

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -44,8 +44,8 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             writers: dict[str, Writer] | None = None, row_counts: dict[str, int] | None = None) -> str:
     """Writes every table of a new run, then commits the run with one manifest append.
 
-    `row_counts` are recorded in the manifest when known; otherwise each written table is
-    counted from its files. Returns the run id.
+    `row_counts` are recorded in the manifest when known; otherwise each table's rows are
+    counted by an observation during its write, without a second pass. Returns the run id.
     """
     root = root.rstrip("/")
     run_id = new_run_id()
@@ -53,8 +53,13 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     rows = []
     for name, df in tables.items():
         path = f"{root}/run={run_id}/{name}"
-        writers.get(name, parquet_writer())(df, path)
-        n = row_counts[name] if row_counts and name in row_counts else spark.read.parquet(path).count()
+        if row_counts and name in row_counts:
+            writers.get(name, parquet_writer())(df, path)
+            n = row_counts[name]
+        else:
+            seen = Observation(f"rows_{name}")
+            writers.get(name, parquet_writer())(df.observe(seen, F.count(F.lit(1)).alias("n")), path)
+            n = seen.get["n"]
         rows.append((run_id, name, path, int(n)))
     (spark.createDataFrame(rows, MANIFEST_SCHEMA).coalesce(1)
      .write.mode("append").parquet(f"{root}/{MANIFEST}"))
