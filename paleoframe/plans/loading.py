@@ -32,10 +32,6 @@ from paleoframe.sources.tables import read_raw_both
 log = logging.getLogger("paleoframe")
 
 
-def _checkpointed(df: DataFrame) -> DataFrame:
-    return materialize(df)
-
-
 # ---------------------------------------------------------------------------------------------
 # Clean tables
 # ---------------------------------------------------------------------------------------------
@@ -74,7 +70,11 @@ def fact_writer() -> PB.Writer:
 def refresh_star(spark: SparkSession, clean: DataFrame, root: str) -> DataFrame:
     """Builds the five star tables, validates all of them, and publishes them together only
     when no row breaks a rule. Returns (table_name, n_rows, violations, written)."""
-    star = {name: _checkpointed(df) for name, df in ST.build_star(clean).items()}
+    built = ST.build_star(clean)
+    # The numbered dimensions already read a written table; the fact and the collection
+    # dimension are written once here so that validation and publishing share them.
+    star = {name: materialize(df) if name in ("fact_occurrence", "dim_collection") else df
+            for name, df in built.items()}
     summary = {r["table_name"]: r for r in V.rows_breaking_rules(star).collect()}
     written = all(r["violations"] == 0 for r in summary.values())
     if written:
