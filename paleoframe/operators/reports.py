@@ -169,19 +169,18 @@ def copresence_cells(clean: DataFrame, degrees: float = CELL_DEGREES) -> DataFra
     return per.where((F.col("n_dinosauria") > 0) & (F.col("n_plantae") > 0))
 
 
-def copresence_age_overlap(clean: DataFrame, degrees: float = CELL_DEGREES, block_ma: float = 1.0) -> DataFrame:
-    """Per cell, the number of (dinosaur row, plant row) pairs whose age intervals overlap:
-    a.min < b.max and b.min < a.max, or identical intervals. Touching intervals do not count.
+def overlapping_pairs(rows: DataFrame, keys: list[str], block_ma: float = 1.0) -> DataFrame:
+    """Per `keys`, the number of (dinosaur row, plant row) pairs with equal keys whose age
+    intervals overlap: a.min < b.max and b.min < a.max, or identical intervals. Touching
+    intervals do not count. `rows` need dataset_type, min_ma, max_ma (non-null) and the keys.
 
-    No pair of rows is formed. Rows are reduced to distinct (cell, dataset, min, max) with a
+    No pair of rows is formed. Rows are reduced to distinct (keys, dataset, min, max) with a
     count. For proper intervals (min < max) the overlapping pairs are all pairs minus those with
     a.max <= b.min minus those with b.max <= a.min (the two cannot both hold); all three come from
     one ordered list of interval ends and starts with running weights. Flat intervals
     (min >= max, data errors) are few; each distinct one is matched against the other dataset's
-    distinct intervals of its cell.
+    distinct intervals with the same keys.
     """
-    rows = with_cell(clean, degrees).where(F.col("min_ma").isNotNull() & F.col("max_ma").isNotNull())
-    keys = ["cell_lat", "cell_lng"]
     iv = rows.groupBy(*keys, F.when(_is(S.DINOSAURIA), 0).otherwise(1).alias("side"),
                       F.col("min_ma").alias("lo"), F.col("max_ma").alias("hi")).agg(F.count(F.lit(1)).alias("n"))
     iv = materialize(iv)
@@ -203,6 +202,28 @@ def copresence_age_overlap(clean: DataFrame, degrees: float = CELL_DEGREES, bloc
             .where(F.col("n_pairs") > 0))
 
 
+def _dated_cells(clean: DataFrame, degrees: float) -> DataFrame:
+    return with_cell(clean, degrees).where(F.col("min_ma").isNotNull() & F.col("max_ma").isNotNull())
+
+
+def copresence_age_overlap(clean: DataFrame, degrees: float = CELL_DEGREES, block_ma: float = 1.0) -> DataFrame:
+    """Per map cell, the dinosaur-plant occurrence pairs whose age intervals overlap (see
+    `overlapping_pairs`); rows without both ages are left out."""
+    return overlapping_pairs(_dated_cells(clean, degrees), ["cell_lat", "cell_lng"], block_ma)
+
+
+def copresence_age_overlap_by_period(clean: DataFrame, degrees: float = CELL_DEGREES,
+                                     block_ma: float = 1.0) -> DataFrame:
+    """As `copresence_age_overlap`, split by the plant row's period: each dinosaur row stands in
+    all three periods (a bounded threefold copy), each plant row in its own, so a pair is counted
+    under its plant's period. The period totals of a cell sum to its overall count."""
+    rows = _dated_cells(clean, degrees)
+    every = F.array(*[F.lit(p) for p in S.PERIODS])
+    rows = rows.select("dataset_type", "min_ma", "max_ma", "cell_lat", "cell_lng", F.explode(
+        F.when(_is(S.DINOSAURIA), every).otherwise(F.array(F.col("period_group")))).alias("period_group"))
+    return overlapping_pairs(rows, ["cell_lat", "cell_lng", "period_group"], block_ma)
+
+
 def shared_sites(clean: DataFrame) -> DataFrame:
     """Known formations, and collections, that hold rows of both datasets."""
     def by(site_kind: str, column: Column, cond: Column) -> DataFrame:
@@ -447,3 +468,13 @@ b AS (SELECT * FROM (VALUES ('Dinosauria'), ('Plantae')) d(dataset_type), (SELEC
 n AS (SELECT b.dataset_type, b.bin_start, count(r.genus) AS n FROM b LEFT JOIN r
         ON r.dataset_type = b.dataset_type AND r.lo <= b.bin_start + 5 AND r.hi > b.bin_start GROUP BY 1, 2)
 SELECT dataset_type, bin_start::BIGINT AS bin_start, n::BIGINT AS n_genera FROM n"""
+
+
+COPRESENCE_AGE_OVERLAP_BY_PERIOD_SQL = f"""WITH {_C},
+g AS (SELECT dataset_type, period_group, {_CELL}, min_ma, max_ma FROM c
+      WHERE has_valid_coords AND min_ma IS NOT NULL AND max_ma IS NOT NULL)
+SELECT a.cell_lat, a.cell_lng, b.period_group, count(*)::BIGINT AS n_pairs
+FROM g a JOIN g b ON a.cell_lat = b.cell_lat AND a.cell_lng = b.cell_lng
+WHERE a.dataset_type = 'Dinosauria' AND b.dataset_type = 'Plantae'
+  AND ((a.min_ma < b.max_ma AND b.min_ma < a.max_ma) OR (a.min_ma = b.min_ma AND a.max_ma = b.max_ma))
+GROUP BY 1, 2, 3"""

@@ -180,6 +180,7 @@ REPORTS = {
     "missing_coords_breakdown": R.missing_coords_breakdown,
     "copresence_cells": R.copresence_cells,
     "copresence_age_overlap": R.copresence_age_overlap,
+    "copresence_age_overlap_by_period": R.copresence_age_overlap_by_period,
     "copresence_by_country": R.copresence_by_country,
     "shared_sites": R.shared_sites,
     "diversity_trend": R.diversity_trend,

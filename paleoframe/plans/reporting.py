@@ -126,3 +126,8 @@ def genus_stratigraphic_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_through_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Known genera per dataset and 5 Ma bin, counting a genus in every bin its range reaches."""
     return R.range_through_diversity(inputs.clean(spark, data_dir))
+
+
+def copresence_age_overlap_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per map cell and plant period, dinosaur-plant pairs whose age intervals overlap."""
+    return R.copresence_age_overlap_by_period(inputs.clean(spark, data_dir))

@@ -61,6 +61,7 @@ CASES = [
     (reporting.copresence_by_country, R.COPRESENCE_BY_COUNTRY_SQL),
     (reporting.genus_stratigraphic_range, R.GENUS_STRATIGRAPHIC_RANGE_SQL),
     (reporting.range_through_diversity, R.RANGE_THROUGH_DIVERSITY_SQL),
+    (reporting.copresence_age_overlap_by_period, R.COPRESENCE_AGE_OVERLAP_BY_PERIOD_SQL),
     (warehouse.dim_collection, ST.DIM_COLLECTION_SQL),
     (warehouse.dim_taxon, ST.DIM_TAXON_SQL),
     (warehouse.dim_location, ST.DIM_LOCATION_SQL),

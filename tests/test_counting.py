@@ -123,3 +123,14 @@ def test_timeline_bins_are_right_closed(spark):
                                "dataset_type string, mid_ma double")
     got = sorted((r.bin_start, r.n) for r in R.occurrence_timeline(df).collect())
     assert got == [(66, 2), (71, 1), (246, 1)]
+
+
+def test_overlap_by_period_sums_to_overall(spark, odd_dir):
+    from paleoframe.plans import inputs
+
+    clean = inputs.clean(spark, odd_dir)
+    overall = {(r.cell_lat, r.cell_lng): r.n_pairs for r in R.copresence_age_overlap(clean).collect()}
+    split = {}
+    for r in R.copresence_age_overlap_by_period(clean).collect():
+        split[(r.cell_lat, r.cell_lng)] = split.get((r.cell_lat, r.cell_lng), 0) + r.n_pairs
+    assert split == overall
