@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paleoframe.llm import packing, token_counts, token_records
+from paleoframe.llm import jaccard_join, packing, token_counts, token_records
 from paleoframe.session import new_run_id, shared_dir
 from paleoframe.sources.tables import table_path
 
@@ -34,3 +34,8 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bytes and tokens of every document, and which exceed 2048 tokens."""
     return token_counts.count_tokens(_read(spark, data_dir, "documents"), _tokenizer("word_bpe_49k.json"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.similar_documents(_read(spark, data_dir, "documents"), k=3, percent=90)
