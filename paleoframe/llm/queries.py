@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from paleoframe.llm import jaccard_join, packing, token_counts, token_records
+from paleoframe.llm import decontamination, jaccard_join, language, packing, quality, token_counts, token_records
 from paleoframe.session import new_run_id, shared_dir
 from paleoframe.sources.tables import table_path
 
@@ -39,3 +40,24 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     return jaccard_join.similar_documents(_read(spark, data_dir, "documents"), k=3, percent=90)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The benchmark items that documents contain."""
+    return decontamination.find_items(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every document, learned from four fifths of the labelled ones."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", "lang", (language.fold("doc_id", 5) == 0).alias("held_out"))
+    model = language.fit_languages(docs.where("not held_out"))
+    return language.predict_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, learned from three quarters of the labels."""
+    docs = _read(spark, data_dir, "documents").select("doc_id", "text", (language.fold("doc_id", 4) == 2).alias("held_out"))
+    learned = _read(spark, data_dir, "labels").where(language.fold("doc_id", 4) != 2)
+    model = quality.fit_quality(docs.where("not held_out"), learned)
+    return quality.score_quality(docs, model).select(
+        "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
