@@ -30,6 +30,7 @@ from paleoframe.session import new_run_id
 FREQUENT_SHINGLES = 1 << 20
 #: Bits of the filter that tells which documents' shingles a comparison needs.
 FILTER_BITS = 1 << 26
+_ENTRY_BITS = 27
 _LOOKUP_BITS = 24
 
 _FREQUENT: dict = {}
@@ -116,6 +117,11 @@ def _similar(common: Column, a: Column, b: Column, percent: int) -> Column:
     return common * 100 >= (a + b - common) * percent
 
 
+def _row(text: str) -> Column:
+    """Tells a document from others with the same doc_id."""
+    return F.xxhash64("doc_id", text)
+
+
 def _features(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_key and the index entries of every document."""
     run, table = new_run_id(), docs.sparkSession.sparkContext.broadcast(_frequent(docs, k))
@@ -137,41 +143,86 @@ def _features(docs: DataFrame, k: int, percent: int) -> DataFrame:
             to = pa.array(np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32))
             lists = [pa.ListArray.from_arrays(to, pa.array(np.concatenate(v).astype(t, copy=False).view(w))) for v, t, w in (
                 (entries, np.uint64, np.int64), (most, np.int32, np.int32))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists],
-                                             ["doc_id", "n_shingles", "set_key", "entries", "most"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists],
+                                             ["doc_id", "row", "n_shingles", "set_key", "entries", "most"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        features, "doc_id long, n_shingles long, set_key binary, entries array<long>, most array<int>")
+    return docs.select(F.col("doc_id").cast("long"), "text", _row("text").alias("row")).mapInArrow(
+        features, "doc_id long, row long, n_shingles long, set_key binary, entries array<long>, most array<int>").withColumn(
+            "set_id", F.xxhash64("set_key"))
 
 
-def _needed_sets(docs: DataFrame, needed: DataFrame, k: int) -> DataFrame:
-    """set_key and shingles of the documents in `needed` (column doc_id) and of few others.
+def _bit(c: str) -> Column:
+    return F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
 
-    The filter has a fixed size; it spares the other documents the shuffle and is exact for none.
-    """
-    def bit(c: str) -> Column:
-        return F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
 
-    rows = (needed.select(bit("doc_id").alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
+def _hash_filter(values: DataFrame, column: str) -> dict[int, np.ndarray]:
+    """A bit for the hash of every value: `FILTER_BITS` bits, however many values there are."""
+    rows = (values.select(_bit(column).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
             .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    table = docs.sparkSession.sparkContext.broadcast({r.bucket: bytes(r.bits) for r in rows})
+    return {r.bucket: np.frombuffer(bytes(r.bits), np.uint8) for r in rows}
+
+
+def _passes(table: dict[int, np.ndarray], bucket: np.ndarray, position: np.ndarray) -> np.ndarray:
+    """Which values may be among those of the filter; false alarms are possible, misses are not."""
+    out = np.zeros(len(bucket), bool)
+    for b in np.unique(bucket).tolist():
+        if b in table:
+            own = np.flatnonzero(bucket == b)
+            out[own] = table[b][position[own] >> 3] >> (position[own] & 7).astype(np.uint8) & 1
+    return out
+
+
+def _shared_entries(features: DataFrame) -> DataFrame:
+    """entry, set_key, n and most of the index entries that different sets have in common.
+
+    Most entries belong to one set alone. A filter of fixed size keeps those out of the joins.
+    """
+    several = (features.select(F.explode("entries").alias("entry"), "set_id").groupBy("entry")
+               .agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_b")).where("_a <> _b"))
+    rows = several.select(F.shiftright("entry", 64 - _ENTRY_BITS).alias("top")).select(
+        F.shiftright("top", 15).alias("bucket"), F.col("top").bitwiseAND(F.lit((1 << 15) - 1)).alias("position"))
+    bits = {r.bucket: np.frombuffer(bytes(r.bits), np.uint8) for r in
+            rows.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).collect()}
+    table = features.sparkSession.sparkContext.broadcast(bits)
+
+    def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("entries")
+            entry, most = lists.flatten(), batch.column("most").flatten()
+            row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
+            top = entry.to_numpy() >> (64 - _ENTRY_BITS)
+            chosen = np.flatnonzero(_passes(table.value, top >> 15, top & ((1 << 15) - 1)))
+            row = pa.array(row[chosen])
+            yield pa.RecordBatch.from_arrays(
+                [entry.take(pa.array(chosen)), batch.column("set_key").take(row), batch.column("n_shingles").take(row),
+                 most.take(pa.array(chosen))], ["entry", "set_key", "n", "most"])
+
+    return (features.select("entries", "most", "set_key", "n_shingles").where(F.size("entries") > 0)
+            .mapInArrow(shared, "entry long, set_key binary, n long, most int").distinct())
+
+
+def _needed_sets(docs: DataFrame, needed: DataFrame, k: int) -> DataFrame:
+    """set_key and shingles of the documents in `needed` (column doc_id), and of few others."""
+    table = docs.sparkSession.sparkContext.broadcast(_hash_filter(needed, "doc_id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filled = {b: np.unpackbits(np.frombuffer(bits, np.uint8), bitorder="little") for b, bits in table.value.items()}
         for batch in batches:
-            bucket, position = batch.column(0).to_pylist(), batch.column(1).to_pylist()
-            chosen = [i for i, (b, p) in enumerate(zip(bucket, position, strict=True)) if b in filled and filled[b][p]]
-            own = [s for s in _distinct_sets(batch.column(2).take(pa.array(chosen, pa.int64())), k) if len(s)]
+            chosen = np.flatnonzero(_passes(table.value, batch.column(0).to_numpy(), batch.column(1).to_numpy()))
+            own = [s for s in _distinct_sets(batch.column(2).take(pa.array(chosen)), k) if len(s)]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([_set_key(s) for s in own], pa.binary()),
                  pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))], ["set_key", "shingles"])
 
-    return (docs.select(F.bitmap_bucket_number(bit("doc_id")).alias("bucket"), F.bitmap_bit_position(bit("doc_id")).alias("p"), "text")
-            .mapInArrow(sets, "set_key binary, shingles array<long>").dropDuplicates(["set_key"]))
+    return (docs.select(F.bitmap_bucket_number(_bit("doc_id")).alias("bucket"),
+                        F.bitmap_bit_position(_bit("doc_id")).alias("position"), "text")
+            .mapInArrow(sets, "set_key binary, shingles array<long>"))
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar."""
+def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets are similar, by their whole sets."""
+    pairs = materialize(pairs)
+    keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
+    sets = materialize(_needed_sets(docs, classes.join(keys, "set_key", "left_semi"), k))
     common = F.size(F.array_intersect("x", "y"))
     return (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
@@ -179,45 +230,54 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
-    """doc_id, n_shingles and component_id of every document.
+    """doc_id, n_shingles, component_id, row and group of every document.
 
     Two documents link when the Jaccard similarity of their sets of `k`-word shingles (A to Z in
     lower case; a text with fewer words is one shingle) is at least `percent` (75 to 100) in a
     hundred. component_id is the smallest doc_id that links lead to. A text without words is linked
-    with nothing. Rows with the same doc_id are treated as separate documents.
+    with nothing. Rows with the same doc_id are treated as separate documents; row tells those with
+    different texts apart, and group is the same for all documents of a component, null without words.
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must be from 75 to 100")
     features = materialize(_features(docs, k, percent))
-    classes = materialize(features.where("set_key is not null").groupBy("set_key", "n_shingles").agg(
-        F.min("doc_id").alias("doc_id"), F.any_value("entries").alias("entries"), F.any_value("most").alias("most")))
-    entries = classes.select("set_key", F.col("n_shingles").alias("n"), F.explode(F.arrays_zip("entries", "most")).alias("e")).select(
-        "set_key", "n", F.col("e.entries").alias("entry"), F.col("e.most").alias("most"))
-    # The class with most shingles in common with others stands for an entry.
+    classes = materialize(features.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
+    entries = materialize(_shared_entries(features))
+    # The set with most shingles in common with others stands for an entry.
     typical = entries.groupBy("entry").agg(F.count("*").alias("members"), F.max(F.struct("most", "n", "set_key")).alias("t")).where(
         "members > 1").select("entry", F.col("t.set_key").alias("typical"), F.col("t.n").alias("typical_n"), F.col("t.most").alias("typical_most"))
-    shared = materialize(entries.join(typical, "entry"))
-    sets = materialize(_needed_sets(docs, classes.join(shared.select("set_key").distinct(), "set_key", "left_semi"), k))
+    shared = entries.join(typical, "entry")
 
     def near(most: str, n: str) -> Column:
         return _similar(F.least("most", most), F.col("n"), F.col(n), percent)
 
-    first = _verified(shared.where(F.col("set_key") != F.col("typical")).where(near("typical_most", "typical_n"))
-                      .select(F.col("set_key").alias("a"), F.col("typical").alias("b")).distinct(), sets, percent)
+    first = _verified(docs, classes, shared.where(F.col("set_key") != F.col("typical")).where(near("typical_most", "typical_n"))
+                      .select(F.col("set_key").alias("a"), F.col("typical").alias("b")).distinct(), k, percent)
     roots = materialize(components(first))
     placed = shared.select("entry", "set_key", "n", "most").join(
         roots.select(F.col("node").alias("set_key"), "root"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
     open_entries = placed.groupBy("entry").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a <> _b").select("entry")
     placed = materialize(placed.join(open_entries, "entry", "left_semi"))
     other = placed.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("set_key", "n", "most", "root")])
-    more = _verified(placed.join(other, "entry").where((F.col("root") < F.col("other_root")) & near("other_most", "other_n"))
-                     .select(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).distinct(), sets, percent)
+    more = _verified(docs, classes, placed.join(other, "entry").where((F.col("root") < F.col("other_root")) & near("other_most", "other_n"))
+                     .select(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).distinct(), k, percent)
     roots = components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     known = classes.select("set_key", "doc_id").join(roots.select(F.col("node").alias("set_key"), "root"), "set_key")
     least = known.groupBy("root").agg(F.min("doc_id").alias("component"))
-    linked = known.join(least, "root").select("set_key", "component")
+    linked = known.join(least, "root").select("set_key", "component", "root")
     whole = classes.select("set_key", "doc_id").join(linked, "set_key", "left").select(
-        "set_key", F.coalesce("component", "doc_id").alias("component_id"))
-    return features.select("doc_id", "n_shingles", "set_key").join(whole, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "set_key", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("root", "set_key").alias("group"))
+    return features.select("doc_id", "row", "n_shingles", "set_key").join(whole, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row", "group")
+
+
+def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
+    """The documents of `docs`, with all columns, but of each group only one with the smallest doc_id.
+
+    Documents without words all stay, except for repeated rows.
+    """
+    found = materialize(similar_documents(docs, k, percent))
+    first = found.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("_f")).select("_f.row")
+    kept = first.union(found.where("group is null").select("row")).distinct().withColumnRenamed("row", "_row")
+    return (docs.withColumn("_row", _row("text")).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))

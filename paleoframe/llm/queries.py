@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paleoframe.llm import decontamination, jaccard_join, language, packing, quality, token_counts, token_records
+from paleoframe.llm import (
+    decontamination,
+    jaccard_join,
+    language,
+    nearest_vectors,
+    packing,
+    quality,
+    sharding,
+    token_counts,
+    token_records,
+)
 from paleoframe.session import new_run_id, shared_dir
 from paleoframe.sources.tables import table_path
 
@@ -39,7 +49,8 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
-    return jaccard_join.similar_documents(_read(spark, data_dir, "documents"), k=3, percent=90)
+    return jaccard_join.similar_documents(_read(spark, data_dir, "documents"), k=3, percent=90).select(
+        "doc_id", "n_shingles", "component_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,3 +72,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     model = quality.fit_quality(docs.where("not held_out"), learned)
     return quality.score_quality(docs, model).select(
         "doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents in 40 shards of equal counts, equal texts together."""
+    return sharding.balanced_shards(_read(spark, data_dir, "documents"))
+
+
+def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth one."""
+    return nearest_vectors.nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
