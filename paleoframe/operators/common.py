@@ -18,6 +18,32 @@ from paleoframe.session import new_run_id, shared_dir
 ColumnLike = str | Column
 
 
+class IntermediateTables:
+    """Tables written by `keep` that their maker deletes once nothing reads them any more."""
+
+    def __init__(self) -> None:
+        self._made: list[tuple[DataFrame, str]] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """`materialize`, remembered for `delete`."""
+        path = _new_table_path(df)
+        df.write.mode("errorifexists").parquet(path)
+        self._made.append((df, path))
+        return df.sparkSession.read.parquet(path)
+
+    def delete(self) -> None:
+        """Deletes the tables written so far. DataFrames that read them cannot be used afterwards."""
+        while self._made:
+            df, path = self._made.pop()
+            spark = df.sparkSession
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _new_table_path(df: DataFrame) -> str:
+    return f"{shared_dir(df.sparkSession).rstrip('/')}/tables/{new_run_id()}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Writes `df` once as a Parquet table in the shared checkpoint folder and reads it back.
 
@@ -28,7 +54,7 @@ def materialize(df: DataFrame) -> DataFrame:
     compute its input twice: once to count it and once to write it.)
     """
     spark = df.sparkSession
-    path = f"{shared_dir(spark).rstrip('/')}/tables/{new_run_id()}"
+    path = _new_table_path(df)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
