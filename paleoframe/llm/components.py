@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,15 +14,15 @@ def _digest(links: DataFrame) -> tuple:
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first())
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materialize) -> DataFrame:
     """The smallest node that links lead to, for every node of `links` (columns a and b, no nulls).
 
     Links are rewired in turns: every node hands its larger neighbours to its smallest one, then its
     smaller neighbours, until each component is a star around its smallest node. That takes a number
-    of turns that grows with the logarithm of a component's size. Each turn's links are written to
-    the shared checkpoint folder, so no turn repeats those before it. Returns node and root.
+    of turns that grows with the logarithm of a component's size. Each turn's links are written by
+    `keep`, so no turn repeats those before it. Returns node and root.
     """
-    links = materialize(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    links = keep(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     before, now = None, _digest(links)
     while now != before:
         both = links.union(links.select("b", "a"))
@@ -28,7 +30,7 @@ def components(links: DataFrame) -> DataFrame:
         links = (both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))
                  .where("a <> b").distinct())
         least = links.groupBy("a").agg(F.min("b").alias("m"))
-        links = materialize(links.join(least, "a").select(F.explode(F.array(
+        links = keep(links.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("_"))
             .select("_.a", "_.b").where("a <> b").distinct())
         before, now = now, _digest(links)

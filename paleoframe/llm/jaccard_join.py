@@ -23,17 +23,29 @@ from pyspark.sql import functions as F
 
 from paleoframe.llm.components import components
 from paleoframe.llm.text_arrays import mix, shingles, slices
-from paleoframe.operators.common import materialize
-from paleoframe.session import new_run_id
+from paleoframe.operators.common import IntermediateTables, materialize
 
-#: Entries of the table of frequent shingles sent to every worker (8 bytes each).
-FREQUENT_SHINGLES = 1 << 20
-#: Bits of the filter that tells which documents' shingles a comparison needs.
-FILTER_BITS = 1 << 26
-_ENTRY_BITS = 27
-_LOOKUP_BITS = 24
+#: Bits of the filters for hashed values: 8 MB, however many values there are.
+FILTER_BITS = 26
+#: A shingle is frequent if at least this share of all documents, and two, have it.
+FREQUENT_SHARE = 1e-6
 
-_FREQUENT: dict = {}
+
+def _hash_filter(values: DataFrame, column: str) -> np.ndarray:
+    """Marks the first bits of every hashed value of a long column."""
+    top = F.shiftrightunsigned(column, 64 - FILTER_BITS)
+    rows = (values.select(F.shiftright(top, 15).alias("bucket"), top.bitwiseAND(F.lit((1 << 15) - 1)).alias("position"))
+            .groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).collect())
+    table = np.zeros((1 << (FILTER_BITS - 15), 1 << 12), np.uint8)
+    for r in rows:
+        table[r.bucket] = np.frombuffer(bytes(r.bits), np.uint8)
+    return table.reshape(-1)
+
+
+def _passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Which hashed values may be in the filter: false alarms are possible, misses are not."""
+    top = values.view(np.uint64) >> np.uint64(64 - FILTER_BITS)
+    return (table[top >> np.uint64(3)] >> (top & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
 
 
 def _distinct_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
@@ -44,32 +56,31 @@ def _distinct_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
             yield np.unique(hashes[to[i]:to[i + 1]])
 
 
-def _set_key(own: np.ndarray) -> bytes:
-    return np.array([mix(own).sum(dtype=np.uint64), mix(own ^ np.uint64(len(own))).sum(dtype=np.uint64)]).tobytes()
+def _set_key(own: np.ndarray) -> int:
+    """A 64-bit key of a set, from all its shingles."""
+    return int(mix(mix(own).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(own))).view(np.int64)[0])
+
+
+def _sketch(own: np.ndarray, bits: int) -> np.ndarray:
+    """For each value of the last bits of a shingle, whether an odd number of shingles has it.
+
+    Two sets differ in at least as many shingles as their sketches differ in bits.
+    """
+    return np.packbits(np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1, bitorder="little").view(np.int64)
 
 
 def _frequent(docs: DataFrame, k: int) -> np.ndarray:
-    """The shingles that most different texts of the same batches share."""
+    """A filter for the shingles that many different texts share, as counted in batches of texts."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = {_set_key(s): s for s in _distinct_sets(batch.column(0), k)}
-            found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
-
-    rows = (docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "shingle").limit(FREQUENT_SHINGLES).select("shingle").toArrow())
-    return np.sort(rows.column(0).to_numpy().astype(np.int64).view(np.uint64))
+            for first in range(0, batch.num_rows, 4000):
+                sets = {_set_key(s): s for s in _distinct_sets(batch.column(0)[first:first + 4000], k)}
+                found, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *sets.values()]), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found[n > 1].view(np.int64)), pa.array(n[n > 1])], ["shingle", "n"])
 
-
-def _is_frequent(run: str, table) -> tuple[np.ndarray, np.ndarray]:
-    """The table of frequent shingles in this worker, and a quick test of their last bits."""
-    if run not in _FREQUENT:
-        _FREQUENT.clear()
-        quick = np.zeros(1 << _LOOKUP_BITS, bool)
-        quick[table.value & np.uint64((1 << _LOOKUP_BITS) - 1)] = True
-        _FREQUENT[run] = table.value, quick
-    return _FREQUENT[run]
+    counts = docs.select("text").mapInArrow(count, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
+    return _hash_filter(counts.where(F.col("n") >= docs.count() * FREQUENT_SHARE), "shingle")
 
 
 def _levels(n: int, percent: int) -> set[int]:
@@ -124,52 +135,29 @@ def _row(text: str) -> Column:
 
 def _features(docs: DataFrame, k: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, set_key and the index entries of every document."""
-    run, table = new_run_id(), docs.sparkSession.sparkContext.broadcast(_frequent(docs, k))
+    table = docs.sparkSession.sparkContext.broadcast(_frequent(docs, k))
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, quick = _is_frequent(run, table)
         for batch in batches:
-            sizes, keys, entries, most = [], [], [], []
+            sizes, keys, sketches, bits, entries, most = [], [], [], [], [], []
             for own in _distinct_sets(batch.column(1), k):
-                frequent = quick[own & np.uint64(len(quick) - 1)]
-                at = np.flatnonzero(frequent)
-                if len(at):
-                    frequent[at] = often[np.minimum(np.searchsorted(often, own[at]), len(often) - 1)] == own[at]
+                frequent = _passes(table.value, own)
                 entry, room = index_entries(own, frequent, percent)
                 sizes.append(len(own))
                 keys.append(_set_key(own) if len(own) else None)
+                sketches.append(_sketch(own, max(256, 1 << max(0, len(own) - 1).bit_length())))
+                bits.append(_sketch(own, 256))
                 entries.append(entry)
                 most.append(room)
             to = pa.array(np.concatenate([[0], np.cumsum([len(e) for e in entries])]).astype(np.int32))
             lists = [pa.ListArray.from_arrays(to, pa.array(np.concatenate(v).astype(t, copy=False).view(w))) for v, t, w in (
                 (entries, np.uint64, np.int64), (most, np.int32, np.int32))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), *lists],
-                                             ["doc_id", "row", "n_shingles", "set_key", "entries", "most"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()),
+                                              pa.array(sketches, pa.list_(pa.int64())), pa.array(bits, pa.list_(pa.int64())), *lists],
+                                             ["doc_id", "row", "n_shingles", "set_key", "sketch", "bits", "entries", "most"])
 
     return docs.select(F.col("doc_id").cast("long"), "text", _row("text").alias("row")).mapInArrow(
-        features, "doc_id long, row long, n_shingles long, set_key binary, entries array<long>, most array<int>").withColumn(
-            "set_id", F.xxhash64("set_key"))
-
-
-def _bit(c: str) -> Column:
-    return F.pmod(F.xxhash64(c), F.lit(FILTER_BITS)) + 1
-
-
-def _hash_filter(values: DataFrame, column: str) -> dict[int, np.ndarray]:
-    """A bit for the hash of every value: `FILTER_BITS` bits, however many values there are."""
-    rows = (values.select(_bit(column).alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect())
-    return {r.bucket: np.frombuffer(bytes(r.bits), np.uint8) for r in rows}
-
-
-def _passes(table: dict[int, np.ndarray], bucket: np.ndarray, position: np.ndarray) -> np.ndarray:
-    """Which values may be among those of the filter; false alarms are possible, misses are not."""
-    out = np.zeros(len(bucket), bool)
-    for b in np.unique(bucket).tolist():
-        if b in table:
-            own = np.flatnonzero(bucket == b)
-            out[own] = table[b][position[own] >> 3] >> (position[own] & 7).astype(np.uint8) & 1
-    return out
+        features, "doc_id long, row long, n_shingles long, set_key long, sketch array<long>, bits array<long>, entries array<long>, most array<int>")
 
 
 def _shared_entries(features: DataFrame) -> DataFrame:
@@ -177,56 +165,64 @@ def _shared_entries(features: DataFrame) -> DataFrame:
 
     Most entries belong to one set alone. A filter of fixed size keeps those out of the joins.
     """
-    several = (features.select(F.explode("entries").alias("entry"), "set_id").groupBy("entry")
-               .agg(F.min("set_id").alias("_a"), F.max("set_id").alias("_b")).where("_a <> _b"))
-    rows = several.select(F.shiftright("entry", 64 - _ENTRY_BITS).alias("top")).select(
-        F.shiftright("top", 15).alias("bucket"), F.col("top").bitwiseAND(F.lit((1 << 15) - 1)).alias("position"))
-    bits = {r.bucket: np.frombuffer(bytes(r.bits), np.uint8) for r in
-            rows.groupBy("bucket").agg(F.bitmap_construct_agg("position").alias("bits")).collect()}
-    table = features.sparkSession.sparkContext.broadcast(bits)
+    several = (features.select(F.explode("entries").alias("entry"), "set_key").groupBy("entry")
+               .agg(F.min("set_key").alias("_a"), F.max("set_key").alias("_b")).where("_a <> _b"))
+    table = features.sparkSession.sparkContext.broadcast(_hash_filter(several, "entry"))
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("entries")
             entry, most = lists.flatten(), batch.column("most").flatten()
             row = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            top = entry.to_numpy() >> (64 - _ENTRY_BITS)
-            chosen = np.flatnonzero(_passes(table.value, top >> 15, top & ((1 << 15) - 1)))
+            chosen = np.flatnonzero(_passes(table.value, entry.to_numpy()))
             row = pa.array(row[chosen])
             yield pa.RecordBatch.from_arrays(
                 [entry.take(pa.array(chosen)), batch.column("set_key").take(row), batch.column("n_shingles").take(row),
                  most.take(pa.array(chosen))], ["entry", "set_key", "n", "most"])
 
     return (features.select("entries", "most", "set_key", "n_shingles").where(F.size("entries") > 0)
-            .mapInArrow(shared, "entry long, set_key binary, n long, most int").distinct())
+            .mapInArrow(shared, "entry long, set_key long, n long, most int").distinct())
 
 
 def _needed_sets(docs: DataFrame, needed: DataFrame, k: int) -> DataFrame:
     """set_key and shingles of the documents in `needed` (column doc_id), and of few others."""
-    table = docs.sparkSession.sparkContext.broadcast(_hash_filter(needed, "doc_id"))
+    table = docs.sparkSession.sparkContext.broadcast(_hash_filter(needed.select(F.xxhash64("doc_id").alias("id")), "id"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chosen = np.flatnonzero(_passes(table.value, batch.column(0).to_numpy(), batch.column(1).to_numpy()))
-            own = [s for s in _distinct_sets(batch.column(2).take(pa.array(chosen)), k) if len(s)]
+            chosen = np.flatnonzero(_passes(table.value, batch.column(0).to_numpy()))
+            own = [s for s in _distinct_sets(batch.column(1).take(pa.array(chosen)), k) if len(s)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([_set_key(s) for s in own], pa.binary()),
+                [pa.array([_set_key(s) for s in own], pa.int64()),
                  pa.array([s.view(np.int64) for s in own], pa.list_(pa.int64()))], ["set_key", "shingles"])
 
-    return (docs.select(F.bitmap_bucket_number(_bit("doc_id")).alias("bucket"),
-                        F.bitmap_bit_position(_bit("doc_id")).alias("position"), "text")
-            .mapInArrow(sets, "set_key binary, shingles array<long>"))
+    return docs.select(F.xxhash64("doc_id"), "text").mapInArrow(sets, "set_key long, shingles array<long>")
+
+
+def _folded(sketch: str, other: str) -> Column:
+    """A sketch with half the bits if it is longer than the other one."""
+    half = (F.size(sketch) / 2).cast("int")
+    return F.when(F.size(sketch) > F.size(other), F.zip_with(
+        F.slice(sketch, F.lit(1), half), F.slice(sketch, half + 1, half), lambda x, y: x.bitwiseXOR(y))).otherwise(F.col(sketch))
+
+
+def _may_be_similar(a: Column, b: Column, sizes: Column, percent: int) -> Column:
+    """False only for sets whose sketches of equal length differ in too many bits."""
+    apart = F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda s, n: s + n)
+    return apart * (100 + percent) <= sizes * (100 - percent)
 
 
-def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, k: int, percent: int) -> DataFrame:
-    """The pairs (a, b) of set keys whose sets are similar, by their whole sets."""
-    pairs = materialize(pairs)
+def _verified(docs: DataFrame, classes: DataFrame, pairs: DataFrame, k: int, percent: int, tables: IntermediateTables) -> DataFrame:
+    """The pairs (a, b) of set keys whose sets are similar: first by sketches, then by whole sets."""
+    a, b = (classes.select(F.col("set_key").alias(c), F.col("n").alias(f"n{c}"), F.col("sketch").alias(f"s{c}")) for c in "ab")
+    pairs = tables.keep(pairs.distinct().join(a, "a").join(b, "b").where(
+        _may_be_similar(_folded("sa", "sb"), _folded("sb", "sa"), F.col("na") + F.col("nb"), percent)).select("a", "b"))
     keys = pairs.select(F.explode(F.array("a", "b")).alias("set_key")).distinct()
-    sets = materialize(_needed_sets(docs, classes.join(keys, "set_key", "left_semi"), k))
+    sets = tables.keep(_needed_sets(docs, classes.join(keys, "set_key", "left_semi"), k))
     common = F.size(F.array_intersect("x", "y"))
-    return (pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
-            .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
-            .where(_similar(common, F.size("x"), F.size("y"), percent)).select("a", "b"))
+    return tables.keep(pairs.join(sets.select(F.col("set_key").alias("a"), F.col("shingles").alias("x")), "a")
+                       .join(sets.select(F.col("set_key").alias("b"), F.col("shingles").alias("y")), "b")
+                       .where(_similar(common, F.size("x"), F.size("y"), percent)).select("a", "b"))
 
 
 def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -240,36 +236,43 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     """
     if not 75 <= percent <= 100:
         raise ValueError("percent must be from 75 to 100")
-    features = materialize(_features(docs, k, percent))
-    classes = materialize(features.where("set_key is not null").groupBy("set_key").agg(F.min("doc_id").alias("doc_id")))
-    entries = materialize(_shared_entries(features))
+    tables = IntermediateTables()
+    features = tables.keep(_features(docs, k, percent))
+    classes = tables.keep(features.where("set_key is not null").groupBy("set_key").agg(
+        F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch"), F.any_value("bits").alias("bits")))
+    entries = tables.keep(_shared_entries(features))
     # The set with most shingles in common with others stands for an entry.
     typical = entries.groupBy("entry").agg(F.count("*").alias("members"), F.max(F.struct("most", "n", "set_key")).alias("t")).where(
         "members > 1").select("entry", F.col("t.set_key").alias("typical"), F.col("t.n").alias("typical_n"), F.col("t.most").alias("typical_most"))
-    shared = entries.join(typical, "entry")
 
     def near(most: str, n: str) -> Column:
         return _similar(F.least("most", most), F.col("n"), F.col(n), percent)
 
-    first = _verified(docs, classes, shared.where(F.col("set_key") != F.col("typical")).where(near("typical_most", "typical_n"))
-                      .select(F.col("set_key").alias("a"), F.col("typical").alias("b")).distinct(), k, percent)
-    roots = materialize(components(first))
-    placed = shared.select("entry", "set_key", "n", "most").join(
-        roots.select(F.col("node").alias("set_key"), "root"), "set_key", "left").withColumn("root", F.coalesce("root", "set_key"))
-    open_entries = placed.groupBy("entry").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a <> _b").select("entry")
-    placed = materialize(placed.join(open_entries, "entry", "left_semi"))
-    other = placed.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("set_key", "n", "most", "root")])
-    more = _verified(docs, classes, placed.join(other, "entry").where((F.col("root") < F.col("other_root")) & near("other_most", "other_n"))
-                     .select(F.col("set_key").alias("a"), F.col("other_set_key").alias("b")).distinct(), k, percent)
-    roots = components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
+    first = _verified(docs, classes, entries.join(typical, "entry").where(F.col("set_key") != F.col("typical")).where(
+        near("typical_most", "typical_n")).select(F.col("set_key").alias("a"), F.col("typical").alias("b")), k, percent, tables)
+    roots = components(first, tables.keep)
+
+    nodes = classes.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
+        "set_key", F.coalesce("root", "set_key").alias("root"), "bits")
+    placed = tables.keep(entries.join(nodes.drop("bits"), "set_key"))
+    several = placed.groupBy("entry").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a <> _b").select("entry")
+    placed = tables.keep(placed.join(several, "entry", "left_semi").join(nodes.select("set_key", "bits"), "set_key"))
+    other = placed.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("set_key", "n", "most", "root", "bits")])
+    apart = (F.col("root") < F.col("other_root")) & near("other_most", "other_n") & _may_be_similar(
+        F.col("bits"), F.col("other_bits"), F.col("n") + F.col("other_n"), percent)
+    more = _verified(docs, classes, placed.join(other, (placed["entry"] == other["entry"]) & apart).select(
+        F.col("set_key").alias("a"), F.col("other_set_key").alias("b")), k, percent, tables)
+    roots = components(more.union(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))), tables.keep)
 
     known = classes.select("set_key", "doc_id").join(roots.select(F.col("node").alias("set_key"), "root"), "set_key")
     least = known.groupBy("root").agg(F.min("doc_id").alias("component"))
     linked = known.join(least, "root").select("set_key", "component", "root")
     whole = classes.select("set_key", "doc_id").join(linked, "set_key", "left").select(
         "set_key", F.coalesce("component", "doc_id").alias("component_id"), F.coalesce("root", "set_key").alias("group"))
-    return features.select("doc_id", "row", "n_shingles", "set_key").join(whole, "set_key", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row", "group")
+    result = materialize(features.select("doc_id", "row", "n_shingles", "set_key").join(whole, "set_key", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "row", "group"))
+    tables.delete()
+    return result
 
 
 def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
@@ -277,7 +280,7 @@ def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> D
 
     Documents without words all stay, except for repeated rows.
     """
-    found = materialize(similar_documents(docs, k, percent))
+    found = similar_documents(docs, k, percent)
     first = found.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("_f")).select("_f.row")
     kept = first.union(found.where("group is null").select("row")).distinct().withColumnRenamed("row", "_row")
     return (docs.withColumn("_row", _row("text")).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))

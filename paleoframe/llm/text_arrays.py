@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are hashed in slices of about this many bytes, which bounds the temporary arrays.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 #: Words are hashed together over spans of at most this many bytes.
 SPAN_BYTES = 1 << 18
 

@@ -20,7 +20,7 @@ from itertools import islice
 import numpy as np
 
 #: Pieces remembered in one Python worker, about 250 bytes each.
-MAX_PIECES = 800_000
+MAX_PIECES = 500_000
 #: Characters of new pieces given to the tokenizer at once.
 BATCH_CHARS = 1 << 12
 
