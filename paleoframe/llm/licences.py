@@ -8,6 +8,8 @@ has a licence file.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +34,9 @@ NOTICES = [
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
 ]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
-_NOTICE_LINE = r"(?i)licen[cs]e|spdx|\bcc[ -]by|\bcc0|redistribution and use|mozilla public"
+_NOTICE_LINE = r"[Ll]icen[cs]e|LICEN[CS]E|SPDX|\bCC[ -]BY|\bCC0|[Rr]edistribution and use|Mozilla Public"
+#: Every such line has one of these, which are found much faster than the pattern.
+_NOTICE_PARTS = ("icen", "ICEN", "SPDX", "CC", "edistribution and use", "Mozilla Public")
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
@@ -78,10 +82,11 @@ def file_licences(files: DataFrame, templates: DataFrame | None = None, least: f
     """
     is_licence = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
     lines = F.array_join(F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(_NOTICE_LINE)), "\n")
+    speaks = functools.reduce(lambda a, b: a | b, [F.col("text").contains(part) for part in _NOTICE_PARTS])
     # The text itself is read once; of most files only the names go on.
     slim = materialize(files.select(
         F.col("doc_id").cast("long"), "path", is_licence.alias("is_licence"), F.xxhash64("doc_id", "path", "text").alias("file"),
-        F.when(is_licence, F.col("text")).when(F.col("text").rlike(_NOTICE_LINE), lines).alias("notice")))
+        F.when(is_licence, F.col("text")).when(speaks, F.when(lines != "", lines)).alias("notice")))
     notices = slim.where("notice is not null").select("file", "notice").dropDuplicates(["file"])
     matched = materialize(matched_notices(notices, templates or notice_templates(files.sparkSession), least))
     known = slim.drop("notice").join(matched, "file", "left").withColumn("folder", _folder(F.col("path")))
