@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from paleoframe import schemas as S
 from paleoframe.functions import is_placeholder, nan_to_null, period_group, trim_whitespace
-from paleoframe.operators.common import broadcast_if_small
 
 DS_RANK = "_ds_rank"
 
@@ -127,10 +126,10 @@ def drop_duplicate_rows(raw: DataFrame) -> DataFrame:
 NORMALIZED_COLUMNS = ["cc", "state", "formation", "genus", "family"]
 
 
-def label_lookup(label_map: DataFrame, max_broadcast_rows: int = 1_000_000) -> DataFrame:
+def label_lookup(label_map: DataFrame) -> DataFrame:
     """The curated map reduced to one entry per (column, raw label): names trimmed and
     lower-cased, labels trimmed, the smallest map_id winning among duplicates."""
-    lookup = (
+    return (
         label_map.select(
             F.lower(trim_whitespace("column_name")).alias("column_key"),
             trim_whitespace("raw_label").alias("raw_key"),
@@ -140,16 +139,14 @@ def label_lookup(label_map: DataFrame, max_broadcast_rows: int = 1_000_000) -> D
         .agg(F.min("entry").alias("entry"))
         .select("column_key", "raw_key", F.col("entry.canonical_label").alias("canonical_label"))
     )
-    return broadcast_if_small(lookup, max_broadcast_rows)
 
 
 def normalize_labels(raw: DataFrame, label_map: DataFrame, columns: list[str] = NORMALIZED_COLUMNS) -> DataFrame:
     """Trims labels, nulls empty values and placeholders, then replaces each remaining value
     by its curated correction (once, never chained). Unmatched values stay trimmed.
 
-    `raw` holds the stacked downloads with their `dataset` label. The map is small and curated;
-    it is reduced once and broadcast after its size is checked, so the raw rows are never
-    shuffled.
+    `raw` holds the stacked downloads with their `dataset` label. The planner
+    broadcasts the curated map as long as it is small.
     """
     lookup = label_lookup(label_map)
     df = raw.select("dataset", "occurrence_no", *columns)

@@ -1,4 +1,4 @@
-"""Building blocks shared by the operators: size-checked broadcast, dense numbering in a given
+"""Building blocks shared by the operators: intermediate tables, dense numbering in a given
 order, two-level running sums and top-k per group.
 
 None of them sorts or windows a whole unaggregated table in one task: numbering and running sums
@@ -63,14 +63,6 @@ def _c(c: ColumnLike) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
-    """Marks `df` for broadcast only after counting it within `max_rows`; otherwise the planner
-    keeps a shuffled join. Use on small curated or aggregated tables only: the count runs the
-    plan once."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column], k: int,
           rank_col: str = "rank") -> DataFrame:
     """The first k rows of each group in the given order, numbered from 1.

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,6 +40,10 @@ def dataset_domain(df: DataFrame, datasets: Sequence[str] = DATASETS) -> DataFra
     return df.sparkSession.createDataFrame([(d,) for d in datasets], "dataset string")
 
 
+def _column_domain(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return dataset_domain(df).select("dataset", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
+
+
 def _wide_to_long(wide: DataFrame, ids: Sequence[str], columns: Sequence[str], fields: dict[str, str]) -> DataFrame:
     """Turns per-column aggregates named `<column>__<field>` into one row per column."""
     entries = [
@@ -91,6 +95,8 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         col = F.col(f"`{c}`")
         if _is_double(raw, c):
             col = F.when(~F.isnan(col), col + F.lit(0.0))
+        elif types[c] == "timestamp":  # local time is the same for two instants when clocks go back
+            col = F.unix_micros(col)
         return col.cast("string")
 
     long = raw.select("dataset", *[as_text(c).alias(c) for c in columns]).unpivot(
@@ -104,6 +110,7 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         F.coalesce(F.sum(F.when(missing, F.col("n"))), F.lit(0)).alias("nulls"),
         F.coalesce(F.sum(F.when(effective, F.col("n"))), F.lit(0)).alias("effective_missing"),
         F.count("value").alias("distinct_values"))
+    per_column = _column_domain(raw, columns).join(per_column, ["dataset", "column_name"], "left").na.fill(0)
     type_of = F.create_map(*[x for c in columns for x in (F.lit(c), F.lit(types[c]))])
     return per_column.select(
         "dataset", "column_name", F.col("n_rows").cast("bigint").alias("n_rows"), F.col("nulls").cast("bigint").alias("nulls"),
@@ -128,7 +135,8 @@ def null_report(raw: DataFrame) -> DataFrame:
     """Columns holding nulls, with their unrounded null share, ranked highest first per dataset."""
     counts = null_counts(raw).where(F.col("nulls") > 0)
     pct = counts.select("dataset", "column_name", safe_share(F.col("nulls") * 100, "n_rows").alias("null_pct"))
-    return top_k(pct, ["dataset"], [F.desc("null_pct"), F.asc("column_name")], 1 << 30)
+    order = Window.partitionBy("dataset").orderBy(F.desc("null_pct"), F.asc("column_name"))
+    return pct.withColumn("rank", F.row_number().over(order).cast("bigint"))
 
 
 def effective_missing(raw: DataFrame, columns: Sequence[str] = S.TAXONOMY_COLUMNS) -> DataFrame:
@@ -137,6 +145,7 @@ def effective_missing(raw: DataFrame, columns: Sequence[str] = S.TAXONOMY_COLUMN
         F.count(F.lit(1)).alias("n_rows"),
         *[F.count_if(F.col(f"`{c}`").isNull()).alias(f"{c}__nulls") for c in columns],
         *[F.count_if(F.col(f"`{c}`").isNull() | is_placeholder(F.col(f"`{c}`"))).alias(f"{c}__eff") for c in columns])
+    wide = dataset_domain(raw).join(wide, "dataset", "left")
     long = _wide_to_long(wide, ["dataset", "n_rows"], columns, {"nulls": "bigint", "eff": "bigint"})
     return long.select("dataset", "column_name",
                        safe_share(F.col("nulls") * 100, "n_rows").alias("null_pct"),
@@ -183,6 +192,7 @@ def co_missingness(raw: DataFrame, columns: Sequence[str] = CO_MISSING_COLUMNS)
     wide = raw.groupBy("dataset").agg(
         *[F.count_if(null[c]).alias(f"n__{c}") for c in columns],
         *[F.count_if(null[a] & null[b]).alias(f"b__{a}__{b}") for a, b in pairs])
+    wide = dataset_domain(raw).join(wide, "dataset", "left").na.fill(0)
     entries = []
     for a, b in pairs:
         both = F.col(f"`b__{a}__{b}`")
@@ -323,10 +333,6 @@ def numeric_values(raw: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) ->
     return long.where(F.col("value").isNotNull())
 
 
-def _numeric_domain(raw: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return dataset_domain(raw).select("dataset", F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"))
-
-
 def _moments(values: DataFrame) -> DataFrame:
     return values.groupBy("dataset", "column_name").agg(
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
@@ -352,9 +358,8 @@ def exact_quantiles(values: DataFrame, keys: Sequence[str], quantiles: dict[str,
     wanted = wanted.select(*keys, "_t.q", (F.col("_t.p") * (F.col("_n") - 1)).alias("pos"), "_n")
     wanted = wanted.select(*keys, "q", "pos", F.floor("pos").cast("bigint").alias("k_lo"),
                            F.least(F.floor("pos").cast("bigint") + 1, F.col("_n") - 1).alias("k_hi"))
-    # A few rows per group: broadcasting them keeps the ranked values in place.
     targets = wanted.select(*keys, "q", "pos", "k_lo", F.explode(F.array("k_lo", "k_hi")).alias("k"))
-    hits = ranked.join(F.broadcast(targets), keys).where(
+    hits = ranked.join(targets, keys).where(
         (F.col("k") >= F.col("_cum") - F.col("_cnt")) & (F.col("k") < F.col("_cum")))
     picked = hits.groupBy(*keys, "q", "pos", "k_lo").agg(
         F.max(F.when(F.col("k") == F.col("k_lo"), F.col("value"))).alias("v_lo"),
@@ -385,7 +390,7 @@ def approx_describe_numeric(raw: DataFrame, columns: Sequence[str] = NUMERIC_COL
 
 def _describe(raw: DataFrame, columns: Sequence[str], values: DataFrame, quart: DataFrame) -> DataFrame:
     stats = _moments(values).join(quart, ["dataset", "column_name"], "left")
-    return (_numeric_domain(raw, columns).join(stats, ["dataset", "column_name"], "left")
+    return (_column_domain(raw, columns).join(stats, ["dataset", "column_name"], "left")
             .select("dataset", "column_name", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
                     "mean", "std", "min", *list(QUARTILES), "max"))
 
@@ -400,8 +405,7 @@ def age_histogram(raw: DataFrame, column: str = "max_ma", bins: int = 50) -> Dat
                      F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("lo"),
                      F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("hi"))
     rng = rng.withColumn("width", (F.col("hi") - F.col("lo")) / F.lit(bins))
-    # One row per dataset: broadcast is bounded by the number of datasets.
-    binned = values.join(F.broadcast(rng), "dataset").select(
+    binned = values.join(rng, "dataset").select(
         "dataset", F.least(F.floor((F.col("v") - F.col("lo")) / F.col("width")), F.lit(bins - 1)).cast("bigint").alias("bin"))
     counts = binned.groupBy("dataset", "bin").agg(F.count(F.lit(1)).alias("n"))
     grid = (rng.select("dataset", "lo", "width", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))

@@ -246,7 +246,7 @@ def typed_star(star: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, df in star.items():
         widths = S.NUMERIC_WIDTHS.get(name, {})
         out[name] = df.select(*[
-            round_half_away(c, widths[c][1]).try_cast(f"decimal({widths[c][0]},{widths[c][1]})").alias(c)
+            round_half_away(c, widths[c][1]).cast(f"decimal({widths[c][0]},{widths[c][1]})").alias(c)
             if c in widths else _q(c) for c in df.columns])
     return out
 
@@ -257,7 +257,7 @@ def typed_fact(fact: DataFrame, precision: tuple[int, int] = S.AGE_PRECISION) ->
     dec = f"decimal({p},{s})"
     return fact.select(
         "occurrence_no", "collection_no", "taxon_key", "location_key", "time_key", "dataset_type",
-        *[round_half_away(c, s).try_cast(dec).alias(c) for c in ["max_ma", "min_ma", "mid_ma"]])
+        *[round_half_away(c, s).cast(dec).alias(c) for c in ["max_ma", "min_ma", "mid_ma"]])
 
 
 # ---------------------------------------------------------------------------------------------

@@ -62,7 +62,7 @@ def fact_writer() -> PB.Writer:
     """The fact table is stored split by dataset_type and sorted by its time key inside each
     file, so dataset filters prune folders and time filters skip row groups."""
     def write(df: DataFrame, path: str) -> None:
-        (df.repartition("dataset_type").sortWithinPartitions("dataset_type", "time_key")
+        (df.repartitionByRange("dataset_type", "time_key", "occurrence_no").sortWithinPartitions("dataset_type", "time_key")
          .write.mode("errorifexists").partitionBy("dataset_type").parquet(path))
     return write
 
@@ -136,8 +136,8 @@ def conform_for_append(new: DataFrame, table: str, target: T.StructType) -> Data
 def append_star(spark: SparkSession, star: dict[str, DataFrame], root: str, batch_rows: int = 1000) -> DataFrame:
     """Appends the new star tables to the warehouse tables under `root` (one Parquet folder per
     table), dimensions before the fact. Missing tables are created with their declared types;
-    existing rows are never touched, and no key is compared, so keys may collide. Files hold at
-    most `batch_rows` rows, the batch size of the database load. The appended rows are counted
+    existing rows are never touched, and no key is compared, so keys may collide. Row
+    groups hold at most `batch_rows` rows, the batch size of the database load. The appended rows are counted
     while they are written. Returns row counts."""
     root = root.rstrip("/")
     out = []
@@ -147,7 +147,7 @@ def append_star(spark: SparkSession, star: dict[str, DataFrame], root: str, batc
         before = existing.count()
         seen = Observation(f"appended_{name}")
         rows = conform_for_append(star[name], name, existing.schema).observe(seen, F.count(F.lit(1)).alias("n"))
-        rows.write.mode("append").option("maxRecordsPerFile", batch_rows).parquet(path)
+        rows.write.mode("append").option("parquet.block.row.count.limit", batch_rows).parquet(path)
         appended = seen.get["n"]
         after = before + appended
         log.info("%s: %d rows appended, %d in table", name, appended, after)
@@ -158,7 +158,7 @@ def append_star(spark: SparkSession, star: dict[str, DataFrame], root: str, batc
 
 
 def star_append_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame:
-    """Appends newly built star tables to an existing warehouse, dimensions first, in 1,000-row files."""
+    """Appends newly built star tables to an existing warehouse, dimensions first, in batches of 1,000 rows."""
     return append_star(spark, ST.build_star(inputs.clean(spark, data_dir)), root)
 
 

@@ -102,7 +102,7 @@ DINO_AGE_RANGE = (66.0, 252.0)
 EXCLUDED_DINO_CLASS = "Aves"
 
 # A whole-value source placeholder such as NO_ORDER_SPECIFIED.
-PLACEHOLDER_PATTERN = "^NO_.*_SPECIFIED$"
+PLACEHOLDER_PATTERN = r"(?s)\ANO_.*_SPECIFIED\z"
 
 TAXONOMY_COLUMNS = ["phylum", "class", "order", "family", "genus"]
 

@@ -21,7 +21,10 @@ NULL_TOKENS = [
     "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null",
 ]
 
-TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+# Written with the offset from UTC, without which an hour is ambiguous when clocks go back; read with
+# or without one.
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
+READ_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]"
 
 _WRITE_OPTIONS = {
     "header": "true",
@@ -71,7 +74,7 @@ def read_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType
         if name not in exempt:
             c = F.when(~c.isin(tokens), c)
         if isinstance(dtype, T.TimestampType):
-            c = F.to_timestamp(c, TIMESTAMP_FORMAT)
+            c = F.to_timestamp(c, READ_TIMESTAMP_FORMAT)
         elif not isinstance(dtype, T.StringType):
             c = c.cast(dtype)
         if isinstance(dtype, T.DoubleType):

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 def write_table(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
                 batch_size: int = 1000, max_connections: int = 8) -> None:
     """Appends rows in multi-row batches; `max_connections` caps concurrent writers."""
-    (df.coalesce(max_connections).write.mode("append")
+    (df.repartition(max_connections).write.mode("append")
      .option("batchsize", batch_size)
      .jdbc(url, table, properties=properties or {}))
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from paleoframe import schemas as S
@@ -64,9 +67,31 @@ def test_append_creates_tables_then_adds_rows(spark, small_dir, scratch_dir):
         assert first[name].n_before == 0 and first[name].n_after == first[name].n_appended
         assert second[name].n_before == first[name].n_after
         assert second[name].n_after == 2 * first[name].n_appended
-    files = [f for f in os.listdir(f"{root}/fact_occurrence") if f.endswith(".parquet")]
-    n_fact = first["fact_occurrence"].n_appended
-    assert len(files) >= 2 * -(-n_fact // 1000)
+    files = glob.glob(f"{root}/fact_occurrence/*.parquet")
+    groups = [pq.ParquetFile(f).metadata for f in files]
+    sizes = [m.row_group(i).num_rows for m in groups for i in range(m.num_row_groups)]
+    assert sum(sizes) == 2 * first["fact_occurrence"].n_appended and max(sizes) <= 1000
+    assert len(files) <= 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_fact_table_is_written_by_several_tasks(spark, scratch_dir):
+    # Made-up facts, most of them of one dataset.
+    fact = spark.range(4000).select(
+        F.col("id").alias("occurrence_no"), (F.col("id") % 9).alias("time_key"),
+        F.when(F.col("id") % 10 == 0, "Dinosauria").otherwise("Plantae").alias("dataset_type"))
+    with_aqe = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        loading.fact_writer()(fact, f"{scratch_dir}/fact")
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", with_aqe)
+    assert len(glob.glob(f"{scratch_dir}/fact/dataset_type=Plantae/*.parquet")) > 1
+
+
+def test_numbers_too_large_for_their_type_are_refused(spark):
+    fact = spark.createDataFrame([(1, 1, 1, 1, 1, "Plantae", 100000.0, 1.0, 2.0)], S.star_schema("fact_occurrence"))
+    with pytest.raises(Exception, match="NUMERIC_VALUE_OUT_OF_RANGE"):
+        ST.typed_fact(fact).collect()
 
 
 def test_append_rounds_and_fills_omitted_columns(spark, scratch_dir):
