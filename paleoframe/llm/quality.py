@@ -17,7 +17,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paleoframe.llm.language import sampled
 from paleoframe.llm.text_arrays import lower_ascii, slices, word_hashes, words
 
 #: Good and unlabelled texts used for fitting, on the driver, by about a hundred numbers each.
@@ -109,12 +108,15 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
         got = rows.select("text").mapInArrow(numbers, "x array<double>").toArrow().column(0).combine_chunks()
         return got.flatten().to_numpy().reshape(len(got), -1) if len(got) else np.zeros((0, 78))
 
-    one = docs.select("doc_id", "text", F.lit(1).alias("_one"))
-    chosen = good.orderBy(F.xxhash64(F.col("doc_id").cast("string"), F.lit("good"))).limit(GOOD_TEXTS)
-    trusted = features(docs.join(F.broadcast(chosen), "doc_id"))
+    def some(ids: DataFrame, most: int) -> DataFrame:
+        """The documents of at most `most` ids, chosen by their hashes."""
+        chosen = ids.select("doc_id").distinct().orderBy(F.xxhash64(F.col("doc_id").cast("string"), F.lit("sample"))).limit(most)
+        return docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+
+    trusted = features(some(good, GOOD_TEXTS))
     if not len(trusted):
         return None
-    unlabelled = features(sampled(one, "doc_id", UNLABELLED_TEXTS, UNLABELLED_TEXTS, "_one"))
+    unlabelled = features(some(docs, UNLABELLED_TEXTS))
     return fit_unlabelled(trusted, unlabelled, min(max(share, 0.05), 0.98))
 
 
