@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from paleoframe.llm.components import components
 from paleoframe.llm.text_arrays import mix, shingles, slices
+from paleoframe.llm.tokens import release_encoders
 from paleoframe.operators.common import IntermediateTables, materialize
 
 #: Bits of the filters for hashed values: 8 MB, however many values there are.
@@ -50,6 +51,7 @@ def _passes(table: np.ndarray, values: np.ndarray) -> np.ndarray:
 
 def _distinct_sets(column: pa.Array, k: int) -> Iterator[np.ndarray]:
     """The sorted distinct shingles of every text; none for a text without words."""
+    release_encoders()
     for first, last, data, at in slices(column):
         hashes, to = shingles(data, at, k)
         for i in range(last - first):

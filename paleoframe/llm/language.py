@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paleoframe.llm.text_arrays import lower_ascii, slices
+from paleoframe.llm.tokens import release_encoders
 
 #: Labelled texts used for each language; the model is fitted on the driver from their n-grams.
 TEXTS_PER_LANGUAGE = 600
@@ -72,6 +73,7 @@ class LanguageModel:
 
     def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The number of the most likely language of each text and a score from 0 to 1."""
+        release_encoders()
         best, score = [], []
         for first in range(0, len(column), 256):
             margin = self.similarity(presence(column[first:first + 256], self.columns, NGRAMS)) @ self.weights

@@ -20,7 +20,7 @@ from itertools import islice
 import numpy as np
 
 #: Pieces remembered in one Python worker, about 250 bytes each.
-MAX_PIECES = 500_000
+MAX_PIECES = 800_000
 #: Characters of new pieces given to the tokenizer at once.
 BATCH_CHARS = 1 << 12
 
@@ -143,6 +143,11 @@ def text_encoder(path: str) -> TextEncoder:
     return TextEncoder(path)
 
 
+def release_encoders() -> None:
+    """Frees the pieces remembered in this worker process, for work that needs its memory."""
+    text_encoder.cache_clear()
+
+
 def runs(texts: list[str | None], max_chars: int = 1 << 20):
     """Consecutive runs of texts of about `max_chars`, as (first, end)."""
     first, size = 0, 0
