@@ -9,6 +9,7 @@ label 'Unknown', compared exactly.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,7 @@ from paleoframe import schemas as S
 from paleoframe.functions import cell_lat, cell_lng, is_known, period_rank, safe_share, timeline_bin
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL as _CLEAN
 from paleoframe.operators.common import materialize, separated_pairs, top_k, unpivot
+from paleoframe.operators.dashboard import restrict
 
 CELL_DEGREES = 5.0
 
@@ -123,12 +125,9 @@ def dashboard_slice(clean: DataFrame, periods: Sequence[str] = ("Jurassic", "Cre
                     datasets: Sequence[str] = (S.DINOSAURIA, S.PLANTAE),
                     countries: Sequence[str] = ("US", "CN", "AR")) -> DataFrame:
     """Rows whose period, dataset and country are in the given lists; an empty list keeps all."""
-    out = clean
-    for column, values in (("period_group", periods), ("dataset_type", datasets), ("cc", countries)):
-        if values:
-            out = out.where(F.col(column).isin(list(values)))
-    return out.select("occurrence_no", "dataset_type", "period_group", "cc", "accepted_name", "genus",
-                      "mid_ma", "lat", "lng")
+    return restrict(clean, periods, datasets, countries).select(
+        "occurrence_no", "dataset_type", "period_group", "cc", "accepted_name", "genus",
+        "mid_ma", "lat", "lng")
 
 
 def map_density(clean: DataFrame, degrees: float = CELL_DEGREES) -> DataFrame:
@@ -267,11 +266,12 @@ def diversity_by_cell_period(clean: DataFrame, degrees: float = CELL_DEGREES) ->
 
 
 def approx_genus_diversity_by_cell(clean: DataFrame, degrees: float = CELL_DEGREES, rsd: float = 0.01) -> DataFrame:
-    """As `diversity_by_cell_period`, with the genus count from a HyperLogLog++ sketch of fixed
-    size per group (relative standard deviation `rsd`), for inputs too large for exact sets."""
+    """As `diversity_by_cell_period`, with the genus count from a sketch (relative standard deviation
+    `rsd`) that stays small for cells with few genera, for inputs too large for exact sets."""
+    sketch = F.hll_sketch_agg(F.when(is_known("genus"), F.col("genus")), F.lit(math.ceil(2 * math.log2(1.04 / rsd))))
     return (with_cell(clean, degrees).groupBy("dataset_type", "period_group", "cell_lat", "cell_lng").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_occurrences"),
-        F.approx_count_distinct(F.when(is_known("genus"), F.col("genus")), rsd).cast("double").alias("n_genera_est")))
+        F.hll_sketch_estimate(sketch).cast("double").alias("n_genera_est")))
 
 
 def copresence_by_country(clean: DataFrame) -> DataFrame:

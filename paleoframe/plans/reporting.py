@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paleoframe.operators import dashboard, diversity, labels
 from paleoframe.operators import reports as R
 from paleoframe.plans import inputs
 
@@ -131,3 +132,28 @@ def range_through_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
 def copresence_age_overlap_by_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per map cell and plant period, dinosaur-plant pairs whose age intervals overlap."""
     return R.copresence_age_overlap_by_period(inputs.clean(spark, data_dir))
+
+
+def genus_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How fast known genera appear and vanish, per dataset and 5 Ma bin."""
+    return diversity.genus_turnover(inputs.clean(spark, data_dir))
+
+
+def local_extinction_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Species that would be lost if all life in one map cell died out, per dataset and period."""
+    return diversity.local_extinction_loss(inputs.clean(spark, data_dir))
+
+
+def rarefied_genus_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Known genera per dataset and period at equal sample size."""
+    return diversity.rarefied_genus_diversity(inputs.clean(spark, data_dir))
+
+
+def slicer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline figures for every choice of dataset, period and country."""
+    return dashboard.slicer_kpis(inputs.clean(spark, data_dir))
+
+
+def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of both downloads that differ only in case, accents or white space."""
+    return labels.label_variants(inputs.raw(spark, data_dir))

@@ -3,8 +3,11 @@ warehouse (the `wh_` tables of a data folder). Each takes (spark, data_dir)."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
+from paleoframe.operators import dashboard
 from paleoframe.operators import star as ST
 from paleoframe.operators import validate as V
 from paleoframe.plans import inputs
@@ -57,6 +60,12 @@ def star_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
                           wh["dim_collection"])
 
 
+def warehouse_dashboard(spark: SparkSession, data_dir: str, periods: Sequence[str] = (), datasets: Sequence[str] = (),
+                        countries: Sequence[str] = ()) -> DataFrame:
+    """Every dashboard panel from a loaded warehouse, for the chosen periods, datasets and countries."""
+    return dashboard.dashboard_panels(dashboard.restrict(star_denormalize(spark, data_dir), periods, datasets, countries))
+
+
 def validate_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows breaking each key, reference, not-null, domain and width rule of a loaded warehouse."""
     return V.validate(inputs.warehouse(spark, data_dir))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import time
 import uuid
 
@@ -46,6 +47,16 @@ def _conf(spark: SparkSession, key: str) -> str | None:
     return value or None
 
 
+def _default_dir(spark: SparkSession, wanted: str) -> str:
+    """The SQL warehouse folder, for sessions that do not set `wanted`.
+
+    Unset, that folder lies on the machine of the driver, where executors of a cluster cannot write.
+    """
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) and not spark.sparkContext.getConf().get("spark.sql.warehouse.dir", None):
+        raise ValueError(f"set {wanted} to a folder that the driver and all executors share")
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints, from `spark.checkpoint.dir`.
 
@@ -57,7 +68,7 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     base = _conf(spark, CHECKPOINT_CONF)
     if not base:
-        base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+        base = _default_dir(spark, CHECKPOINT_CONF) + "/_checkpoints"
     spark.sparkContext.setCheckpointDir(base)
     return spark.sparkContext.getCheckpointDir() or base
 
@@ -67,7 +78,7 @@ def output_root(spark: SparkSession) -> str:
     else a folder under the SQL warehouse directory."""
     root = _conf(spark, OUTPUT_ROOT_CONF)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/paleoframe"
+        root = _default_dir(spark, OUTPUT_ROOT_CONF) + "/paleoframe"
     return root.rstrip("/")
 
 

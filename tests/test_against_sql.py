@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paleoframe.operators import clean as C
+from paleoframe.operators import dashboard, diversity, labels
 from paleoframe.operators import profile as P
 from paleoframe.operators import reports as R
 from paleoframe.operators import star as ST
@@ -62,6 +63,12 @@ CASES = [
     (reporting.genus_stratigraphic_range, R.GENUS_STRATIGRAPHIC_RANGE_SQL),
     (reporting.range_through_diversity, R.RANGE_THROUGH_DIVERSITY_SQL),
     (reporting.copresence_age_overlap_by_period, R.COPRESENCE_AGE_OVERLAP_BY_PERIOD_SQL),
+    (reporting.genus_turnover, diversity.GENUS_TURNOVER_SQL),
+    (reporting.local_extinction_loss, diversity.LOCAL_EXTINCTION_LOSS_SQL),
+    (reporting.rarefied_genus_diversity, diversity.RAREFIED_GENUS_DIVERSITY_SQL),
+    (reporting.slicer_kpis, dashboard.SLICER_KPIS_SQL),
+    (reporting.label_variants, labels.LABEL_VARIANTS_SQL),
+    (warehouse.warehouse_dashboard, dashboard.WAREHOUSE_DASHBOARD_SQL),
     (warehouse.dim_collection, ST.DIM_COLLECTION_SQL),
     (warehouse.dim_taxon, ST.DIM_TAXON_SQL),
     (warehouse.dim_location, ST.DIM_LOCATION_SQL),
