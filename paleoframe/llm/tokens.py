@@ -13,9 +13,10 @@ import json
 import os
 import re
 import sys
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import islice
+from itertools import count, islice
 
 import numpy as np
 
@@ -27,7 +28,7 @@ BATCH_CHARS = 1 << 12
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 _SAFE_SPACE = re.compile(r"(?<=\S) (?=\S)")
 #: Latin letters and what follows them: the tokenizer always starts anew where letters end.
-_STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([\x00-@\[-`{-\x7f].*)", re.DOTALL)
+_STEM = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([\x00-@\[-`{-\x7f].*)?", re.DOTALL)
 
 
 def load_tokenizer(path: str):
@@ -87,7 +88,7 @@ class PieceMemory:
         if len(self.endings) > self.max_pieces // 4:
             self.endings = {}
         new = pieces.difference(self.pieces)
-        cut = {p: m.groups() for p in new if (m := _STEM.fullmatch(p))}
+        cut = {p: m.groups() for p in new if (m := _STEM.fullmatch(p)) and m[2]}
         whole = [*new.difference(cut), *{stem for stem, _ in cut.values()}.difference(new, self.pieces)]
         ends = list({end for _, end in cut.values()}.difference(self.endings))
         values = self.encode([self.lead + p for p in whole] + ends)
@@ -96,25 +97,61 @@ class PieceMemory:
         self.pieces.update((p, self.pieces[stem] + self.endings[end]) for p, (stem, end) in cut.items())
 
 
+def _byte_characters() -> list[str]:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer."""
+    shown = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = count(256)
+    return [chr(b) if b in shown else chr(next(others)) for b in range(256)]
+
+
+class _PieceIds(dict):
+    """The ids of pieces that follow a space, found when a piece is first asked for.
+
+    Letters after a space always form one unit of the tokenizer, so its model can be asked directly;
+    a piece with other ASCII characters after its letters is joined from the ids of both parts.
+    """
+
+    _characters = _byte_characters()
+    _letters = {c: "".join(_byte_characters()[b] for b in chr(c).encode()) for c in range(0xC0, 0x100)}
+
+    def __init__(self, encode: Callable[[str], bytes], tokenizer, known: dict | None = None):
+        super().__init__(known or {})
+        self.encode, self.model, self.endings = encode, tokenizer.model, {}
+
+    def __missing__(self, piece: str) -> bytes:
+        found = _STEM.fullmatch(piece)
+        if found is None:
+            ids = self.encode(" " + piece)
+        elif ending := found[2]:
+            if ending not in self.endings:
+                self.endings[ending] = self.encode(ending)
+            ids = self[found[1]] + self.endings[ending]
+        else:
+            units = self._characters[32] + (piece if piece.isascii() else piece.translate(self._letters))
+            ids = array("I", [t.id for t in self.model.tokenize(units)]).tobytes()
+        self[piece] = ids
+        return ids
+
+
 class TextEncoder:
     """Token ids of texts as little-endian unsigned 32-bit integers."""
 
-    def __init__(self, path: str):
-        self.tokenizer = load_tokenizer(path)
-        self.memory = PieceMemory(self._encode_apart, lead=" ")
+    def __init__(self, path: str, max_pieces: int = MAX_PIECES):
+        self.tokenizer, self.max_pieces = load_tokenizer(path), max_pieces
+        self.pieces = _PieceIds(self._encode_whole, self.tokenizer)
         with open(path, encoding="utf-8") as f:
             parts = json.load(f)
         split = parts.get("pre_tokenizer") or {}
         self.by_piece = (not parts.get("normalizer") and split.get("type") == "ByteLevel"
                          and split.get("use_regex", True) and not split.get("add_prefix_space", True)
-                         and all(not (t["lstrip"] or t["rstrip"] or " " in t["content"])
+                         and all(not (t["lstrip"] or t["rstrip"] or " " in t["content"] or t["content"][0].isalpha())
                                  for t in parts.get("added_tokens") or []))
 
     def vocabulary(self) -> int:
         return self.tokenizer.get_vocab_size(with_added_tokens=True)
 
-    def _encode_apart(self, texts: list[str]) -> list[bytes]:
-        return [ids.tobytes() for ids in encode_apart(self.tokenizer, texts)]
+    def _encode_whole(self, text: str) -> bytes:
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     @staticmethod
     def _cut(text: str) -> list[str]:
@@ -126,13 +163,14 @@ class TextEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of every text, without added special tokens; null counts as empty."""
         if not self.by_piece:
-            return [np.array(e.ids, np.uint32).tobytes()
-                    for e in self.tokenizer.encode_batch_fast([t or "" for t in texts], add_special_tokens=False)]
-        cut = [self._cut(t or "") for t in texts]
-        self.memory.learn(set().union(*(p[1:] for p in cut)))
-        heads = self._encode_apart([p[0] for p in cut]) if cut else []
-        get = self.memory.pieces.__getitem__
-        return [head + b"".join(map(get, p[1:])) for head, p in zip(heads, cut, strict=True)]
+            return [self._encode_whole(t or "") for t in texts]
+        out = []
+        for text in texts:
+            if len(self.pieces) + len(self.pieces.endings) > self.max_pieces:  # what came first is what comes often
+                self.pieces = _PieceIds(self._encode_whole, self.tokenizer, dict(islice(self.pieces.items(), self.max_pieces // 2)))
+            head, *rest = self._cut(text or "")
+            out.append(self._encode_whole(head) + b"".join(map(self.pieces.__getitem__, rest)))
+        return out
 
 
 @lru_cache(maxsize=2)

@@ -24,6 +24,7 @@ from paleoframe.llm import (
     sharding,
     token_counts,
     token_records,
+    tokens,
 )
 
 WORDS = "amber basin cliff delta ember fjord gorge heath inlet knoll ledge marsh notch oasis plain quarry ridge slope".split()
@@ -90,6 +91,16 @@ def test_records_round_trip(spark, docs, none, texts, tmp_path):
     assert token_records.write_records(none, folder, path).count() == 0
 
 
+def test_remembered_pieces_give_the_ids_of_the_whole_text():
+    path = tokenizer("byte_bpe_50k.json")
+    encoder = tokens.TextEncoder(path, max_pieces=40)
+    parts = ["a", "Zé", "÷", "ÿ", "don't", "漢字", "9", "_x", ".", "!?", " ", "  ", "\n", "\t", "\u00a0", "\r\n", "<|endoftext|>", "e\u0301", "😀"]
+    random = np.random.default_rng(8)
+    texts = ["".join(random.choice(parts, n)) for n in range(60) for _ in range(20)]
+    want = encoded(list(enumerate(texts)), path, [])
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == list(want.values())
+
+
 def test_record_checksums():
     # The published check value of CRC-32C for these nine digits is 0xE3069283.
     crc = 0xE3069283
