@@ -85,10 +85,16 @@ class LanguageModel:
 def sampled(docs: DataFrame, key: str, per_group: int, most: int, group: str) -> DataFrame:
     """A repeatable sample of rows, at most `per_group` for each value of `group` and `most` in all.
 
-    Rows are chosen by the hash of `key` from two columns alone; whole rows are read only for those.
+    Rows are chosen by the smallest hashes of `key`, from two columns alone; whole rows are read only
+    for those. Rows of a large group are first thinned out by a bound on the hash that leaves about
+    twice as many as wanted, so that no task has to order a whole group. Of more than `most` groups
+    the largest take part.
     """
-    order = F.xxhash64(F.col(key).cast("string"), F.lit("sample"))
-    chosen = (docs.select(F.col(key).alias("_key"), F.col(group).alias("_group"), order.alias("_order")).where("_key is not null")
+    order = F.shiftrightunsigned(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), 1)
+    rows = docs.select(F.col(key).alias("_key"), F.col(group).alias("_group"), order.alias("_order")).where("_key is not null")
+    bound = F.least(F.lit(1.0), F.lit(2.0 * per_group + 100) / F.col("count")) * float(1 << 63)
+    bounds = rows.groupBy("_group").count().orderBy(F.desc("count"), "_group").limit(most).select("_group", bound.alias("_bound"))
+    chosen = (rows.join(F.broadcast(bounds), "_group").where(F.col("_order") <= F.col("_bound")).distinct()
               .withColumn("_n", F.row_number().over(Window.partitionBy("_group").orderBy("_order", "_key"))).where(F.col("_n") <= per_group)
               .orderBy("_n", "_order").limit(most).select("_key").distinct())
     return docs.join(F.broadcast(chosen), F.col(key) == F.col("_key")).drop("_key")
@@ -109,7 +115,7 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
                     ["lang", "ngrams"])
 
     rows = (sampled(labelled.where("lang is not null and text is not null"), "doc_id", TEXTS_PER_LANGUAGE, MAX_TEXTS, "lang")
-            .select("lang", "text").mapInArrow(ngrams, packed_schema).toArrow())
+            .select("lang", "text").mapInArrow(ngrams, packed_schema).limit(MAX_TEXTS).toArrow())  # one id may have any number of rows
     if not rows.num_rows:
         return None
     languages = sorted(set(rows.column("lang").to_pylist()))

@@ -105,7 +105,8 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel | None:
                 own = style_features(batch.column(0))
                 yield pa.RecordBatch.from_arrays([pa.array(list(own), pa.list_(pa.float64()))], ["x"])
 
-        got = rows.select("text").mapInArrow(numbers, "x array<double>").toArrow().column(0).combine_chunks()
+        # One id may have any number of rows, hence the limit.
+        got = rows.select("text").mapInArrow(numbers, "x array<double>").limit(UNLABELLED_TEXTS).toArrow().column(0).combine_chunks()
         return got.flatten().to_numpy().reshape(len(got), -1) if len(got) else np.zeros((0, 78))
 
     def some(ids: DataFrame, most: int) -> DataFrame:

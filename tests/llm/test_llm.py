@@ -11,6 +11,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 pytest.importorskip("paleoframe.llm")
 from paleoframe.llm import (
@@ -186,6 +187,13 @@ def test_languages(spark, docs, none):
     assert language.fit_languages(none) is None and language.predict_languages(docs, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_language_samples_are_even(spark):
+    rows = spark.range(20_000).withColumn("lang", F.when(F.col("id") % 100 > 0, "en").otherwise("de"))
+    sizes = {r.lang: r["count"] for r in language.sampled(rows, "id", 150, 1000, "lang").groupBy("lang").count().collect()}
+    assert sizes == {"en": 150, "de": 150}
+    assert language.sampled(rows, "id", 150, 70, "lang").count() == 70
+
+
 def test_quality(spark, docs):
     rows = [(i, text_of(i, 60) if i % 4 else " ".join(f"{w.upper()}!!" for w in text_of(i, 60).split(" "))) for i in range(200)]
     table = spark.createDataFrame(rows, "doc_id long, text string")
