@@ -75,52 +75,35 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
             .where(F.col(rank_col) <= F.lit(k)))
 
 
-def range_blocks(df: DataFrame, groups: Sequence[str], value: str, rows_per_block: int) -> list[Column]:
-    """Block columns for `dense_number`: the `groups` columns, then equal-width ranges of the
-    long column `value` sized so that each group splits into about n / rows_per_block blocks.
+def order_blocks(df: DataFrame, position: Sequence[str], blocks: int | None = None) -> DataFrame:
+    """Adds `_blk`: rows of a lower block come first in the order of the columns `position`, and rows
+    with equal positions share a block.
 
-    Widths come from one small aggregate (min, max and count per group, one row per group), so
-    the block table stays near n / rows_per_block rows however sparse the values are.
+    There are `blocks` of them, or as many as the session's shuffle partitions. Their limits follow
+    a sample of the rows, so they hold about equally many rows however crowded the positions are.
+    The result is written once, so that a row keeps its block wherever it is read.
     """
-    stats = df.groupBy(*groups).agg(F.min(value).alias("_lo"), F.max(value).alias("_hi"),
-                                    F.count(F.lit(1)).alias("_n")).collect()
-    block = None
-    for r in stats:
-        if r["_lo"] is None:
-            continue
-        n_blocks = max(1, -(-r["_n"] // rows_per_block))
-        width = max(1, -(-(r["_hi"] - r["_lo"] + 1) // n_blocks))
-        cond = F.lit(True)
-        for g in groups:
-            cond = cond & F.col(g).eqNullSafe(F.lit(r[g]))
-        index = F.floor((F.col(value) - F.lit(r["_lo"])) / F.lit(width))
-        block = F.when(cond, index) if block is None else block.when(cond, index)
-    block = F.lit(0) if block is None else block.otherwise(F.lit(0))
-    return [*[F.col(g) for g in groups], block.cast("bigint")]
-
-
-def dense_number(df: DataFrame, order_by: Sequence[ColumnLike], block_by: Sequence[Column], key: str,
-                 restart_by: int = 0) -> DataFrame:
-    """Numbers the rows of `df` 1..N without gaps in the total order `order_by`.
-
-    `block_by` must be a prefix-compatible coarsening of the order: rows of an earlier block
-    always sort before rows of a later one (for example the dataset rank and
-    floor(occurrence_no / B)). Rows are counted per block, blocks are offset by a running total
-    over the small block table, and rows are numbered inside their block only, so no single
-    task sorts the whole table. The numbering depends on the data only, so reruns repeat it.
-    With `restart_by` = k, numbering restarts at 1 for each value of the first k block columns.
+    dealt = df.repartitionByRange(blocks, *position) if blocks else df.repartitionByRange(*position)
+    return materialize(dealt.withColumn("_blk", F.spark_partition_id()))
+
+
+def dense_number(df: DataFrame, position: Sequence[str], ties: Sequence[ColumnLike], key: str,
+                 blocks: int | None = None) -> DataFrame:
+    """Numbers the rows of `df` 1..N without gaps, ordered by the columns `position`, then `ties`.
+
+    Rows are counted per block (see `order_blocks`), blocks are offset by a running total over the
+    small block table, and rows are numbered inside their block only, so no single task sorts the
+    whole table. The numbering does not depend on where the blocks end, so reruns repeat it.
     """
-    names = [f"_blk{i}" for i in range(len(block_by))]
-    blocked = df.select("*", *[b.alias(n) for b, n in zip(block_by, names)])
-    sizes = blocked.groupBy(*names).agg(F.count(F.lit(1)).alias("_blk_rows"))
+    blocked = order_blocks(df, position, blocks)
+    sizes = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_blk_rows"))
     # One row per block: an unpartitioned window is cheap here.
-    before = (Window.partitionBy(*names[:restart_by]).orderBy(*names[restart_by:])
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = sizes.select(*names, F.coalesce(F.sum("_blk_rows").over(before), F.lit(0)).alias("_blk_offset"))
-    within = Window.partitionBy(*names).orderBy(*[_c(c) for c in order_by])
-    return (blocked.join(offsets, names)
+    before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_blk", F.coalesce(F.sum("_blk_rows").over(before), F.lit(0)).alias("_blk_offset"))
+    within = Window.partitionBy("_blk").orderBy(*position, *[_c(c) for c in ties])
+    return (blocked.join(offsets, "_blk")
             .withColumn(key, (F.col("_blk_offset") + F.row_number().over(within)).cast("bigint"))
-            .drop(*names, "_blk_offset"))
+            .drop("_blk", "_blk_offset"))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], block: Column,

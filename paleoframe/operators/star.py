@@ -16,16 +16,13 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.functions import round_half_away
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL
-from paleoframe.operators.common import dense_number, materialize, range_blocks
+from paleoframe.operators.common import dense_number, materialize
 
 TAXON_TUPLE = ["accepted_name", "accepted_rank", "phylum", "class", "taxon_order", "family", "genus", "dataset_type"]
 LOCATION_TUPLE = ["lat", "lng", "cc", "state", "has_valid_coords"]
 TIME_TUPLE = ["early_interval", "late_interval", "period_group"]
 COLLECTION_ATTRS = ["formation", "geological_group"]
 
-# Tuples per numbering block: bounds the rows any one task numbers.
-KEY_BLOCK_ROWS = 1 << 20
-
 
 def _q(name: str) -> Column:
     return F.col(f"`{name}`")
@@ -70,25 +67,23 @@ def first_positions(clean: DataFrame, columns: list[str]) -> DataFrame:
         F.coalesce("_od", "_op").alias("_o"))
 
 
-def number_tuples(clean: DataFrame, columns: list[str], key: str, block_rows: int = KEY_BLOCK_ROWS) -> DataFrame:
-    """Distinct tuples of `columns` (nulls equal), numbered 1..N by their first row in row
-    order; tuples whose first rows tie are numbered by their values ascending, nulls first."""
-    firsts = materialize(first_positions(clean, columns))
-    order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in columns]]
-    numbered = dense_number(firsts, order, range_blocks(firsts, ["_r"], "_o", block_rows), key)
-    return numbered.select(key, *columns)
+def number_tuples(firsts: DataFrame, columns: list[str], key: str, blocks: int | None = None) -> DataFrame:
+    """The tuples of `first_positions`, numbered 1..N by their first row in row order; tuples whose
+    first rows tie are numbered by their values ascending, nulls first."""
+    ties = [F.asc_nulls_first(_q(c)) for c in columns]
+    return dense_number(firsts.select("_r", "_o", *[_q(c) for c in columns]), ["_r", "_o"], ties, key, blocks).select(key, *columns)
 
 
 def dim_taxon(clean: DataFrame) -> DataFrame:
-    return number_tuples(clean, TAXON_TUPLE, "taxon_key")
+    return number_tuples(first_positions(clean, TAXON_TUPLE), TAXON_TUPLE, "taxon_key")
 
 
 def dim_location(clean: DataFrame) -> DataFrame:
-    return number_tuples(clean, LOCATION_TUPLE, "location_key")
+    return number_tuples(first_positions(clean, LOCATION_TUPLE), LOCATION_TUPLE, "location_key")
 
 
 def dim_time(clean: DataFrame) -> DataFrame:
-    return number_tuples(clean, TIME_TUPLE, "time_key")
+    return number_tuples(first_positions(clean, TIME_TUPLE), TIME_TUPLE, "time_key")
 
 
 def lookup_key(rows: DataFrame, dim: DataFrame, columns: list[str], key: str) -> DataFrame:
@@ -125,14 +120,13 @@ NUMBERED_DIMENSIONS = {
 }
 
 
-def numbered_dimensions(clean: DataFrame, block_rows: int = KEY_BLOCK_ROWS) -> dict[str, DataFrame]:
-    """dim_taxon, dim_location and dim_time from one scan and one shuffle.
+def numbered_dimensions(clean: DataFrame, blocks: int | None = None) -> dict[str, DataFrame]:
+    """dim_taxon, dim_location and dim_time from one scan of the clean rows.
 
     The three tuple sets are grouped together as grouping sets, so clean rows are read once and
-    each distinct tuple is reduced map-side; all three are then numbered in a single
-    `dense_number` pass whose numbering restarts per dimension. Same keys as numbering each
-    dimension on its own. The distinct tuples and the numbered result are checkpointed, so the
-    fact lookups and the dimension outputs read them instead of re-reading the clean rows.
+    each distinct tuple is reduced map-side. Each dimension is then numbered and written by itself:
+    the fact lookups and the dimension outputs read the tables instead of the clean rows, and the
+    planner knows each one's own size when it chooses how to join it.
     """
     names = list(NUMBERED_DIMENSIONS)
     all_cols = [c for n in names for c in NUMBERED_DIMENSIONS[n][0]]
@@ -146,14 +140,11 @@ def numbered_dimensions(clean: DataFrame, block_rows: int = KEY_BLOCK_ROWS) -> d
     firsts = materialize(firsts.select(
         "_gid", *all_cols, F.when(F.col("_od").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_r"),
         F.coalesce("_od", "_op").alias("_o")))
-    order = ["_r", "_o", *[F.asc_nulls_first(_q(c)) for c in all_cols]]
-    blocks = range_blocks(firsts, ["_gid", "_r"], "_o", block_rows)
-    numbered = materialize(dense_number(firsts, order, blocks, "_key", restart_by=1))
     out = {}
     for i, name in enumerate(names):
         cols, key = NUMBERED_DIMENSIONS[name]
         gid = sum(1 << (len(all_cols) - 1 - j) for j, c in enumerate(all_cols) if c not in cols)
-        out[name] = numbered.where(F.col("_gid") == F.lit(gid)).select(F.col("_key").alias(key), *cols)
+        out[name] = materialize(number_tuples(firsts.where(F.col("_gid") == F.lit(gid)), cols, key, blocks))
     return out
 
 

@@ -124,20 +124,15 @@ def _with_reference_flags(fact: DataFrame, tables: Tables) -> DataFrame:
 def orphan_foreign_keys(tables: Tables) -> DataFrame:
     """One row per fact row and foreign key whose non-null value no dimension row holds.
 
-    Fact rows are first reduced to distinct (occurrence_no, key value) pairs with their row
-    counts, so repeated rows and hot keys are merged before the anti-join; each orphan pair is
-    then repeated as many times as it occurs.
+    Fact rows are matched as they are, so a repeated row is reported as often as it occurs.
     """
     fact = tables["fact_occurrence"]
     parts = []
     for fk in S.FOREIGN_KEYS:
         keys = _dimension_keys(tables, fk)
-        pairs = (fact.where(F.col(fk).isNotNull()).groupBy("occurrence_no", fk)
-                 .agg(F.count(F.lit(1)).alias("_n")))
-        orphans = pairs.join(keys, pairs[fk] == keys[f"_dk_{fk}"], "left_anti")
-        parts.append(orphans.select(
-            "occurrence_no", F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("fk_value"),
-            F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_copy")).drop("_copy"))
+        rows = fact.where(F.col(fk).isNotNull())
+        parts.append(rows.join(keys, rows[fk] == keys[f"_dk_{fk}"], "left_anti").select(
+            "occurrence_no", F.lit(fk).alias("fk_column"), F.col(fk).cast("bigint").alias("fk_value")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

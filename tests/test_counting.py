@@ -52,10 +52,11 @@ def test_separated_pairs_count_touching_intervals_as_apart(spark):
     assert (r.a_first, r.b_first, r.wa, r.wb) == (6 + 3 + 1, 12 + 4 + 2, 4, 7)
 
 
-def test_dense_number_restarts_per_group(spark):
+def test_dense_number_orders_ties_within_a_position(spark):
     df = spark.createDataFrame([(g, i) for g in (0, 1) for i in range(25)], "g int, i int")
-    out = dense_number(df, ["i"], [F.col("g"), F.floor(F.col("i") / 4)], "k", restart_by=1)
-    assert sorted((r.g, r.i, r.k) for r in out.collect()) == [(g, i, i + 1) for g in (0, 1) for i in range(25)]
+    out = dense_number(df, ["g"], [F.desc("i")], "k", 4)
+    assert sorted((r.g, r.i, r.k) for r in out.collect()) == [(g, i, 25 * g + 25 - i) for g in (0, 1) for i in range(25)]
+    assert dense_number(df.limit(0), ["g"], ["i"], "k").count() == 0
 
 
 def test_exact_quartiles_interpolate_like_numpy(spark):

@@ -52,14 +52,15 @@ def test_collection_keeps_first_rows_formation(spark):
 
 def test_keys_are_dense_and_independent_of_blocking_and_partitions(spark, odd_dir):
     clean = inputs.clean(spark, odd_dir)
-    one = ST.number_tuples(clean, ST.LOCATION_TUPLE, "location_key")
-    tiny_blocks = ST.number_tuples(clean.repartition(7), ST.LOCATION_TUPLE, "location_key", block_rows=13)
+    one = ST.dim_location(clean)
+    firsts = ST.first_positions(clean.repartition(7), ST.LOCATION_TUPLE)
+    tiny_blocks = ST.number_tuples(firsts, ST.LOCATION_TUPLE, "location_key", blocks=31)
     n = one.count()
     assert one.agg(F.min("location_key"), F.max("location_key"), F.count_distinct("location_key")).first() == (1, n, n)
     assert sorted(one.collect()) == sorted(tiny_blocks.collect())
-    together = ST.numbered_dimensions(clean, block_rows=50)
+    together = ST.numbered_dimensions(clean, blocks=20)
     for name, (cols, key) in ST.NUMBERED_DIMENSIONS.items():
-        alone = ST.number_tuples(clean, cols, key)
+        alone = ST.number_tuples(ST.first_positions(clean, cols), cols, key)
         assert sorted(together[name].collect()) == sorted(alone.collect()), name
 
 
@@ -77,13 +78,18 @@ def test_typed_export_rounds_after_midpoint(spark):
     assert str(row.mid_ma) == "69.13" and str(row.max_ma) == "70.25"
 
 
-def test_blocks_follow_the_data_not_the_id_range(spark):
-    from paleoframe.operators.common import dense_number, range_blocks
+def test_blocks_are_even_where_ids_are_crowded(spark):
+    from paleoframe.operators.common import dense_number, order_blocks
 
-    # Sparse made-up ids spread over a huge range.
-    df = spark.createDataFrame([(0, i * (1 << 40) + 7) for i in range(200)], "r int, o long")
-    blocks = range_blocks(df, ["r"], "o", 20)
-    n_blocks = df.select(*blocks).distinct().count()
-    assert n_blocks <= 11
-    out = dense_number(df, ["o"], blocks, "k")
-    assert sorted((x.o, x.k) for x in out.collect()) == [(i * (1 << 40) + 7, i + 1) for i in range(200)]
+    # Made-up ids: most are small, a few are spread over a huge range.
+    ids = [*range(1800), *(i * (1 << 40) + 7 for i in range(1, 201))]
+    df = spark.createDataFrame([(i,) for i in ids], "o long").repartition(5)
+    sizes = [r["count"] for r in order_blocks(df, ["o"], 20).groupBy("_blk").count().collect()]
+    assert len(sizes) >= 18 and max(sizes) <= 200
+    assert sorted((r.o, r.k) for r in dense_number(df, ["o"], [], "k", 20).collect()) == [(o, i + 1) for i, o in enumerate(ids)]
+
+
+def test_each_dimension_is_planned_at_its_own_size(spark, odd_dir):
+    dims = ST.numbered_dimensions(inputs.clean(spark, odd_dir))
+    size = {name: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for name, df in dims.items()}
+    assert size["dim_time"] < size["dim_location"]
