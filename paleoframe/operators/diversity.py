@@ -13,7 +13,7 @@ from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL
 from paleoframe.operators.reports import CELL_DEGREES, timeline_domain, with_cell
 
 
-def genus_turnover(clean: DataFrame, width: int = 5) -> DataFrame:
+def genus_turnover(clean: DataFrame, start: int = 66, last: int = 246, width: int = 5) -> DataFrame:
     """Per dataset and bin (e, e + width], how many known genera pass through, end, begin or do both.
 
     A genus lives from the oldest to the youngest age of its rows. The rates are per-capita rates per
@@ -23,12 +23,13 @@ def genus_turnover(clean: DataFrame, width: int = 5) -> DataFrame:
     lives = (clean.where(is_known("genus")).groupBy("dataset_type", "genus")
              .agg(F.max(F.greatest("max_ma", "min_ma")).alias("first"), F.min(F.least("max_ma", "min_ma")).alias("last"))
              .where(F.col("first").isNotNull()))
-    bins = timeline_domain(clean, width=width)
+    bins = timeline_domain(clean, start, last, width)
+    reached = F.filter(F.sequence(F.lit(start), F.lit(last), F.lit(width)),
+                       lambda b: (b < F.col("first")) & (b + width >= F.col("last")))
     low, high = F.col("bin_start"), F.col("bin_start") + width
     older, younger = F.col("first") > high, F.col("last") <= low
     begins, ends = (F.col("first") > low) & ~older, (F.col("last") <= high) & ~younger
-    # The bins are a fixed handful, so every genus meets each of them.
-    counts = lives.join(F.broadcast(bins)).groupBy("dataset_type", "bin_start").agg(
+    counts = lives.withColumn("bin_start", F.explode(reached)).groupBy("dataset_type", "bin_start").agg(
         F.count_if(older & younger).alias("n_through"), F.count_if(older & ends).alias("n_last"),
         F.count_if(begins & younger).alias("n_first"), F.count_if(begins & ends).alias("n_only"))
     every = bins.select(F.explode(F.array(*[F.lit(d) for d in S.DATASET_TYPES])).alias("dataset_type"), "bin_start")
