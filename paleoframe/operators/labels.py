@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import sys
 import unicodedata
+from functools import lru_cache
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paleoframe.functions import trim_whitespace
@@ -13,30 +14,33 @@ from paleoframe.operators.common import unpivot
 
 VARIANT_COLUMNS = ["cc", "state", "formation", "phylum", "class", "order", "family", "genus"]
 
-# Letters with a stroke, which have no decomposition.
-_STROKES = str.maketrans("øđł", "odl")
+@lru_cache(maxsize=1)
+def _accented() -> tuple[str, str]:
+    """All characters that are one letter with accents, and those letters, in the same order."""
+    pairs = [("ø", "o"), ("đ", "d"), ("ł", "l"), ("Ø", "O"), ("Đ", "D"), ("Ł", "L")]  # strokes are no accents to Unicode
+    for c in map(chr, range(128, sys.maxunicode)):
+        if unicodedata.decomposition(c)[:1] not in ("", "<"):
+            letters = [x for x in unicodedata.normalize("NFD", c) if not unicodedata.category(x).startswith("M")]
+            if len(letters) == 1:
+                pairs.append((c, dict(pairs[:6]).get(letters[0], letters[0])))
+    return "".join(c for c, _ in pairs), "".join(letter for _, letter in pairs)
 
 
-def plain_spelling(label: str) -> str:
+def plain_spelling(label: str) -> Column:
     """A label without case, accents and surplus white space."""
-    letters = unicodedata.normalize("NFD", unicodedata.normalize("NFD", label).lower()).translate(_STROKES)
-    return " ".join("".join(c for c in letters if not unicodedata.category(c).startswith("M")).split())
+    letters = F.lower(F.regexp_replace(F.translate(F.col(label), *_accented()), r"\p{M}+", ""))
+    return F.trim(F.regexp_replace(letters, r"[\s\x1c-\x1f\x85\p{Z}]+", " "))
 
 
 def label_variants(raw: DataFrame, columns: list[str] = VARIANT_COLUMNS) -> DataFrame:
     """Labels that have variants in their column, and the most frequent spelling of each group.
 
-    Labels are counted first, so only distinct ones leave the JVM to be compared. Spark has no
-    function that takes accents off.
+    Labels are counted first, so only distinct ones are compared.
     """
-    @F.pandas_udf("string")
-    def plain(labels: pd.Series) -> pd.Series:
-        return labels.map(plain_spelling)
-
     counts = (unpivot(raw, [], columns, "column_name", "label").where("label is not null")
               .groupBy("column_name", "label").agg(F.count("*").alias("n_rows")))
     group = Window.partitionBy("column_name", "_plain")
-    return (counts.withColumn("_plain", plain("label")).where("_plain <> ''")
+    return (counts.withColumn("_plain", plain_spelling("label")).where("_plain <> ''")
             .withColumns({"_n": F.count("*").over(group), "_best": F.min(F.struct(-F.col("n_rows"), F.col("label").alias("label"))).over(group)})
             .where("_n > 1").select("column_name", "label", "n_rows", trim_whitespace("_best.label").alias("suggested_label")))
 
