@@ -1,47 +1,123 @@
 """The licence of every file: from its own notice, or from the licence file of a folder above it.
 
-Lines that speak of a licence, and whole licence files, are compared with short notices of known
-licences by the cosine of their word weights (term frequency times inverse document frequency over
-all notices found). A file without a notice of its own takes the licence of the nearest folder that
-has a licence file.
+A declared SPDX identifier is taken as it is. Other lines that speak of a licence, and whole licence
+files, are compared with the full texts, standard headers and short notices of known licences by the
+cosine of their word weights: one plus the logarithm of a word's frequency, so that a short notice is
+not close to a long text for its common words alone, times the inverse document frequency over all
+notices found. A file without a notice of its own takes the licence of the nearest folder that has a
+licence file.
+
+The texts in `licence_texts` serve comparison only. Those of AGPL-3.0 and CC-BY-NC-4.0 are put together
+from GPL-3.0 and CC-BY-4.0 and the clauses in which they differ, and are no copies to hand on.
 """
 
 from __future__ import annotations
 
 import functools
+import re
+from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from paleoframe.operators.common import materialize
 
-#: Licences by SPDX identifier, with notices that files or licence texts carry.
+_GNU_HEADER = """This {what} is free software{mark} you can redistribute it and/or modify
+it under the terms of the GNU {name} as published by
+the Free Software Foundation, either version {version} of the License, or
+(at your option) any later version.
+
+This {what} is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU {name} for more details.
+
+You should have received a copy of the GNU {name}
+along with this {what}{end}"""
+_GNU_ENDS = {
+    ":": ".  If not, see <https://www.gnu.org/licenses/>.",
+    ";": "; if not, write to the Free Software Foundation, Inc.,\n51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+}
+_GNU = [
+    ("GPL-2.0", "General Public License", "2", "program"),
+    ("GPL-3.0", "General Public License", "3", "program"),
+    ("AGPL-3.0", "Affero General Public License", "3", "program"),
+    ("LGPL-2.1", "Lesser General Public License", "2.1", "library"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "library"),
+    ("LGPL-3.0", "Lesser General Public License", "3", "program"),
+]
+#: Licences by SPDX identifier, with short notices and standard headers that files carry.
 NOTICES = [
     ("MIT", "Released under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-2.0", """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License."""),
     ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
     ("AGPL-3.0", "Licensed under the GNU Affero General Public License, version 3"),
+    ("LGPL-2.1", "Licensed under the GNU Lesser General Public License, version 2.1"),
     ("LGPL-3.0", "Licensed under the GNU Lesser General Public License, version 3"),
     ("MPL-2.0", "Subject to the terms of the Mozilla Public License, v. 2.0"),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/."""),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License"),
     ("BSD-3-Clause", "Licensed under the BSD 3-Clause License"),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
     ("ISC", "Licensed under the ISC License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
     ("CC0-1.0", "Dedicated to the public domain under CC0 1.0 Universal"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0"),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-]
+] + [(licence, _GNU_HEADER.format(name=name, version=version, what=what, mark=mark, end=end))
+     for licence, name, version, what in _GNU for mark, end in _GNU_ENDS.items()]
 LICENCE_FILE = r"(?i)(^|/)(licen[cs]e|copying|unlicense)(\.[a-z]+)?$"
-_NOTICE_LINE = r"[Ll]icen[cs]e|LICEN[CS]E|SPDX|\bCC[ -]BY|\bCC0|[Rr]edistribution and use|Mozilla Public"
+_NOTICE_LINE = (r"[Ll]icen[cs]e|LICEN[CS]E|SPDX|\bCC[ -]BY|\bCC0|[Rr]edistribution and use|Mozilla Public"
+                r"|[Pp]ermission to use|[Pp]ermission is hereby granted|free and unencumbered")
 #: Every such line has one of these, which are found much faster than the pattern.
-_NOTICE_PARTS = ("icen", "ICEN", "SPDX", "CC", "edistribution and use", "Mozilla Public")
+_NOTICE_PARTS = ("icen", "ICEN", "SPDX", "CC", "edistribution and use", "Mozilla Public", "ermission to use",
+                 "ermission is hereby granted", "free and unencumbered")
+_SPDX_TAG = "SPDX-License-Identifier:"
+_SPDX_ID = r"[\w(](?:[\w.+:()-]*[\w+)])?"
+_SPDX = rf"{_SPDX_TAG}[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
+
+
+@functools.cache
+def licence_texts() -> dict[str, str]:
+    """The full text of every licence known here, by SPDX identifier."""
+    folder = resources.files("paleoframe.llm") / "licence_texts"
+    return {f.name.removesuffix(".txt"): f.read_text(encoding="utf-8") for f in sorted(folder.iterdir(), key=lambda f: f.name)}
 
 
 def notice_templates(spark: SparkSession) -> DataFrame:
-    """licence and notice of the licences known here."""
-    return spark.createDataFrame(NOTICES, "licence string, notice string")
+    """licence and notice of the licences known here.
+
+    Texts and headers are there twice: whole, and as the lines that are picked from a source file.
+    """
+    whole = [*NOTICES, *licence_texts().items()]
+    picked = [(licence, "\n".join(line for line in text.split("\n") if re.search(_NOTICE_LINE, line))) for licence, text in whole]
+    return spark.createDataFrame(sorted({*whole, *(p for p in picked if p[1])}), "licence string, notice string")
+
+
+def _declared(text: Column) -> Column:
+    """The SPDX identifier or expression that a text declares, or null.
+
+    GNU licences are named without `-only` and `-or-later`, and known identifiers in their usual case.
+    """
+    found = F.regexp_replace(F.regexp_extract(text, _SPDX, 1), r"(GPL-\d+\.\d+)(-only|-or-later|\+)", "$1")
+    usual = F.create_map(*[F.lit(x) for licence in licence_texts() for x in (licence.lower(), licence)])
+    return F.when(text.contains(_SPDX_TAG) & (found != ""), F.coalesce(F.try_element_at(usual, F.lower(found)), found))
 
 
 def _words(text: Column) -> Column:
@@ -53,24 +129,29 @@ def _folder(path: Column) -> Column:
 
 
 def matched_notices(texts: DataFrame, templates: DataFrame, least: float) -> DataFrame:
-    """file, licence and score of the closest notice for every text (columns file and notice).
+    """same, licence and score of the closest template for every text (columns same, notice and files).
 
-    A notice below `least` matches nothing; of equally close licences the first by name is taken.
+    `same` identifies a text and `files` tells how many files have it. A text below `least` matches
+    nothing; of equally close licences the first by name is taken.
     """
-    words = texts.select("file", F.explode(_words(F.col("notice"))).alias("word")).groupBy("file", "word").agg(F.count("*").alias("n"))
-    own = templates.select("licence", F.col("notice").alias("template"), F.explode(_words(F.col("notice"))).alias("word")).groupBy(
+    def weight(n: str) -> Column:
+        return (F.log(n) + 1) * rare
+
+    words = texts.select("same", "files", F.explode(_words(F.col("notice"))).alias("word")).groupBy("same", "files", "word").agg(
+        F.count("*").alias("n"))
+    own = templates.select("licence", F.md5("notice").alias("template"), F.explode(_words(F.col("notice"))).alias("word")).groupBy(
         "licence", "template", "word").agg(F.count("*").alias("n"))
-    total = texts.count()
-    common = words.groupBy("word").agg(F.count("*").alias("files"))
-    rare = F.log((F.lit(total) + 1) / (F.coalesce("files", F.lit(0)) + 1)) + 1
-    weighted = words.join(common, "word").select("file", "word", (F.col("n") * rare).alias("w"))
-    template = own.join(common, "word", "left").select("licence", "template", "word", (F.col("n") * rare).alias("t"))
-    template = template.withColumn("t", F.col("t") / F.sqrt(F.sum(F.col("t") ** 2).over(Window.partitionBy("template"))))
-    length = weighted.groupBy("file").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("length"))
-    close = (weighted.join(template, "word").groupBy("file", "licence", "template").agg(F.sum(F.col("w") * F.col("t")).alias("dot"))
-             .join(length, "file").withColumn("score", F.round(F.col("dot") / F.col("length"), 9)).where(F.col("score") >= least))
-    return close.groupBy("file").agg(F.min(F.struct((-F.col("score")).alias("s"), "licence")).alias("m")).select(
-        "file", "m.licence", (-F.col("m.s")).alias("score"))
+    total = texts.agg(F.sum("files")).first()[0] or 0
+    common = words.groupBy("word").agg(F.sum("files").alias("in_files"))
+    rare = F.log((F.lit(total) + 1) / (F.coalesce("in_files", F.lit(0)) + 1)) + 1
+    weighted = words.join(common, "word").select("same", "word", weight("n").alias("w"))
+    template = own.join(common, "word", "left").select("licence", "template", "word", weight("n").alias("t"))
+    template = template.withColumn("t", F.col("t") / F.sqrt(F.sum(F.col("t") ** 2).over(Window.partitionBy("licence", "template"))))
+    length = weighted.groupBy("same").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("length"))
+    close = (weighted.join(F.broadcast(template), "word").groupBy("same", "licence", "template").agg(F.sum(F.col("w") * F.col("t")).alias("dot"))
+             .join(length, "same").withColumn("score", F.round(F.col("dot") / F.col("length"), 9)).where(F.col("score") >= least))
+    return close.groupBy("same").agg(F.min(F.struct((-F.col("score")).alias("s"), "licence")).alias("m")).select(
+        "same", "m.licence", (-F.col("m.s")).alias("score"))
 
 
 def file_licences(files: DataFrame, templates: DataFrame | None = None, least: float = 0.5) -> DataFrame:
@@ -85,11 +166,17 @@ def file_licences(files: DataFrame, templates: DataFrame | None = None, least: f
     speaks = functools.reduce(lambda a, b: a | b, [F.col("text").contains(part) for part in _NOTICE_PARTS])
     # The text itself is read once; of most files only the names go on.
     slim = materialize(files.select(
-        F.col("doc_id").cast("long"), "path", is_licence.alias("is_licence"), F.xxhash64("doc_id", "path", "text").alias("file"),
-        F.when(is_licence, F.col("text")).when(speaks, F.when(lines != "", lines)).alias("notice")))
-    notices = slim.where("notice is not null").select("file", "notice").dropDuplicates(["file"])
+        F.col("doc_id").cast("long"), "path", is_licence.alias("is_licence"), _declared(F.col("text")).alias("declared"),
+        F.when(is_licence, F.col("text")).when(speaks, F.when(lines != "", lines)).alias("notice"))
+        .withColumn("notice", F.when(F.col("declared").isNull(), F.col("notice")))
+        # Files without a notice get keys of their own, so that they do not meet in one task.
+        .withColumn("same", F.coalesce(F.md5("notice"), F.xxhash64("doc_id", "path").cast("string"))))
+    # Files with the same notice are compared once.
+    notices = materialize(slim.where("notice is not null").groupBy("same", "notice").agg(F.count("*").alias("files")))
     matched = materialize(matched_notices(notices, templates or notice_templates(files.sparkSession), least))
-    known = slim.drop("notice").join(matched, "file", "left").withColumn("folder", _folder(F.col("path")))
+    known = (slim.drop("notice").join(matched, "same", "left").withColumn("folder", _folder(F.col("path")))
+             .withColumn("score", F.when(F.col("declared").isNotNull(), 1.0).otherwise(F.col("score")))
+             .withColumn("licence", F.coalesce("declared", "licence")))
 
     # Every folder with files looks upwards once, so no folder's licence meets all files below it.
     licensed = known.where("is_licence and licence is not null").groupBy("folder").agg(

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyspark
 import pytest
 from pyspark.sql import functions as F
 
@@ -242,3 +243,26 @@ def test_licences(spark):
     assert rows == {1: ("MIT", "licence file", "a/LICENSE"), 2: ("MIT", "folder", "a/LICENSE"), 3: ("Apache-2.0", "notice", "a/b/d.py"),
                     4: (None, None, None), 5: ("GPL-3.0", "notice", None), 6: (None, None, None)}
     assert licences.file_licences(files).count() == 7 and licences.file_licences(files.limit(0)).count() == 0
+
+
+def test_full_licence_texts_and_headers(spark):
+    def shipped(name: str) -> str:
+        with open(os.path.join(os.path.dirname(pyspark.__file__), "licenses", name), encoding="utf-8") as f:
+            return f.read()
+
+    full = [(licence, "LICENSE", f"Copyright 2020 Some Holder\n\n{' '.join(text.split())}") for licence, text in licences.licence_texts().items()]
+    full += [("MIT", "COPYING", shipped("LICENSE-mustache.txt")), ("BSD-3-Clause", "LICENSE.txt", shipped("LICENSE-py4j.txt")),
+             ("CC0-1.0", "LICENSE", shipped("LICENSE-CC0.txt"))]
+    code = "\nimport os\nprint('the end of the file and of the program')\n"
+    headers = [(licence, "a.py", "".join(f"# {line}\n" for line in text.split("\n")) + code) for licence, text in licences.NOTICES]
+    embedded = [(licence, "b.py", text + code) for licence, text in licences.licence_texts().items() if licence in ("MIT", "ISC", "Unlicense")]
+    spdx = [(licence, "c.py", f"# SPDX-License-Identifier: {tag}\n{code}") for licence, tag in (
+        ("MIT", "MIT"), ("GPL-2.0", "GPL-2.0-or-later"), ("Zlib", "Zlib"), ("MIT OR Apache-2.0", "MIT OR Apache-2.0 */"), ("ISC", "isc-->"))]
+    other = [(None, "d.py", "# The owner of the car and the driver of the car need a licence to use the road."), (None, "LICENSE", text_of(1, 200))]
+    cases = full + headers + embedded + spdx + other
+    files = spark.createDataFrame([(i, f"{i}/{name}", text) for i, (_, name, text) in enumerate(cases)], "doc_id long, path string, text string")
+    # The weights depend on the other notices; many short ones must not hide the long ones.
+    short = spark.range(1000, 1400).selectExpr("id", "concat(id, '/e.py')", "'Released under the MIT License.'")
+    for table in (files, files.union(short)):
+        found = {r.doc_id: r.licence for r in licences.file_licences(table).collect()}
+        assert [(i, found[i]) for i in range(len(cases))] == [(i, licence) for i, (licence, *_) in enumerate(cases)]
