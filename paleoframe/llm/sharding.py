@@ -1,12 +1,13 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Documents with the same text are linked. Every group of linked documents looks where most of its
-members are and moves the others there, as far as the shard has room for them; this is repeated. At
-last the shards are levelled: documents beyond a shard's size fill the gaps of others, unlinked ones
-first. All steps are joins and aggregates over counts per group and shard.
-
-A group larger than a part of a shard is dealt into several parts that move by themselves, so that
-no text is too frequent to be handled.
+Documents with the same text are linked. Every group of linked documents goes to the shard where most
+of its members are. As groups are not linked with each other, one such vote settles all of them, and
+only the shards' sizes stand against it: groups for which a shard has no room go whole to shards that
+have some. At last the shards are levelled: documents beyond a shard's size fill the gaps of others,
+unlinked ones first. All steps are joins and aggregates over counts per group and shard.
+
+A group larger than a part of a shard is dealt into several parts that are placed by themselves, so
+that no text is too frequent to be handled.
 """
 
 from __future__ import annotations
@@ -16,38 +17,70 @@ from pyspark.sql import functions as F
 
 from paleoframe.operators.common import materialize
 
-#: Moves into a shard are admitted in this many steps, in a new order each round.
-STEPS = 512
+#: Groups of more than this part of a shard are placed one by one; there are few of them.
+LARGE = 16
 #: Rows numbered together in one task.
 ROWS_PER_BLOCK = 50_000
 
 
-def _propagate(cells: DataFrame, quota: int, shards: int, rounds: int) -> DataFrame:
-    """Moves the cells (hub, origin, n, shard): members of a hub that began in one shard."""
-    for turn in range(rounds):
-        there = cells.groupBy("hub", "shard").agg(F.sum("n").alias("n"))
-        lead = there.groupBy("hub").agg(F.max(F.struct("n", F.xxhash64("hub", "shard").alias("tie"), "shard")).alias("l")).select(
-            "hub", F.col("l.shard").alias("lead"))
-        wishes = materialize(cells.join(lead, "hub").withColumn("step", F.pmod(F.xxhash64("hub", F.lit(turn)), F.lit(STEPS)).cast("int")))
-        filled = wishes.groupBy("shard").agg(F.sum("n").alias("filled")).withColumnRenamed("shard", "lead")
-        # At most `shards` times `STEPS` rows, whatever the number of documents.
-        steps = wishes.where("shard <> lead").groupBy("lead", "step").agg(F.sum("n").alias("n")).withColumn(
-            "sum", F.sum("n").over(Window.partitionBy("lead").orderBy("step")))
-        admitted = (steps.join(filled, "lead", "left").where(F.col("sum") + F.coalesce("filled", F.lit(0)) <= quota)
-                    .select("lead", "step", F.lit(True).alias("moves")))
-        cells = materialize(wishes.join(F.broadcast(admitted), ["lead", "step"], "left").select(
-            "hub", "origin", "n", F.when(F.col("moves"), F.col("lead")).otherwise(F.col("shard")).alias("shard")))
-    return cells
+def _at(values: list[int], i: Column) -> Column:
+    return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), i.cast("int") + 1)
+
+
+def _sums(values: list[int]) -> list[int]:
+    out = [0]
+    for v in values:
+        out.append(out[-1] + v)
+    return out
+
+
+def _holder(sums: list[int], place: Column) -> Column:
+    """Which of the stretches that end at `sums[1:]` holds a place."""
+    return F.size(F.filter(F.array(*[F.lit(v).cast("long") for v in sums[1:]]), lambda v: v <= place))
+
+
+def _place(cells: DataFrame, quota: int, shards: int) -> DataFrame:
+    """hub, large and shard of every hub, from cells (hub, origin, n): its members that began in one shard."""
+    hubs = materialize(cells.groupBy("hub").agg(
+        F.sum("n").alias("n"), F.max(F.struct("n", F.xxhash64("hub", "origin").alias("tie"), "origin")).alias("l"))
+        .select("hub", "n", F.col("l.origin").alias("lead"), (F.col("n") * LARGE > quota).alias("large")))
+    room, placed = [quota] * shards, []
+    # At most about `shards` times `LARGE` rows, whatever the number of documents.
+    for r in sorted(hubs.where("large").collect(), key=lambda r: (-r["n"], r["hub"])):
+        shard = r["lead"] if room[r["lead"]] >= r["n"] else max(range(shards), key=lambda s: (room[s], -s))
+        room[shard] -= r["n"]
+        placed.append((r["hub"], True, shard))
+    room = [max(0, n) for n in room]
+
+    small = hubs.where("not large")
+    blocks = max(1, -(-small.count() // (shards * ROWS_PER_BLOCK)))
+    small = small.withColumn("block", F.pmod("hub", F.lit(blocks)).cast("int"))
+    before = small.groupBy("lead", "block").agg(F.sum("n").alias("sum")).withColumn(
+        "before", F.sum("sum").over(Window.partitionBy("lead").orderBy("block")) - F.col("sum")).drop("sum")
+    small = materialize(small.join(F.broadcast(before), ["lead", "block"]).withColumn(
+        "end", F.sum("n").over(Window.partitionBy("lead", "block").orderBy("hub")) + F.col("before")))
+    fits = F.col("end") <= _at(room, F.col("lead"))
+    loads = {r["lead"]: r for r in small.groupBy("lead").agg(
+        F.sum("n").alias("all"), F.coalesce(F.sum(F.when(fits, F.col("n"))), F.lit(0)).alias("kept")).collect()}
+    kept = [loads[s]["kept"] if s in loads else 0 for s in range(shards)]
+    over = _sums([loads[s]["all"] - kept[s] if s in loads else 0 for s in range(shards)])
+    gap = _at(over, F.col("lead")) + F.col("end") - F.col("n") - _at(kept, F.col("lead"))  # numbers all members that do not fit
+    free = _sums([room[s] - kept[s] for s in range(shards)])
+    moved = small.select("hub", "large", F.when(fits, F.col("lead")).otherwise(F.least(_holder(free, gap), F.lit(shards - 1))).alias("shard"))
+    return moved.union(cells.sparkSession.createDataFrame(placed, "hub long, large boolean, shard int"))
 
 
 def _level(nodes: DataFrame, shards: int) -> DataFrame:
     """Gives every row a shard and a slot so that sizes differ by one at most.
 
-    Rows of a shard are numbered block by block, linked rows first. Those numbered beyond the shard's
-    size take the free slots of other shards, one after the other.
+    Rows of a shard are numbered block by block: those of large hubs first, then small hubs one after
+    the other, then unlinked rows. Those numbered beyond the shard's size take the free slots of other
+    shards, one after the other.
     """
     blocks = max(1, -(-nodes.count() // (shards * ROWS_PER_BLOCK)))
-    nodes = nodes.withColumns({"alone": F.col("hub").isNull().cast("int"), "block": F.pmod("tie", F.lit(blocks)).cast("int")})
+    nodes = nodes.withColumns({"alone": F.when(F.col("hub").isNull(), 2).when(F.col("large"), 0).otherwise(1),
+                               "tie": F.when(~F.col("large"), F.col("hub")).otherwise(F.col("tie"))})
+    nodes = nodes.withColumn("block", F.pmod("tie", F.lit(blocks)).cast("int"))
     sizes = nodes.groupBy("shard", "alone", "block").agg(F.count("*").alias("n"))
     before = sizes.withColumn("before", F.sum("n").over(Window.partitionBy("shard").orderBy("alone", "block")) - F.col("n")).drop("n")
     totals = {r["shard"]: r["n"] for r in sizes.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
@@ -56,26 +89,20 @@ def _level(nodes: DataFrame, shards: int) -> DataFrame:
     size = [least] * shards
     for s in sorted(range(shards), key=lambda s: (-total[s], s))[:more]:
         size[s] += 1
-    over, free = [0], [0]
-    for s in range(shards):
-        over.append(over[-1] + max(0, total[s] - size[s]))
-        free.append(free[-1] + max(0, size[s] - total[s]))
-
-    def at(values: list[int], i: Column) -> Column:
-        return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), i.cast("int") + 1)
+    over = _sums([max(0, total[s] - size[s]) for s in range(shards)])
+    free = _sums([max(0, size[s] - total[s]) for s in range(shards)])
 
     place = F.row_number().over(Window.partitionBy("shard", "alone", "block").orderBy("tie", "doc_id")) - 1 + F.col("before")
     placed = nodes.join(F.broadcast(before), ["shard", "alone", "block"]).withColumn("place", place.cast("long"))
-    extra = F.col("place") - at(size, F.col("shard"))
-    gap = at(over, F.col("shard")) + extra  # numbers all rows that do not fit
-    target = F.size(F.filter(F.array(*[F.lit(v).cast("long") for v in free[1:]]), lambda v: v <= F.col("gap")))
-    return (placed.withColumn("gap", F.when(extra >= 0, gap)).withColumn("to", F.when(F.col("gap").isNotNull(), target))
+    extra = F.col("place") - _at(size, F.col("shard"))
+    gap = _at(over, F.col("shard")) + extra  # numbers all rows that do not fit
+    return (placed.withColumn("gap", F.when(extra >= 0, gap)).withColumn("to", F.when(F.col("gap").isNotNull(), _holder(free, F.col("gap"))))
             .withColumn("slot", F.when(F.col("to").isNull(), F.col("place")).otherwise(
-                at(total, F.col("to")) + F.col("gap") - at(free, F.col("to"))))
+                _at(total, F.col("to")) + F.col("gap") - _at(free, F.col("to"))))
             .withColumn("shard", F.coalesce("to", "shard").cast("int")))
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot and grown_shard of every document.
 
     Shards hold equal numbers of documents, give or take one (law `rows`), and slots number the
@@ -92,8 +119,9 @@ def balanced_shards(docs: DataFrame, shards: int = 40, rounds: int = 3) -> DataF
     part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.ceil(F.col("members") * 4 / F.lit(quota)))
     nodes = materialize(nodes.join(groups, "same", "left").withColumn(
         "hub", F.when(F.col("members").isNotNull(), F.xxhash64("same", part))).drop("same", "members"))
-    cells = nodes.where("hub is not null").groupBy("hub", "origin").agg(F.count("*").alias("n")).withColumn("shard", F.col("origin"))
-    moved = _propagate(cells, quota, shards, rounds).select("hub", "origin", "shard")
+    cells = materialize(nodes.where("hub is not null").groupBy("hub", "origin").agg(F.count("*").alias("n")))
+    # Joined by the origin too, so that the rows of a large hub do not meet in one task.
+    moved = cells.select("hub", "origin").join(_place(cells, quota, shards), "hub")
     wanted = nodes.join(moved, ["hub", "origin"], "left").withColumn("shard", F.coalesce("shard", "origin"))
     return _level(materialize(wanted), shards).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", F.col("slot").cast("long"),

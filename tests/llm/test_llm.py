@@ -219,6 +219,13 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs, none):
     assert sharding.balanced_shards(docs, shards=40).count() == docs.count() and sharding.balanced_shards(none).count() == 0
 
 
+@pytest.mark.parametrize(("rows", "least"), [(20_000, 0.97)])
+def test_shards_keep_groups_together_where_every_row_has_copies(spark, rows, least):
+    table = spark.range(rows).selectExpr("id AS doc_id", f"concat('copy ', id % {rows // 5}) AS text")
+    placed = sharding.balanced_shards(table).groupBy((F.col("doc_id") % (rows // 5)).alias("g")).agg(F.count_distinct("shard").alias("n"))
+    assert placed.where("n = 1").count() >= least * rows / 5
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(4)
     vectors = [random.normal(size=8).astype("float32").tolist() for _ in range(300)]
