@@ -6,8 +6,8 @@ only the shards' sizes stand against it: groups for which a shard has no room go
 have some. At last the shards are levelled: documents beyond a shard's size fill the gaps of others,
 unlinked ones first. All steps are joins and aggregates over counts per group and shard.
 
-A group larger than a part of a shard is dealt into several parts that are placed by themselves, so
-that no text is too frequent to be handled.
+A group larger than a shard is dealt into parts of about a full shard each, so that no text is too
+frequent to be handled.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
         F.xxhash64("doc_id", F.lit("tie")).alias("tie")).withColumn("origin", F.pmod("tie", F.lit(shards)).cast("int")))
     quota = max(1, nodes.count() // shards)
     groups = nodes.where("same is not null").groupBy("same").agg(F.count("*").alias("members")).where("members > 1")
-    part = F.pmod(F.xxhash64("doc_id", F.lit("part")), F.ceil(F.col("members") * 4 / F.lit(quota)))
+    part = F.floor(F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1 << 20)) / (1 << 20) * F.col("members") / quota)
     nodes = materialize(nodes.join(groups, "same", "left").withColumn(
         "hub", F.when(F.col("members").isNotNull(), F.xxhash64("same", part))).drop("same", "members"))
     cells = materialize(nodes.where("hub is not null").groupBy("hub", "origin").agg(F.count("*").alias("n")))

@@ -219,13 +219,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs, none):
     assert sharding.balanced_shards(docs, shards=40).count() == docs.count() and sharding.balanced_shards(none).count() == 0
 
 
-@pytest.mark.parametrize(("rows", "least"), [(20_000, 0.97)])
+@pytest.mark.parametrize(("rows", "least"), [(1000, 1.0), (20_000, 0.97)])
 def test_shards_keep_groups_together_where_every_row_has_copies(spark, rows, least):
     table = spark.range(rows).selectExpr("id AS doc_id", f"concat('copy ', id % {rows // 5}) AS text")
     placed = sharding.balanced_shards(table).groupBy((F.col("doc_id") % (rows // 5)).alias("g")).agg(F.count_distinct("shard").alias("n"))
     assert placed.where("n = 1").count() >= least * rows / 5
 
 
+def test_shards_split_only_groups_larger_than_a_shard(spark):
+    table = spark.range(1000).selectExpr("id AS doc_id", "CASE WHEN id < 175 THEN concat('copy ', id % 25) WHEN id < 200 THEN 'full' "
+                                         "WHEN id < 260 THEN 'larger' ELSE string(id) END AS text")
+    placed = table.join(sharding.balanced_shards(table), "doc_id").groupBy("text").agg(F.count_distinct("shard").alias("n"))
+    shards = {r.text: r.n for r in placed.collect()}
+    assert shards.pop("larger") <= 5 and set(shards.values()) == {1}
+
+
 def test_nearest_vectors(spark):
     random = np.random.default_rng(4)
     vectors = [random.normal(size=8).astype("float32").tolist() for _ in range(300)]
