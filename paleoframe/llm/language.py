@@ -71,15 +71,17 @@ class LanguageModel:
         texts = texts.astype(np.float32)
         return (texts @ self.landmarks.T) / np.sqrt(np.maximum(texts.sum(axis=1, keepdims=True), 1))
 
-    def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The number of the most likely language of each text and a score from 0 to 1."""
+    def predict(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The number of the most likely language of each text, a score and the likeness, both from 0 to 1."""
         release_encoders()
-        best, score = [], []
+        best, score, likeness = [], [], []
         for first in range(0, len(column), 256):
-            margin = self.similarity(presence(column[first:first + 256], self.columns, NGRAMS)) @ self.weights
+            similarity = self.similarity(presence(column[first:first + 256], self.columns, NGRAMS))
+            margin = similarity @ self.weights
+            likeness.append(np.clip(similarity.max(axis=1), 0, 1))
             best.append(margin.argmax(axis=1))
             score.append(np.clip((margin.max(axis=1) + 1) / 2, 0, 1))
-        return np.concatenate(best), np.concatenate(score).astype(np.float64)
+        return np.concatenate(best), np.concatenate(score).astype(np.float64), np.concatenate(likeness).astype(np.float64)
 
 
 def sampled(docs: DataFrame, key: str, per_group: int, most: int, group: str) -> DataFrame:
@@ -149,26 +151,31 @@ def fit_languages(labelled: DataFrame) -> LanguageModel | None:
     return model
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel | None, likeness: str | None = None) -> DataFrame:
     """All columns of `docs` with lang_pred and score (0 to 1), from the whole text alone.
 
+    A column named by `likeness` tells how similar the text is to the closest landmark (0 to 1). Texts in
+    several known languages have low scores, as no language stands out, but a high likeness.
+
     Null text and text without a letter are `und` with score 0, as is everything without a model.
     Columns of these names in `docs` are replaced.
     """
-    docs = docs.drop("lang_pred", "score")
+    extra = [likeness] if likeness else []
+    docs = docs.drop("lang_pred", "score", *extra)
     if model is None:
-        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)})
+        return docs.withColumns({"lang_pred": F.lit(UNDETERMINED), "score": F.lit(0.0)} | {name: F.lit(0.0) for name in extra})
     table, at = docs.sparkSession.sparkContext.broadcast(model), docs.columns.index("text")
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                best, score = table.value.predict(batch.column(at))
-                yield (batch.append_column("lang_pred", pa.array(np.array(table.value.languages, object)[best], pa.string()))
+                best, score, alike = table.value.predict(batch.column(at))
+                out = (batch.append_column("lang_pred", pa.array(np.array(table.value.languages, object)[best], pa.string()))
                        .append_column("score", pa.array(score)))
+                yield out.append_column(likeness, pa.array(alike)) if likeness else out
 
     named = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema.fields)
-    out = docs.mapInArrow(predict, f"{named}, lang_pred string, score double")
+    out = docs.mapInArrow(predict, f"{named}, lang_pred string, score double" + "".join(f", {name} double" for name in extra))
     letter = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
     return out.withColumns({"lang_pred": F.when(letter, F.col("lang_pred")).otherwise(UNDETERMINED),
                             "score": F.when(letter, F.col("score")).otherwise(0.0)})

@@ -15,6 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 pytest.importorskip("paleoframe.llm")
+import corpus_pipeline
 from paleoframe.llm import (
     decontamination,
     jaccard_join,
@@ -28,6 +29,7 @@ from paleoframe.llm import (
     token_records,
     tokens,
 )
+from tests.conftest import data_root
 
 WORDS = "amber basin cliff delta ember fjord gorge heath inlet knoll ledge marsh notch oasis plain quarry ridge slope".split()
 
@@ -188,6 +190,22 @@ def test_languages(spark, docs, none):
     assert language.fit_languages(none) is None and language.predict_languages(docs, None).where("lang_pred <> 'und'").count() == 0
 
 
+def test_unknown_languages_are_dropped(spark):
+    """Labelled documents stay; other languages and random letters, made up or well-known sentences, go."""
+    clean = spark.read.parquet(os.path.join(data_root(), "sf0.01", "documents.parquet")).where("lang IS NOT NULL AND length(text) >= 40")
+    random = np.random.default_rng(3)
+    unknown = [
+        "Kaikki ihmiset syntyvät vapaina ja tasavertaisina arvoltaan ja oikeuksiltaan. Heille on annettu järki ja omatunto.",
+        "Wszyscy ludzie rodzą się wolni i równi pod względem swej godności i swych praw. Są oni obdarzeni rozumem i sumieniem.",
+        "Все люди рождаются свободными и равными в своем достоинстве и правах. Они наделены разумом и совестью.",
+        "人人生而自由,在尊严和权利上一律平等。他们赋有理性和良心,并应以兄弟关系的精神相对待。",
+        *("".join(random.choice(list("abcdefghijklmnopqrstuvwxyz    "), n)) for n in (100, 300, 1500))]
+    other = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(unknown)], "doc_id long, text string")
+    kept = corpus_pipeline.known_language(spark, clean.unionByName(other, allowMissingColumns=True), "").select("doc_id").collect()
+    assert [r.doc_id for r in kept if r.doc_id < 0] == []
+    assert len(kept) >= 0.99 * clean.count()
+
+
 def test_language_samples_are_even(spark):
     rows = spark.range(20_000).withColumn("lang", F.when(F.col("id") % 100 > 0, "en").otherwise("de"))
     sizes = {r.lang: r["count"] for r in language.sampled(rows, "id", 150, 1000, "lang").groupBy("lang").count().collect()}
