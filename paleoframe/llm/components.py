@@ -36,3 +36,13 @@ def components(links: DataFrame, keep: Callable[[DataFrame], DataFrame] = materi
         before, now = now, _digest(links)
     return links.select(F.col("a").alias("node"), F.col("b").alias("root")).union(
         links.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct())
+
+
+def attach(rows: DataFrame, values: DataFrame, key: str, dealt_by: str, parts: int = 64) -> DataFrame:
+    """`rows` joined with `values`, which has one row for each of their keys (no nulls).
+
+    The rows of a frequent key are dealt into `parts` by another column, and every part gets the key's
+    values by itself, so they do not all meet in one task.
+    """
+    dealt = rows.withColumn("_part", F.pmod(F.xxhash64(dealt_by), F.lit(parts)))
+    return dealt.join(dealt.select(key, "_part").distinct().join(values, key), [key, "_part"]).drop("_part")

@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from paleoframe.llm import (
     decontamination,
+    fingerprints,
     jaccard_join,
     language,
     nearest_vectors,
     packing,
     quality,
+    resampling,
     sharding,
     token_counts,
     token_records,
@@ -82,3 +84,14 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth one."""
     return nearest_vectors.nearest_vectors(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def target_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scores of all documents and the twentieth of them drawn as most like the benchmark."""
+    return resampling.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
+
+
+def similar_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of all documents, and the groups of those that differ in at most three bits."""
+    return fingerprints.similar_fingerprints(_read(spark, data_dir, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")

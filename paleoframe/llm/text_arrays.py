@@ -76,7 +76,11 @@ def lower_ascii(data: np.ndarray) -> np.ndarray:
 
 def words(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First byte and end of every word, and the number of words before each text."""
-    inside = ~((data == 32) | ((data - np.uint8(9)) < 5))
+    return stretches(~((data == 32) | ((data - np.uint8(9)) < 5)), at)
+
+
+def stretches(inside: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`words`, where a word is a longest run of bytes marked by `inside`."""
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
     last[:-1] &= ~inside[1:]
@@ -118,7 +122,7 @@ def shingle_hashes(hashes: np.ndarray, at: np.ndarray, k: int) -> tuple[np.ndarr
         return out, to
     whole = hashes * _WORD_FACTORS[0]
     for i in range(1, k):
-        whole[:len(hashes) - i] += hashes[i:] * _WORD_FACTORS[i]
+        whole[:max(0, len(hashes) - i)] += hashes[i:] * _WORD_FACTORS[i]
     source = np.arange(len(out)) + np.repeat(at[:-1] - to[:-1], counts)
     out[:] = whole[source]
     for d in np.flatnonzero((n > 0) & (n < k)):

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pyspark
 import pytest
 from pyspark.sql import functions as F
@@ -25,6 +26,7 @@ from paleoframe.llm import (
     packing,
     quality,
     sharding,
+    text_arrays,
     token_counts,
     token_records,
     tokens,
@@ -299,3 +301,19 @@ def test_full_licence_texts_and_headers(spark):
     for table in (files, files.union(short)):
         found = {r.doc_id: r.licence for r in licences.file_licences(table).collect()}
         assert [(i, found[i]) for i in range(len(cases))] == [(i, licence) for i, (licence, *_) in enumerate(cases)]
+
+
+def test_shingles_of_short_texts():
+    """Such a text alone, and after one so long that it fills a slice of its own."""
+    for texts in [[text_of(1, n)] for n in range(7)] + [["x " * 600_000, text_of(1, n)] for n in range(7)]:
+        found = []
+        for first, last, data, at in text_arrays.slices(pa.array(texts)):
+            hashes, to = text_arrays.shingles(data, at, 5)
+            found += [len(set(hashes[to[i]:to[i + 1]].tolist())) for i in range(last - first)]
+        assert found == [len(shingle_set(t, 5)) for t in texts]
+
+
+def test_benchmark_search_in_one_short_text(spark):
+    items = spark.createDataFrame([(1, text_of(4, 30)), (2, "amber basin")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "Amber basin")], "doc_id long, text string")
+    assert [r.item_id for r in decontamination.find_items(docs, items).collect()] == [2]
