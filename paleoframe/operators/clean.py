@@ -6,6 +6,8 @@ is one hash aggregate, and `normalize_labels`, which joins a small curated map.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def cleaning_steps(dataset: str) -> list[tuple[str, Column]]:
 
 
 def clean_dataset(raw: DataFrame, dataset: str, fill_label: str = S.UNKNOWN,
-                  placeholders_to_null: bool = False) -> DataFrame:
+                  placeholders_to_null: bool = False, keep: Sequence[str] = ()) -> DataFrame:
     """Cleans one raw download ('dinos' or 'plants') into the 23 clean columns.
 
     Dinosaur rows keep 66 <= max_ma <= 252 and a class other than 'Aves'; rows of both
@@ -51,7 +53,8 @@ def clean_dataset(raw: DataFrame, dataset: str, fill_label: str = S.UNKNOWN,
     columns become `fill_label`; NaN ages become null; `order` is renamed `taxon_order`. Adds
     mid_ma, period_group (from max_ma), has_valid_coords (both coordinates present, no range
     test) and dataset_type. With `placeholders_to_null`, source placeholders are treated as
-    missing before filling. Each row is cleaned on its own, so this serves batch and stream.
+    missing before filling. Raw columns named in `keep` follow the clean ones as they are. Each row is
+    cleaned on its own, so this serves batch and stream.
     """
     df = raw
     for _, cond in cleaning_steps(dataset):
@@ -81,6 +84,7 @@ def clean_dataset(raw: DataFrame, dataset: str, fill_label: str = S.UNKNOWN,
         period_group(max_ma).alias("period_group"),
         (F.col("lat").isNotNull() & F.col("lng").isNotNull()).alias("has_valid_coords"),
         F.lit(S.DATASET_TYPE_OF[dataset]).alias("dataset_type"),
+        *keep,
     )
 
 
@@ -189,6 +193,9 @@ FROM (
 ) r
 """
 
+# The same with each row's `modified`, for jobs that choose between versions of an occurrence.
+CLEAN_VERSIONS_SQL = CLEAN_OCCURRENCES_SQL.replace("has_valid_coords, dataset_type", "has_valid_coords, dataset_type, modified")
+
 PLACEHOLDER_TO_NULL_SQL = """
 SELECT 'dinos' AS dataset, occurrence_no, phylum, class,
        CASE WHEN regexp_full_match("order", 'NO_.*_SPECIFIED') THEN NULL ELSE "order" END AS taxon_order,

@@ -54,14 +54,16 @@ def dim_collection(clean: DataFrame) -> DataFrame:
             .select("collection_no", *[F.col(f"_first.{c}").alias(c) for c in COLLECTION_ATTRS]))
 
 
-def first_positions(clean: DataFrame, columns: list[str]) -> DataFrame:
+def first_positions(clean: DataFrame, columns: list[str], wanted: Column | None = None) -> DataFrame:
     """Distinct tuples of `columns` with the row-order position of their first row as
     (_r dataset rank, _o occurrence_no). Written as two `min` over longs, not a `min` over a
-    struct, so that Spark hash-aggregates instead of sorting every partition."""
+    struct, so that Spark hash-aggregates instead of sorting every partition. With `wanted`, only
+    tuples that have a row for which it is true."""
     occ = F.col("occurrence_no")
     dino = F.col("dataset_type") == F.lit(S.DINOSAURIA)
     firsts = clean.groupBy(*[_q(c) for c in columns]).agg(
-        F.min(F.when(dino, occ)).alias("_od"), F.min(F.when(~dino, occ)).alias("_op"))
+        F.min(F.when(dino, occ)).alias("_od"), F.min(F.when(~dino, occ)).alias("_op"),
+        F.max(F.lit(True) if wanted is None else wanted).alias("_wanted")).where("_wanted")
     return firsts.select(
         *columns, F.when(F.col("_od").isNotNull(), F.lit(0)).otherwise(F.lit(1)).alias("_r"),
         F.coalesce("_od", "_op").alias("_o"))

@@ -281,6 +281,14 @@ WIDTH_VIOLATIONS_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
     for t in S.STAR_REPORT_ORDER for c, kind, limit in width_checks(t)) + ") WHERE n_rows > 0"
 
 
+def row_rules_sql(table: str) -> str:
+    """SQL condition for a row that breaks a required-value, domain or width rule of its table."""
+    bad = [_sql_null(table, c) for c in _sql_required(table)]
+    bad += [f"\"{c}\" NOT IN ({', '.join(repr(v) for v in allowed)})" for c, allowed in S.DOMAINS.get(table, {}).items()]
+    bad += [_sql_width(table, c, kind, limit) for c, kind, limit in width_checks(table)]
+    return " OR ".join(f"coalesce({b}, false)" for b in bad)
+
+
 def _validate_sql() -> str:
     parts = []
     for t in S.STAR_REPORT_ORDER:

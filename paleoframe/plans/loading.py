@@ -18,10 +18,11 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from paleoframe import schemas as S
+from paleoframe.operators import merge, repair
 from paleoframe.operators import reports as R
 from paleoframe.operators import star as ST
 from paleoframe.operators import validate as V
-from paleoframe.operators.clean import clean_dataset
+from paleoframe.operators.clean import clean_dataset, clean_occurrences
 from paleoframe.operators.common import materialize
 from paleoframe.plans import inputs
 from paleoframe.session import output_root
@@ -162,6 +163,43 @@ def star_append_load(spark: SparkSession, data_dir: str, root: str) -> DataFrame
     return append_star(spark, ST.build_star(inputs.clean(spark, data_dir)), root)
 
 
+# ---------------------------------------------------------------------------------------------
+# Star schema: keyed merge and repair
+# ---------------------------------------------------------------------------------------------
+
+
+def publish_star(spark: SparkSession, root: str, tables: dict[str, DataFrame], writers: dict[str, PB.Writer] | None = None) -> DataFrame:
+    """Publishes star tables (and any others) together, logs their row counts and returns the stored
+    fact table."""
+    run_id = PB.publish(spark, root, tables, writers)
+    stored = {r["table_name"]: r for r in PB.manifest(spark, root).where(F.col("run_id") == run_id).collect()}
+    for name, r in stored.items():
+        log.info("%s: %d rows stored", name, r["n_rows"])
+    return spark.read.parquet(stored["fact_occurrence"]["path"]).select(*S.star_columns("fact_occurrence"))
+
+
+def merge_download(spark: SparkSession, warehouse: dict[str, DataFrame], dinos: DataFrame, plants: DataFrame, root: str) -> DataFrame:
+    """Merges a raw download into the tables of `warehouse` and publishes all five under `root`.
+
+    The given tables are only read. Returns the merged fact table.
+    """
+    merged = merge.merge_star(warehouse, clean_occurrences(dinos, plants, keep=["modified"]))
+    return publish_star(spark, root, {name: merged[name] for name in S.STAR_LOAD_ORDER})
+
+
+def star_merge_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merges the raw downloads into the loaded warehouse: known occurrences replaced, known keys reused."""
+    return merge_download(spark, inputs.warehouse(spark, data_dir), *read_raw_both(spark, data_dir), root or f"{output_root(spark)}/merged")
+
+
+def warehouse_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Repairs a loaded warehouse so that every rule holds, and publishes its five tables together with
+    the rows set aside (`rejected_<table>`). Returns the repaired fact table."""
+    good, bad = repair.repair_star(inputs.warehouse(spark, data_dir))
+    tables = {name: good[name] for name in S.STAR_LOAD_ORDER} | {f"rejected_{name}": bad[name] for name in S.STAR_LOAD_ORDER}
+    return publish_star(spark, root or f"{output_root(spark)}/repaired", tables)
+
+
 # ---------------------------------------------------------------------------------------------
 # Reports
 # ---------------------------------------------------------------------------------------------
