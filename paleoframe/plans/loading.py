@@ -27,7 +27,8 @@ from paleoframe.operators.common import materialize
 from paleoframe.plans import inputs
 from paleoframe.session import output_root
 from paleoframe.sources import publish as PB
-from paleoframe.sources.csv import write_csv
+from paleoframe.sources.csv import read_clean_csv, write_csv
+from paleoframe.sources.lookups import write_for_lookups
 from paleoframe.sources.tables import read_raw_both
 
 log = logging.getLogger("paleoframe")
@@ -192,6 +193,26 @@ def star_merge_load(spark: SparkSession, data_dir: str, root: str | None = None)
     return merge_download(spark, inputs.warehouse(spark, data_dir), *read_raw_both(spark, data_dir), root or f"{output_root(spark)}/merged")
 
 
+def load_clean_csv(spark: SparkSession, dinos_path: str, plants_path: str, root: str) -> DataFrame:
+    """Builds the five star tables from clean CSV files in any order and publishes them under `root`.
+
+    File order decides, dinosaurs before plants: a collection's first row gives its formation and group,
+    and keys follow each tuple's first appearance. Returns the fact table, repeated rows kept.
+    """
+    rows = read_clean_csv(spark, dinos_path, plants_path, position="_position")
+    in_order = rows.drop("occurrence_no").withColumnRenamed("_position", "occurrence_no")
+    dims = ST.numbered_dimensions(in_order)
+    star = {"dim_collection": ST.dim_collection(in_order), **dims,
+            "fact_occurrence": ST.fact_occurrence(rows, dims["dim_taxon"], dims["dim_location"], dims["dim_time"])}
+    return publish_star(spark, root, {name: star[name] for name in S.STAR_LOAD_ORDER})
+
+
+def fact_lookup_layout(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Stores a loaded warehouse's fact table so that lookups by any one key read little of it."""
+    return publish_star(spark, root or f"{output_root(spark)}/lookups", {"fact_occurrence": inputs.warehouse(spark, data_dir)["fact_occurrence"]},
+                        {"fact_occurrence": write_for_lookups})
+
+
 def warehouse_repair(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Repairs a loaded warehouse so that every rule holds, and publishes its five tables together with
     the rows set aside (`rejected_<table>`). Returns the repaired fact table."""

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from paleoframe import schemas as S
+from paleoframe.operators.common import materialize
 
 # Field values read as missing, as the usual dataframe CSV readers treat them by default.
 NULL_TOKENS = [
@@ -55,17 +56,23 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
 
 
+def read_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """Headered CSV with every field as text, exactly as written."""
+    return spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType]] = S.RAW_COLUMNS,
-             exempt: Iterable[str] = (), null_tokens: Iterable[str] = NULL_TOKENS, multi_line: bool = True) -> DataFrame:
+             exempt: Iterable[str] = (), null_tokens: Iterable[str] = NULL_TOKENS, multi_line: bool = True,
+             position: str | None = None) -> DataFrame:
     """Reads headered CSV by column name into the declared columns and types.
 
     Extra columns in the file are ignored. Fields equal to a null token become null, except in
-    `exempt` columns; NaN in a double column becomes null. Line breaks inside quoted fields are
+    `exempt` columns; NaN in a double column becomes null, unless there are no null tokens. Line breaks inside quoted fields are
     read (multi-line parsing reads each file in one task, so write many files for parallelism);
     with `multi_line=False` large files are split across tasks, for input known to hold no line
-    breaks inside fields.
+    breaks inside fields. With `position`, a column of that name numbers the rows in file order.
     """
-    text = spark.read.options(**_READ_OPTIONS).option("multiLine", str(multi_line).lower()).csv(path)
+    text = read_text(spark, path, multi_line)
     exempt = set(exempt)
     tokens = list(null_tokens)
     out = []
@@ -77,16 +84,32 @@ def read_csv(spark: SparkSession, path: str, columns: list[tuple[str, T.DataType
             c = F.to_timestamp(c, READ_TIMESTAMP_FORMAT)
         elif not isinstance(dtype, T.StringType):
             c = c.cast(dtype)
-        if isinstance(dtype, T.DoubleType):
+        if isinstance(dtype, T.DoubleType) and tokens:
             c = F.when(~F.isnan(c), c)
         out.append(c.alias(name))
-    return text.select(*out)
+    return in_file_order(text, out, position) if position else text.select(*out)
+
+
+def in_file_order(scan: DataFrame, columns: list[Column], position: str) -> DataFrame:
+    """`columns` of a file scan, and the number of each row (from 1): files by path, rows from top to bottom.
+
+    Rows are counted per part of a file that one task reads, and parts are offset by a running total over
+    the small table of parts, so the numbers do not depend on how the files are split up. The rows are
+    written once, since both steps read them.
+    """
+    rows = materialize(scan.select(*columns, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_block_start").alias("_from"),
+                                   F.monotonically_increasing_id().alias("_id")))
+    parts = rows.groupBy("_file", "_from").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = Window.orderBy("_file", "_from").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
+    return rows.join(parts, ["_file", "_from"]).withColumn(position, F.col("_before") + F.col("_id") - F.col("_first") + 1).drop(
+        "_file", "_from", "_id", "_first", "_before")
 
 
-def read_clean_csv(spark: SparkSession, dinos_path: str, plants_path: str) -> DataFrame:
+def read_clean_csv(spark: SparkSession, dinos_path: str, plants_path: str, position: str | None = None) -> DataFrame:
     """Both clean tables written as CSV, stacked by column name (dinosaurs first) with the clean
     columns' declared types. No null tokens apply: the writer marks a null as an empty field
-    and an empty string as "", so clean text such as the country code 'NA' or '' is kept."""
+    and an empty string as "", so clean text such as the country code 'NA' or '' is kept. `position` names a column for each row's number in its dataset's files."""
     def one(path: str) -> DataFrame:
-        return read_csv(spark, path, S.CLEAN_COLUMNS, null_tokens=())
+        return read_csv(spark, path, S.CLEAN_COLUMNS, null_tokens=(), position=position)
     return one(dinos_path).unionByName(one(plants_path))
