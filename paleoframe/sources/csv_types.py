@@ -42,8 +42,10 @@ def column_types(text: DataFrame, exempt: Iterable[str] = (), null_tokens: Itera
     fits; a column without any is double. Fields equal to a null token are null, except in `exempt`
     columns. Tasks count their fields by column and type, and only these counts are shuffled.
     """
-    fields = _with_nulls(text, exempt, null_tokens).unpivot([], [_q(c) for c in text.columns], "column_name", "field")
-    counts = fields.select("column_name", field_type(F.col("field")).alias("kind")).groupBy("column_name", "kind").agg(F.count("*").alias("n"))
+    fields = text.unpivot([], [_q(c) for c in text.columns], "column_name", "field")
+    value = F.when(F.col("column_name").isin(list(exempt)) | ~F.col("field").isin(list(null_tokens)), F.col("field"))
+    counts = (fields.withColumn("field", value).select("column_name", field_type(F.col("field")).alias("kind"))
+              .groupBy("column_name", "kind").agg(F.count("*").alias("n")))
     # Every column has a row, in an empty table too.
     named = text.sparkSession.createDataFrame([(c, None, 0) for c in text.columns], "column_name string, kind string, n long")
     n = {kind: F.coalesce(F.sum(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)) for kind in ("boolean", "bigint", "double", "timestamp", "string")}
