@@ -126,14 +126,16 @@ def _block_links(blocks: DataFrame, distance: int) -> DataFrame:
 def close_links(spark: SparkSession, prints: DataFrame, distance: int, tables: IntermediateTables,
                 block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Links (a, b) that connect all different fingerprints at most `distance` bits apart."""
-    found, known, rows = [], [[]], prints.select("fingerprint", F.lit(0).cast("long").alias("known"))
+    found, known, rows = [], [[]], None
     while True:
         steps = split_blocks(known, distance + 1)
         known = [bits for _, bits in steps]
-        # One row per set of bits, a few thousand at most.
-        masks = spark.createDataFrame([(_signed(a), _signed(b)) for a, b in steps], "known long, more long")
-        blocks = rows.join(F.broadcast(masks), "known").select(
-            "fingerprint", F.col("more").alias("known"), F.col("fingerprint").bitwiseAND(F.col("more")).alias("value"))
+        if rows is None:
+            split = prints.select("fingerprint", F.explode(F.array(*[F.lit(_signed(b)) for _, b in steps])).alias("more"))
+        else:  # one row per set of bits, a few thousand at most
+            masks = spark.createDataFrame([(_signed(a), _signed(b)) for a, b in steps], "known long, more long")
+            split = rows.join(F.broadcast(masks), "known")
+        blocks = split.select("fingerprint", F.col("more").alias("known"), F.col("fingerprint").bitwiseAND(F.col("more")).alias("value"))
         crowded = tables.keep(blocks.groupBy("known", "value").agg(F.count("*").alias("n")).where(F.col("n") > block_rows).select("known", "value"))
         last = crowded.isEmpty() or max(64 - len(bits) for bits in known) <= LAST_BITS
         found.append(tables.keep(_block_links(blocks if last else blocks.join(crowded, ["known", "value"], "left_anti"), distance)))

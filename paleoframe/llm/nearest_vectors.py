@@ -168,21 +168,25 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: fl
         """The best of one leaf for every query that reached it."""
         query, near = [], []
         if here.num_rows and asked.num_rows:
+            here = here.sort_by("class")
             members, ids = _matrix(here.column("vector")).astype(np.float64), here.column("class").to_numpy()
-            wanted = _matrix(asked.column("vector")).astype(np.float64)
+            wanted, n = _matrix(asked.column("vector")).astype(np.float64), min(k + 1, len(members))
             for first in range(0, len(wanted), 256):
-                score = wanted[first:first + 256] @ members.T
-                best = np.argpartition(-score, min(k + 1, score.shape[1]) - 1, axis=1)[:, :k + 1]
-                for row, chosen in enumerate(best):
-                    near.append([{"score": s, "near": i} for s, i in zip(score[row, chosen].round(9).tolist(), ids[chosen].tolist(), strict=True)])
+                score = (wanted[first:first + 256] @ members.T).round(9)
+                least = -np.partition(-score, n - 1, axis=1)[:, n - 1]
+                for own, last in zip(score, least, strict=True):
+                    better = np.flatnonzero(own > last)
+                    # Members stand by id, so the first ones are those that win a tie.
+                    chosen = np.concatenate([better, np.flatnonzero(own == last)[:n - len(better)]])
+                    near.append([{"score": s, "down": -i} for s, i in zip(own[chosen].tolist(), ids[chosen].tolist(), strict=True)])
             query = asked.column("class").to_pylist()
-        kind = pa.list_(pa.struct([("score", pa.float64()), ("near", pa.int64())]))
+        kind = pa.list_(pa.struct([("score", pa.float64()), ("down", pa.int64())]))
         return pa.table([pa.array(query, pa.int64()), pa.array(near, kind)], ["class", "found"])
 
     found = members.groupBy("tree", "leaf").cogroup(visits.groupBy("tree", "leaf")).applyInArrow(
-        rank, "class long, found array<struct<score double, near long>>")
+        rank, "class long, found array<struct<score double, down long>>")
     best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))), asc=False), 1, 2 * (k + 1))
-    pairs = found.groupBy("class").agg(best.alias("found")).select("class", F.explode("found.near").alias("near")).distinct()
+    pairs = found.groupBy("class").agg(best.alias("found")).select("class", F.explode("found.down").alias("down")).select("class", (-F.col("down")).alias("near")).distinct()
     scored = (pairs.join(distinct.select("class", F.col("vector").alias("_q")), "class")
               .join(distinct.select(F.col("class").alias("near"), "ids", F.col("vector").alias("_v")), "near")
               .select("class", "ids", _exact("_q", "_v").alias("score")))

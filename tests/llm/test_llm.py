@@ -269,6 +269,13 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), table.vec_id >= 0).count() == 0
 
 
+def test_equal_products_go_to_the_smallest_ids(spark):
+    """All but the query have the same product with it, and different vectors."""
+    table = spark.createDataFrame([(i, [1.0, float(i % 400)] if i else [1.0, 0.0]) for i in range(400)], "vec_id long, embedding array<float>")
+    rows = nearest_vectors.nearest_vectors(table, table.vec_id == 0, k=20).collect()
+    assert sorted((r["rank"], r.vec_id, r.score) for r in rows) == [(i, i, 1.0) for i in range(1, 21)]
+
+
 def test_licences(spark):
     files = spark.createDataFrame([
         (1, "a/LICENSE", "Released under the MIT License."), (2, "a/b/c.py", "x\ny"), (3, "a/b/d.py", "Licensed under the Apache License, Version 2.0."),
