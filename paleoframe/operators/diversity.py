@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.functions import is_known, safe_share
 from paleoframe.operators.clean import CLEAN_OCCURRENCES_SQL
+from paleoframe.operators.common import materialize
 from paleoframe.operators.reports import CELL_DEGREES, timeline_domain, with_cell
 
 
@@ -95,6 +96,37 @@ def rarefied_genus_diversity(clean: DataFrame) -> DataFrame:
 # Equivalent DuckDB SQL for the reports above, over the raw tables registered by name.
 # ---------------------------------------------------------------------------------------------
 
+
+def peak_biodiversity_certainty(clean: DataFrame, resamples: int = 1000) -> DataFrame:
+    """How sure the ranking of periods by known (dataset, genus) pairs is, by drawing the rows anew.
+
+    A resample draws as many rows as there are, with replacement, so it misses a pair with m of N rows
+    with probability (1 - m/N)^N. Rows are therefore counted per pair first, and one repeatable random
+    number per pair and resample decides whether it is there. Pairs are drawn independently, which
+    differs from drawing rows by less than the chance of the resamples themselves. Gives each period's
+    number of pairs, the 2.5 % and 97.5 % quantiles over the resamples, and its share of each rank.
+    """
+    spark, rows = clean.sparkSession, clean.count()
+    pairs = clean.where(is_known("genus")).groupBy("period_group", "dataset_type", "genus").agg(F.count("*").alias("m"))
+    pairs = materialize(pairs.withColumn("missed", F.pow(1 - F.col("m") / F.lit(max(1, rows)), F.lit(rows))))
+    # Pairs that next to no resample misses need no random numbers.
+    rare = F.col("missed") > 1e-9
+    base = pairs.groupBy("period_group").agg(F.count("*").alias("n_taxa"), F.count_if(~rare).alias("sure"))
+    drawn = pairs.where(rare).withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+    chance = F.pmod(F.xxhash64("period_group", "dataset_type", "genus", "resample"), F.lit(1 << 52)) / F.lit(float(1 << 52))
+    there = drawn.where(chance >= F.col("missed")).groupBy("period_group", "resample").agg(F.count("*").alias("found"))
+
+    periods = F.explode(F.array(*[F.lit(p) for p in S.PERIODS])).alias("period_group")
+    runs = (spark.range(1, resamples + 1).select(F.col("id").cast("int").alias("resample"), periods)
+            .join(base, "period_group", "left").join(there, ["period_group", "resample"], "left")
+            .withColumn("n", F.coalesce("sure", F.lit(0)) + F.coalesce("found", F.lit(0))))
+    ranked = runs.withColumn("rank", F.rank().over(Window.partitionBy("resample").orderBy(F.desc("n"))))
+    return ranked.groupBy("period_group").agg(
+        F.coalesce(F.max("n_taxa"), F.lit(0)).alias("n_taxa"), F.percentile("n", F.lit(0.025)).alias("low_taxa"),
+        F.percentile("n", F.lit(0.975)).alias("high_taxa"),
+        *[(F.count_if(F.col("rank") == r) / F.lit(float(resamples))).alias(f"rank{r}_share") for r in (1, 2, 3)])
+
+
 GENUS_TURNOVER_SQL = f"""WITH c AS ({CLEAN_OCCURRENCES_SQL}),
 g AS (SELECT dataset_type AS d, genus, max(greatest(max_ma, min_ma)) AS f, min(least(max_ma, min_ma)) AS l
       FROM c WHERE genus <> 'Unknown' GROUP BY 1, 2),

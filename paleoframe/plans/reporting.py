@@ -157,3 +157,13 @@ def slicer_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels of both downloads that differ only in case, accents or white space."""
     return labels.label_variants(inputs.raw(spark, data_dir))
+
+
+def misspelled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labels of both downloads one character away from a more frequent one, which is suggested."""
+    return labels.misspelled_labels(inputs.raw(spark, data_dir))
+
+
+def peak_biodiversity_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each period ranks first, second and third if the finds are drawn anew."""
+    return diversity.peak_biodiversity_certainty(inputs.clean(spark, data_dir))
