@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paleoframe.llm.components import components
@@ -243,22 +243,26 @@ def similar_documents(docs: DataFrame, k: int = 5, percent: int = 80) -> DataFra
     classes = tables.keep(features.where("set_key is not null").groupBy("set_key").agg(
         F.min("doc_id").alias("doc_id"), F.any_value("n_shingles").alias("n"), F.any_value("sketch").alias("sketch"), F.any_value("bits").alias("bits")))
     entries = tables.keep(_shared_entries(features))
+    # Dealt by entry once: the aggregate and the join below read the same shuffle, as no other condition
+    # is left for the planner to add to one of them.
+    entries_dealt = entries.where(" AND ".join(f"{c} IS NOT NULL" for c in entries.columns)).repartition("entry")
     # The set with most shingles in common with others stands for an entry.
-    typical = entries.groupBy("entry").agg(F.count("*").alias("members"), F.max(F.struct("most", "n", "set_key")).alias("t")).where(
+    typical = entries_dealt.groupBy("entry").agg(F.count("*").alias("members"), F.max(F.struct("most", "n", "set_key")).alias("t")).where(
         "members > 1").select("entry", F.col("t.set_key").alias("typical"), F.col("t.n").alias("typical_n"), F.col("t.most").alias("typical_most"))
 
     def near(most: str, n: str) -> Column:
         return _similar(F.least("most", most), F.col("n"), F.col(n), percent)
 
-    first = _verified(docs, classes, entries.join(typical, "entry").where(F.col("set_key") != F.col("typical")).where(
+    first = _verified(docs, classes, entries_dealt.join(typical, "entry").where(F.col("set_key") != F.col("typical")).where(
         near("typical_most", "typical_n")).select(F.col("set_key").alias("a"), F.col("typical").alias("b")), k, percent, tables)
     roots = components(first, tables.keep)
 
     nodes = classes.join(roots.withColumnRenamed("node", "set_key"), "set_key", "left").select(
         "set_key", F.coalesce("root", "set_key").alias("root"), "bits")
-    placed = tables.keep(entries.join(nodes.drop("bits"), "set_key"))
-    several = placed.groupBy("entry").agg(F.min("root").alias("_a"), F.max("root").alias("_b")).where("_a <> _b").select("entry")
-    placed = tables.keep(placed.join(several, "entry", "left_semi").join(nodes.select("set_key", "bits"), "set_key"))
+    same_entry = Window.partitionBy("entry")
+    placed = (entries.join(nodes.drop("bits"), "set_key")
+              .withColumns({"_a": F.min("root").over(same_entry), "_b": F.max("root").over(same_entry)}).where("_a <> _b").drop("_a", "_b"))
+    placed = tables.keep(placed.join(nodes.select("set_key", "bits"), "set_key")).repartition("entry")
     other = placed.select("entry", *[F.col(c).alias(f"other_{c}") for c in ("set_key", "n", "most", "root", "bits")])
     apart = (F.col("root") < F.col("other_root")) & near("other_most", "other_n") & _may_be_similar(
         F.col("bits"), F.col("other_bits"), F.col("n") + F.col("other_n"), percent)
