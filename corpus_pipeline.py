@@ -24,17 +24,23 @@ LEAST_LANGUAGE_LIKENESS = 0.5
 LEAST_QUALITY_SCORE = 0.5
 
 
+def _with_whole_row(docs: DataFrame) -> DataFrame:
+    """The text, and all columns in one, so that none is replaced by a column that an operator adds."""
+    return docs.select("text", F.struct("*").alias("document"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without letters or in no language that the labelled documents have."""
-    scored = language.predict_languages(docs, language.fit_languages(docs), likeness="_likeness")
-    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.col("_likeness") >= LEAST_LANGUAGE_LIKENESS)
-    return scored.where((F.col("lang_pred") != language.UNDETERMINED) & known).select(docs.columns)
+    model = language.fit_languages(docs.select("doc_id", "text", "lang"))
+    scored = language.predict_languages(_with_whole_row(docs), model, likeness="likeness")
+    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.col("likeness") >= LEAST_LANGUAGE_LIKENESS)
+    return scored.where((F.col("lang_pred") != language.UNDETERMINED) & known).select("document.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents written unlike those that are marked as good."""
     model = quality.fit_quality(docs, spark.read.parquet(table_path(sf_dir, "labels")))
-    return quality.score_quality(docs, model).where(F.col("score") >= LEAST_QUALITY_SCORE).select(docs.columns)
+    return quality.score_quality(_with_whole_row(docs), model).where(F.col("score") >= LEAST_QUALITY_SCORE).select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

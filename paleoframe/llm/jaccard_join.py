@@ -288,5 +288,7 @@ def without_near_duplicates(docs: DataFrame, k: int = 5, percent: int = 80) -> D
     """
     found = similar_documents(docs, k, percent)
     first = found.where("group is not null").groupBy("group").agg(F.min(F.struct("doc_id", "row")).alias("_f")).select("_f.row")
-    kept = first.union(found.where("group is null").select("row")).distinct().withColumnRenamed("row", "_row")
-    return (docs.withColumn("_row", _row("text")).join(kept, "_row", "left_semi").dropDuplicates(["_row"]).select(docs.columns))
+    kept = first.union(found.where("group is null").select("row")).distinct()
+    # All columns in one, so that none clashes with the row's hash.
+    rows = docs.select(_row("text").alias("row"), F.struct("*").alias("document"))
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("document.*")

@@ -208,6 +208,21 @@ def test_unknown_languages_are_dropped(spark):
     assert len(kept) >= 0.99 * clean.count()
 
 
+def test_stages_keep_the_columns_they_are_given(spark, tmp_path):
+    """All names that the operators use for columns of their own are taken already."""
+    names = ["score", "lang_pred", "likeness", "_key", "_row", "row", "group", "component_id", "document", "held_out"]
+    docs = spark.createDataFrame([(i, text_of(i, 60), "en") for i in range(60)], "doc_id long, text string, lang string").withColumns(
+        {c: F.concat(F.lit(c), F.col("doc_id")) for c in names})
+    folder = f"file://{tmp_path}"
+    spark.createDataFrame([(i, 1) for i in range(30)], "doc_id long, quality int").write.parquet(f"{folder}/labels.parquet")
+    spark.createDataFrame([(1, text_of(99, 30))], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    given = {tuple(r) for r in docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, folder)
+        rows = [tuple(r) for r in kept.collect()]
+        assert kept.columns == docs.columns and rows and set(rows) <= given
+
+
 def test_language_samples_are_even(spark):
     rows = spark.range(20_000).withColumn("lang", F.when(F.col("id") % 100 > 0, "en").otherwise("de"))
     sizes = {r.lang: r["count"] for r in language.sampled(rows, "id", 150, 1000, "lang").groupBy("lang").count().collect()}
