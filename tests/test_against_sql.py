@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from paleoframe.operators import clean as C
-from paleoframe.operators import dashboard, diversity, labels
+from paleoframe.operators import dashboard, diversity, labels, merge, repair
 from paleoframe.operators import profile as P
 from paleoframe.operators import reports as R
 from paleoframe.operators import star as ST
@@ -86,6 +86,8 @@ CASES = [
     (warehouse.width_violations, V.WIDTH_VIOLATIONS_SQL),
     (warehouse.warehouse_row_counts, V.WAREHOUSE_ROW_COUNTS_SQL),
     (loading.star_full_refresh, loading.STAR_FULL_REFRESH_SQL),
+    (loading.star_merge_load, merge.MERGED_FACT_SQL),
+    (loading.warehouse_repair, repair.REPAIRED_FACT_SQL),
 ]
 CASES = [c for c in CASES if c[1] is not None]
 
