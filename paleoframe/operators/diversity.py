@@ -56,6 +56,31 @@ def local_extinction_loss(clean: DataFrame, degrees: float = CELL_DEGREES) -> Da
             .withColumn("lost_share", safe_share("n_lost", "n_species")))
 
 
+def genus_cooccurrence(clean: DataFrame, degrees: float = CELL_DEGREES, parts: int = 32) -> DataFrame:
+    """Known dinosaur and plant genera that share a site, and how much more often than by chance.
+
+    A site is one map cell in one period. `lift` is the number of shared sites over the number to expect
+    if both genera were spread over all sites at random. Pairs are formed once per site, from distinct
+    genera. The dinosaur genera of a site are dealt into `parts`, so that a rich site is shared by tasks.
+    """
+    site = ["period_group", "cell_lat", "cell_lng"]
+    found = materialize(with_cell(clean.where(is_known("genus") & ~F.isnan("lat") & ~F.isnan("lng")), degrees)
+                        .select("dataset_type", "genus", *site).distinct())
+    n_sites = found.select(*site).distinct().count()
+
+    def genera(dataset: str, name: str) -> tuple[DataFrame, DataFrame]:
+        own = found.where(F.col("dataset_type") == dataset).select(F.col("genus").alias(f"{name}_genus"), *site)
+        return own, own.groupBy(f"{name}_genus").agg(F.count("*").alias(f"{name}_sites"))
+
+    (dinos, dino_sites), (plants, plant_sites) = genera(S.DINOSAURIA, "dino"), genera(S.PLANTAE, "plant")
+    dealt = dinos.withColumn("part", F.pmod(F.xxhash64("dino_genus"), F.lit(parts)).cast("int"))
+    everywhere = plants.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    shared = dealt.join(everywhere, [*site, "part"]).groupBy("dino_genus", "plant_genus").agg(F.count("*").alias("n_sites"))
+    return shared.join(dino_sites, "dino_genus").join(plant_sites, "plant_genus").select(
+        "dino_genus", "plant_genus", "n_sites", "dino_sites", "plant_sites",
+        (F.col("n_sites") * F.lit(float(n_sites)) / (F.col("dino_sites") * F.col("plant_sites"))).alias("lift"))
+
+
 #: Factorials are approximated from this number on; smaller ones are reached by division.
 _SHIFT = 10
 
@@ -154,3 +179,12 @@ SELECT dataset_type, period_group, n AS n_rows, m AS sample_size, n_genera,
        sum(CASE WHEN n - k < m THEN 1 ELSE 1 - exp(lgamma(n - k + 1) + lgamma(n - m + 1) - lgamma(n - k - m + 1) - lgamma(n + 1)) END)
        AS expected_genera
 FROM g JOIN q USING (dataset_type, period_group) GROUP BY ALL"""
+
+GENUS_COOCCURRENCE_SQL = f"""WITH c AS ({CLEAN_OCCURRENCES_SQL}),
+s AS (SELECT DISTINCT dataset_type AS d, genus AS g, (period_group, floor(lat / 5), floor(lng / 5)) AS site
+      FROM c WHERE genus <> 'Unknown' AND has_valid_coords AND NOT isnan(lat) AND NOT isnan(lng)),
+t AS (SELECT count(DISTINCT site) AS total FROM s),
+n AS (SELECT *, count(*) OVER (PARTITION BY d, g) AS sites FROM s, t)
+SELECT a.g AS dino_genus, b.g AS plant_genus, count(*) AS n_sites, a.sites AS dino_sites, b.sites AS plant_sites,
+       count(*) * max(a.total)::DOUBLE / (max(a.sites) * max(b.sites)) AS lift
+FROM n a JOIN n b ON a.site = b.site AND a.d = 'Dinosauria' AND b.d = 'Plantae' GROUP BY ALL"""

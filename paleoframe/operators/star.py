@@ -10,7 +10,7 @@ dimension only once its runtime size is known to be small, and splits skewed joi
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paleoframe import schemas as S
@@ -185,40 +185,31 @@ RECONCILED_COLUMNS = [
 
 
 def reconcile(clean: DataFrame, star: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Differences between each clean row and the same row rebuilt from the star schema.
+    """Differences between the clean rows and the rows that the star schema gives when joined together.
 
-    Every fact row keeps the clean row it was made from, is joined to the dimensions by its
-    keys, and each column is compared null-safely. Output: one row per differing value.
+    `star` is built from the clean rows if it isn't given. Equal rows of both sides cancel out in one
+    aggregate. What is left is paired by occurrence in the order of its values and compared column by
+    column. Output: one row per differing value. A clean row without a fact row, and a fact row too many,
+    differ in every value that they have.
     """
-    star = star or {**numbered_dimensions(clean), "dim_collection": dim_collection(clean)}
-    rows = fact_rows(clean, star["dim_taxon"], star["dim_location"], star["dim_time"])
-    rows = rows.select(*[_q(c).alias(f"c_{c}") for c in ["occurrence_no", *RECONCILED_COLUMNS]],
-                       "taxon_key", "location_key", "time_key")
-
-    def dim(name: str, key: str, cols: list[str]) -> DataFrame:
-        return star[name].select(F.col(key).alias(f"_{key}"), *[_q(c).alias(f"s_{c}") for c in cols])
-
-    j = rows.join(dim("dim_taxon", "taxon_key", TAXON_TUPLE[:-1]), F.col("taxon_key") == F.col("_taxon_key"), "left")
-    j = j.join(dim("dim_location", "location_key", LOCATION_TUPLE), F.col("location_key") == F.col("_location_key"), "left")
-    j = j.join(dim("dim_time", "time_key", TIME_TUPLE), F.col("time_key") == F.col("_time_key"), "left")
-    j = j.join(dim("dim_collection", "collection_no", COLLECTION_ATTRS),
-               F.col("c_collection_no") == F.col("_collection_no"), "left")
-    star_value = {c: F.col(f"s_{c}") for c in TAXON_TUPLE[:-1] + LOCATION_TUPLE + TIME_TUPLE + COLLECTION_ATTRS}
-    # The fact carries these columns itself.
-    for c in ["collection_no", "dataset_type", "max_ma", "min_ma", "mid_ma"]:
-        star_value[c] = F.col(f"c_{c}")
-    differs = {c: ~F.col(f"c_{c}").eqNullSafe(star_value[c]) for c in RECONCILED_COLUMNS}
-    any_differs = F.lit(False)
-    for cond in differs.values():
-        any_differs = any_differs | cond
-    # Values are turned into text only for the columns that differ.
+    star = star or build_star(clean)
+    joined = star["fact_occurrence"].join(star["dim_taxon"].drop("dataset_type"), "taxon_key", "left")
+    for name, key in (("dim_location", "location_key"), ("dim_time", "time_key"), ("dim_collection", "collection_no")):
+        joined = joined.join(star[name], key, "left")
+    columns = [_q(c) for c in RECONCILED_COLUMNS]
+    sides = clean.select("occurrence_no", *columns, F.lit(1).alias("_n")).union(
+        joined.select("occurrence_no", *columns, F.lit(-1).alias("_n")))
+    unequal = sides.groupBy("occurrence_no", *columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").select(
+        "occurrence_no", F.struct(*columns).alias("_row"), (F.col("_n") > 0).alias("_clean"),
+        F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_n"))).alias("_copy"))
+    place = F.row_number().over(Window.partitionBy("occurrence_no", "_clean").orderBy("_row", "_copy"))
+    pairs = unequal.withColumn("_place", place).groupBy("occurrence_no", "_place").agg(
+        F.max(F.when(F.col("_clean"), F.col("_row"))).alias("c"), F.max(F.when(~F.col("_clean"), F.col("_row"))).alias("s"))
     found = F.array_compact(F.array(*[
-        F.when(differs[c], F.struct(F.lit(c).alias("column_name"), F.col(f"c_{c}").cast("string").alias("clean_value"),
-                                    star_value[c].cast("string").alias("star_value")))
+        F.when(~F.col("c")[c].eqNullSafe(F.col("s")[c]), F.struct(
+            F.lit(c).alias("column_name"), F.col("c")[c].cast("string").alias("clean_value"), F.col("s")[c].cast("string").alias("star_value")))
         for c in RECONCILED_COLUMNS]))
-    return (j.where(any_differs)
-            .select(F.col("c_occurrence_no").alias("occurrence_no"), F.inline(found))
-            .select("occurrence_no", "column_name", "clean_value", "star_value"))
+    return pairs.select("occurrence_no", F.inline(found))
 
 
 def collection_conflicts(clean: DataFrame) -> DataFrame:

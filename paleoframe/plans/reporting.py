@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paleoframe.operators import dashboard, diversity, labels
+from paleoframe.operators import areas, dashboard, diversity, labels
 from paleoframe.operators import reports as R
 from paleoframe.plans import inputs
 
@@ -167,3 +167,13 @@ def misspelled_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def peak_biodiversity_certainty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each period ranks first, second and third if the finds are drawn anew."""
     return diversity.peak_biodiversity_certainty(inputs.clean(spark, data_dir))
+
+
+def genus_cooccurrence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dinosaur and plant genera found together, and how much more often than by chance."""
+    return diversity.genus_cooccurrence(inputs.clean(spark, data_dir))
+
+
+def species_range_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The area on the globe that each species covered, as a measure of its safety from local extinctions."""
+    return areas.species_range_area(inputs.clean(spark, data_dir))

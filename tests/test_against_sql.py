@@ -66,6 +66,7 @@ CASES = [
     (reporting.genus_turnover, diversity.GENUS_TURNOVER_SQL),
     (reporting.local_extinction_loss, diversity.LOCAL_EXTINCTION_LOSS_SQL),
     (reporting.rarefied_genus_diversity, diversity.RAREFIED_GENUS_DIVERSITY_SQL),
+    (reporting.genus_cooccurrence, diversity.GENUS_COOCCURRENCE_SQL),
     (reporting.slicer_kpis, dashboard.SLICER_KPIS_SQL),
     (reporting.label_variants, labels.LABEL_VARIANTS_SQL),
     (warehouse.warehouse_dashboard, dashboard.WAREHOUSE_DASHBOARD_SQL),

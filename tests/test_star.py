@@ -50,6 +50,19 @@ def test_collection_keeps_first_rows_formation(spark):
         (1, "formation", "PlantFm", "DinoFm")]
 
 
+def test_a_broken_fact_row_is_found(spark):
+    clean = _clean(spark, [{"occurrence_no": 5, "cc": "US"}, {"occurrence_no": 6, "cc": "CA"}, {"occurrence_no": 6, "cc": "CA"}], [])
+    star = ST.build_star(clean)
+    assert ST.reconcile(clean, star).count() == 0
+    fact = star["fact_occurrence"]
+    first = F.col("occurrence_no") == 5
+    broken = fact.withColumns({"max_ma": F.when(first, 1.0).otherwise(F.col("max_ma")), "location_key": F.lit(2)})
+    found = ST.reconcile(clean, star | {"fact_occurrence": broken}).collect()
+    assert {tuple(r) for r in found} == {(5, "max_ma", "150.0", "1.0"), (5, "cc", "US", "CA")}
+    missing = ST.reconcile(clean, star | {"fact_occurrence": fact.where(first)}).where("column_name = 'cc'").collect()
+    assert [tuple(r) for r in missing] == [(6, "cc", "CA", None)] * 2
+
+
 def test_keys_are_dense_and_independent_of_blocking_and_partitions(spark, odd_dir):
     clean = inputs.clean(spark, odd_dir)
     one = ST.dim_location(clean)
