@@ -1,14 +1,11 @@
 """The licence of every file: from its own notice, or from the licence file of a folder above it.
 
-A declared SPDX identifier is taken as it is. Other lines that speak of a licence, and whole licence
-files, are compared with the full texts, standard headers and short notices of known licences by the
+A declared SPDX identifier is taken as it is, and so is the title of a licence whose full text is not in
+`licence_texts`. Other lines that speak of a licence, and licence files as a whole too, are compared with the full texts, standard headers and short notices of known licences by the
 cosine of their word weights: one plus the logarithm of a word's frequency, so that a short notice is
 not close to a long text for its common words alone, times the inverse document frequency over all
 notices found. A file without a notice of its own takes the licence of the nearest folder that has a
 licence file.
-
-The texts in `licence_texts` serve comparison only. Those of AGPL-3.0 and CC-BY-NC-4.0 are put together
-from GPL-3.0 and CC-BY-4.0 and the clauses in which they differ, and are no copies to hand on.
 """
 
 from __future__ import annotations
@@ -88,6 +85,11 @@ _NOTICE_LINE = (r"[Ll]icen[cs]e|LICEN[CS]E|SPDX|\bCC[ -]BY|\bCC0|[Rr]edistributi
 #: Every such line has one of these, which are found much faster than the pattern.
 _NOTICE_PARTS = ("icen", "ICEN", "SPDX", "CC", "edistribution and use", "Mozilla Public", "ermission to use",
                  "ermission is hereby granted", "free and unencumbered")
+#: Licences told by the title of their text, which is otherwise close to that of a related licence.
+TITLES = {
+    "AGPL-3.0": r"(?i)gnu affero general public license\s+version 3, \d+ \w+ 2007",
+    "CC-BY-NC-4.0": r"(?i)attribution-noncommercial 4\.0 international",
+}
 _SPDX_TAG = "SPDX-License-Identifier:"
 _SPDX_ID = r"[\w(](?:[\w.+:()-]*[\w+)])?"
 _SPDX = rf"{_SPDX_TAG}[ \t]*({_SPDX_ID}(?:[ \t]+(?:AND|OR|WITH)[ \t]+{_SPDX_ID})*)"
@@ -116,7 +118,7 @@ def _declared(text: Column) -> Column:
     GNU licences are named without `-only` and `-or-later`, and known identifiers in their usual case.
     """
     found = F.regexp_replace(F.regexp_extract(text, _SPDX, 1), r"(GPL-\d+\.\d+)(-only|-or-later|\+)", "$1")
-    usual = F.create_map(*[F.lit(x) for licence in licence_texts() for x in (licence.lower(), licence)])
+    usual = F.create_map(*[F.lit(x) for licence in [*licence_texts(), *TITLES] for x in (licence.lower(), licence)])
     return F.when(text.contains(_SPDX_TAG) & (found != ""), F.coalesce(F.try_element_at(usual, F.lower(found)), found))
 
 
@@ -164,17 +166,23 @@ def file_licences(files: DataFrame, templates: DataFrame | None = None, least: f
     is_licence = F.coalesce(F.col("path").rlike(LICENCE_FILE), F.lit(False))
     lines = F.array_join(F.filter(F.split("text", r"\r?\n"), lambda line: line.rlike(_NOTICE_LINE)), "\n")
     speaks = functools.reduce(lambda a, b: a | b, [F.col("text").contains(part) for part in _NOTICE_PARTS])
+    titled = F.when(is_licence & speaks, F.coalesce(*[F.when(F.col("text").rlike(title), licence) for licence, title in TITLES.items()]))
     # The text itself is read once; of most files only the names go on.
     slim = materialize(files.select(
-        F.col("doc_id").cast("long"), "path", is_licence.alias("is_licence"), _declared(F.col("text")).alias("declared"),
-        F.when(is_licence, F.col("text")).when(speaks, F.when(lines != "", lines)).alias("notice"))
-        .withColumn("notice", F.when(F.col("declared").isNull(), F.col("notice")))
+        F.col("doc_id").cast("long"), "path", is_licence.alias("is_licence"), F.coalesce(_declared(F.col("text")), titled).alias("declared"),
+        F.when(speaks, F.when(lines != "", lines)).alias("notice"), F.when(is_licence, F.col("text")).alias("whole"))
+        .withColumns({c: F.when(F.col("declared").isNull(), F.col(c)) for c in ("notice", "whole")})
         # Files without a notice get keys of their own, so that they do not meet in one task.
-        .withColumn("same", F.coalesce(F.md5("notice"), F.xxhash64("doc_id", "path").cast("string"))))
+        .withColumns({f"same_{c}": F.coalesce(F.md5(c), F.xxhash64("doc_id", "path").cast("string")) for c in ("notice", "whole")}))
     # Files with the same notice are compared once.
-    notices = materialize(slim.where("notice is not null").groupBy("same", "notice").agg(F.count("*").alias("files")))
+    compared = slim.select(F.inline(F.array(*[F.struct(F.col(f"same_{c}").alias("same"), F.col(c).alias("notice")) for c in ("notice", "whole")])))
+    notices = materialize(compared.where("notice is not null").groupBy("same", "notice").agg(F.count("*").alias("files")))
     matched = materialize(matched_notices(notices, templates or notice_templates(files.sparkSession), least))
-    known = (slim.drop("notice").join(matched, "same", "left").withColumn("folder", _folder(F.col("path")))
+    for c in ("notice", "whole"):
+        slim = slim.drop(c).join(matched.select(F.col("same").alias(f"same_{c}"), F.struct("score", "licence").alias(c)), f"same_{c}", "left")
+    # A notice says less than the whole text that it stands in.
+    slim = slim.withColumn("closest", F.coalesce("whole", "notice")).select("*", "closest.score", "closest.licence")
+    known = (slim.withColumn("folder", _folder(F.col("path")))
              .withColumn("score", F.when(F.col("declared").isNotNull(), 1.0).otherwise(F.col("score")))
              .withColumn("licence", F.coalesce("declared", "licence")))
 

@@ -313,6 +313,12 @@ def test_full_licence_texts_and_headers(spark):
     code = "\nimport os\nprint('the end of the file and of the program')\n"
     headers = [(licence, "a.py", "".join(f"# {line}\n" for line in text.split("\n")) + code) for licence, text in licences.NOTICES]
     embedded = [(licence, "b.py", text + code) for licence, text in licences.licence_texts().items() if licence in ("MIT", "ISC", "Unlicense")]
+    gpl, by = licences.licence_texts()["GPL-3.0"], licences.licence_texts()["CC-BY-4.0"]
+    full += [("AGPL-3.0", "COPYING", gpl.replace("GNU GENERAL PUBLIC LICENSE", "GNU AFFERO GENERAL PUBLIC LICENSE", 1)),
+             ("CC-BY-NC-4.0", "LICENSE", by.replace("Attribution 4.0 International", "Attribution-NonCommercial 4.0 International"))]
+    # A changed text, and a licence file that is mostly about other things.
+    full += [("MPL-2.0", "LICENSE", " ".join(w for i, w in enumerate(licences.licence_texts()["MPL-2.0"].split()) if i % 7)),
+             ("MIT", "LICENSE", f"{text_of(5, 400)}\nReleased under the MIT License.\n{text_of(6, 400)}")]
     spdx = [(licence, "c.py", f"# SPDX-License-Identifier: {tag}\n{code}") for licence, tag in (
         ("MIT", "MIT"), ("GPL-2.0", "GPL-2.0-or-later"), ("Zlib", "Zlib"), ("MIT OR Apache-2.0", "MIT OR Apache-2.0 */"), ("ISC", "isc-->"))]
     other = [(None, "d.py", "# The owner of the car and the driver of the car need a licence to use the road."), (None, "LICENSE", text_of(1, 200))]
