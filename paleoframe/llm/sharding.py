@@ -1,13 +1,16 @@
 """Shards of equal size that keep linked documents together, by balanced label propagation.
 
-Documents with the same text are linked. Every group of linked documents goes to the shard where most
-of its members are. As groups are not linked with each other, one such vote settles all of them, and
-only the shards' sizes stand against it: groups for which a shard has no room go whole to shards that
-have some. At last the shards are levelled: documents beyond a shard's size fill the gaps of others,
-unlinked ones first. All steps are joins and aggregates over counts per group and shard.
-
-A group larger than a shard is dealt into parts of about a full shard each, so that no text is too
-frequent to be handled.
+Documents with the same text are linked, and so are those that a table of links names. Linked documents
+form groups of at most a shard: in every turn, each group that is to move takes the label of the
+neighbour with most links to it, as far as that one has room, until no two linked groups fit into one
+shard. Documents with the same text all have the same neighbours, so they are one group from the start.
+
+Every group then goes to the shard where most of its members are; groups for which that has no room go
+whole to shards that have some. At last the shards are levelled: documents beyond a shard's size fill
+the gaps of others, unlinked ones first. All steps are joins and aggregates over groups and counts.
+
+A group of equal texts larger than a shard is dealt into parts of about a full shard each, so that no
+text is too frequent to be handled.
 """
 
 from __future__ import annotations
@@ -15,7 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from paleoframe.operators.common import materialize
+from paleoframe.llm.components import attach
+from paleoframe.operators.common import materialize, running_sum
 
 #: Groups of more than this part of a shard are placed one by one; there are few of them.
 LARGE = 16
@@ -39,6 +43,48 @@ def _holder(sums: list[int], place: Column) -> Column:
     return F.size(F.filter(F.array(*[F.lit(v).cast("long") for v in sums[1:]]), lambda v: v <= place))
 
 
+def _propagate(sizes: DataFrame, links: DataFrame, quota: int) -> DataFrame:
+    """node and label of every node, so that few links join different labels and none has over `quota` members.
+
+    `sizes` has node and n, its members; `links` has a, b and weight, each link once. Chance decides in
+    every turn which labels may move and which take others in, so two never swap places.
+    """
+    labels = materialize(sizes.select("node", F.col("node").alias("label"), "n"))
+    links = materialize(links.union(links.select("b", "a", "weight")))
+    turn = 0
+    while True:
+        turn += 1
+        total = materialize(labels.groupBy("label").agg(F.sum("n").alias("n")))
+        near = attach(links, total.select(F.col("label").alias("a"), F.col("n").alias("n_a")), "a", "b")
+        near = attach(near, total.select(F.col("label").alias("b"), F.col("n").alias("n_b")), "b", "a")
+        near = materialize(near.where(F.col("n_a") + F.col("n_b") <= quota))
+        if near.isEmpty():
+            return labels.select("node", "label")
+        moves, stays = [F.pmod(F.xxhash64(c, F.lit(turn)), F.lit(2)) == side for c, side in (("a", 0), ("b", 1))]
+        wish = near.where(moves & stays).groupBy("a", "n_a").agg(F.max(F.struct("weight", F.xxhash64("a", "b").alias("tie"), "b", "n_b")).alias("to"))
+        wish = materialize(wish.select("a", "n_a", "to.b", "to.n_b", F.pmod(F.xxhash64("a"), F.lit(64)).alias("block")))
+        moved = running_sum(wish, ["b"], ["block", "a"], F.col("block"), {"taken": "n_a"}).where(F.col("taken") + F.col("n_b") <= quota)
+        moved = materialize(moved.select(F.col("a").alias("label"), F.col("b").alias("new")))
+        labels = materialize(labels.join(moved, "label", "left").select("node", F.coalesce("new", "label").alias("label"), "n"))
+        for side in ("a", "b"):
+            links = links.join(moved.withColumnRenamed("label", side), side, "left").withColumn(side, F.coalesce("new", side)).drop("new")
+        links = materialize(links.where("a <> b").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
+
+
+def _linked(nodes: DataFrame, links: DataFrame, quota: int) -> DataFrame:
+    """`nodes` with the hubs that propagation along `links` (a and b, by doc_id) gives."""
+    nodes = nodes.withColumn("node", F.coalesce("hub", F.xxhash64("doc_id", F.lit("node"))))
+    known = nodes.select("doc_id", "node").distinct()
+    pairs = links.select(F.col("a").cast("long"), F.col("b").cast("long")).join(known.toDF("a", "node_a"), "a").join(known.toDF("b", "node_b"), "b")
+    edges = materialize(pairs.where("node_a <> node_b").groupBy(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
+                        .agg(F.count("*").alias("weight")))
+    ends = edges.select(F.col("a").alias("node")).union(edges.select("b")).distinct()
+    sizes = nodes.groupBy("node").agg(F.count("*").alias("n")).join(ends, "node", "left_semi")
+    labels = _propagate(sizes, edges, quota)
+    return materialize(attach(nodes.join(ends, "node", "left_semi"), labels, "node", "doc_id").withColumn("hub", F.col("label")).drop("node", "label")
+                       .unionByName(nodes.join(ends, "node", "left_anti").drop("node")))
+
+
 def _place(cells: DataFrame, quota: int, shards: int) -> DataFrame:
     """hub, large and shard of every hub, from cells (hub, origin, n): its members that began in one shard."""
     hubs = materialize(cells.groupBy("hub").agg(
@@ -102,12 +148,14 @@ def _level(nodes: DataFrame, shards: int) -> DataFrame:
             .withColumn("shard", F.coalesce("to", "shard").cast("int")))
 
 
-def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
+def balanced_shards(docs: DataFrame, shards: int = 40, links: DataFrame | None = None) -> DataFrame:
     """doc_id, size, text_crc32, law, shard, slot and grown_shard of every document.
 
     Shards hold equal numbers of documents, give or take one (law `rows`), and slots number the
     documents of a shard from 0. size is the text's UTF-8 bytes plus 16. A null text has no bytes, the
-    checksum of an empty text and no links. Rows with the same doc_id are separate documents.
+    checksum of an empty text and is equal to no other. Rows with the same doc_id are separate documents.
+    `links` names further documents to keep together by their doc_ids, in columns a and b; links to
+    documents that are not there, and nulls, count for nothing.
     """
     text = F.col("text").cast("binary")
     nodes = materialize(docs.select(
@@ -119,6 +167,8 @@ def balanced_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     part = F.floor(F.pmod(F.xxhash64("doc_id", F.lit("part")), F.lit(1 << 20)) / (1 << 20) * F.col("members") / quota)
     nodes = materialize(nodes.join(groups, "same", "left").withColumn(
         "hub", F.when(F.col("members").isNotNull(), F.xxhash64("same", part))).drop("same", "members"))
+    if links is not None:
+        nodes = _linked(nodes, links, quota)
     cells = materialize(nodes.where("hub is not null").groupBy("hub", "origin").agg(F.count("*").alias("n")))
     # Joined by the origin too, so that the rows of a large hub do not meet in one task.
     moved = cells.select("hub", "origin").join(_place(cells, quota, shards), "hub")

@@ -254,6 +254,21 @@ def test_shards_are_even_and_keep_equal_texts_together(spark, docs, none):
     assert sharding.balanced_shards(docs, shards=40).count() == docs.count() and sharding.balanced_shards(none).count() == 0
 
 
+def test_shards_follow_links_that_one_vote_cannot_settle(spark):
+    """A chain that fits into a shard, one of two and a half shards, and a document with 150 neighbours."""
+    table = spark.range(600).selectExpr("id AS doc_id", "CASE WHEN id IN (5, 6) THEN 'Ärger' WHEN id <> 7 THEN string(id) END AS text")
+    pairs = [(i, i + 1) for i in range(59)] + [(i, i + 1) for i in range(100, 349)] + [(400, i) for i in range(401, 551)]
+    links = spark.createDataFrame([*pairs, (1, 9999), (None, 3), (4, 4)], "a long, b long")
+    rows = {r.doc_id: r for r in sharding.balanced_shards(table, shards=6, links=links).collect()}
+    shard = {i: r.shard for i, r in rows.items()}
+    assert [sorted(r.slot for r in rows.values() if r.shard == s) for s in range(6)] == [list(range(100))] * 6
+    cut = [sum(shard[a] != shard[b] for a, b in part) for part in (pairs[:59], pairs[59:308], pairs[308:])]
+    assert cut[0] <= 2 and cut[1] <= 12 and cut[2] <= 75
+    assert shard[5] == shard[6]
+    for i, text in ((5, "Ärger"), (7, ""), (8, "8")):
+        assert (rows[i].size, rows[i].text_crc32) == (len(text.encode()) + 16, zlib.crc32(text.encode()))
+
+
 @pytest.mark.parametrize(("rows", "least"), [(1000, 1.0), (20_000, 0.97)])
 def test_shards_keep_groups_together_where_every_row_has_copies(spark, rows, least):
     table = spark.range(rows).selectExpr("id AS doc_id", f"concat('copy ', id % {rows // 5}) AS text")
