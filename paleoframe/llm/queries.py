@@ -77,8 +77,9 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents in 40 shards of equal counts, equal texts together."""
-    return sharding.balanced_shards(_read(spark, data_dir, "documents"))
+    """All documents in 40 shards of equal counts, equal texts and texts that share passages together."""
+    docs = _read(spark, data_dir, "documents")
+    return sharding.balanced_shards(docs, links=sharding.shared_passages(docs))
 
 
 def similar_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,6 +27,18 @@ LARGE = 16
 ROWS_PER_BLOCK = 50_000
 
 
+def shared_passages(docs: DataFrame, least: int = 200) -> DataFrame:
+    """Links (a, b) between documents that share a line of at least `least` characters.
+
+    All documents with a line are linked with the one of smallest doc_id, so a line that many share
+    gives as many links as it has documents.
+    """
+    lines = docs.select(F.col("doc_id").cast("long").alias("a"), F.explode(F.split("text", "\n")).alias("line")).where(F.length("line") >= least)
+    lines = materialize(lines.select("a", F.xxhash64("line").alias("line")).distinct())
+    first = lines.groupBy("line").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
+    return attach(lines, first, "line", "a").where("a <> b").select("a", "b")
+
+
 def _at(values: list[int], i: Column) -> Column:
     return F.element_at(F.array(*[F.lit(v).cast("long") for v in values]), i.cast("int") + 1)
 
@@ -46,8 +58,8 @@ def _holder(sums: list[int], place: Column) -> Column:
 def _propagate(sizes: DataFrame, links: DataFrame, quota: int) -> DataFrame:
     """node and label of every node, so that few links join different labels and none has over `quota` members.
 
-    `sizes` has node and n, its members; `links` has a, b and weight, each link once. Chance decides in
-    every turn which labels may move and which take others in, so two never swap places.
+    `sizes` has node and n, its members; `links` has a, b and weight, each link once. Labels move only to
+    larger ones (chance decides between equals) that don't move themselves, so two never swap places.
     """
     labels = materialize(sizes.select("node", F.col("node").alias("label"), "n"))
     links = materialize(links.union(links.select("b", "a", "weight")))
@@ -57,15 +69,18 @@ def _propagate(sizes: DataFrame, links: DataFrame, quota: int) -> DataFrame:
         total = materialize(labels.groupBy("label").agg(F.sum("n").alias("n")))
         near = attach(links, total.select(F.col("label").alias("a"), F.col("n").alias("n_a")), "a", "b")
         near = attach(near, total.select(F.col("label").alias("b"), F.col("n").alias("n_b")), "b", "a")
+        # Labels only grow, so links too long for a shard are done with.
         near = materialize(near.where(F.col("n_a") + F.col("n_b") <= quota))
         if near.isEmpty():
             return labels.select("node", "label")
-        moves, stays = [F.pmod(F.xxhash64(c, F.lit(turn)), F.lit(2)) == side for c, side in (("a", 0), ("b", 1))]
-        wish = near.where(moves & stays).groupBy("a", "n_a").agg(F.max(F.struct("weight", F.xxhash64("a", "b").alias("tie"), "b", "n_b")).alias("to"))
-        wish = materialize(wish.select("a", "n_a", "to.b", "to.n_b", F.pmod(F.xxhash64("a"), F.lit(64)).alias("block")))
+        wish = near.groupBy("a", "n_a").agg(F.max(F.struct("weight", F.xxhash64("a", "b").alias("tie"), "b", "n_b")).alias("to"))
+        order = [F.struct(F.col(n).alias("n"), F.xxhash64(c, F.lit(turn)).alias("chance")) for n, c in (("n_a", "a"), ("n_b", "b"))]
+        movers = materialize(wish.select("a", "n_a", "to.b", "to.n_b").where(order[0] < order[1]))
+        wish = materialize(movers.join(movers.select(F.col("a").alias("b")), "b", "left_anti").withColumn("block", F.pmod(F.xxhash64("a"), F.lit(64))))
         moved = running_sum(wish, ["b"], ["block", "a"], F.col("block"), {"taken": "n_a"}).where(F.col("taken") + F.col("n_b") <= quota)
         moved = materialize(moved.select(F.col("a").alias("label"), F.col("b").alias("new")))
         labels = materialize(labels.join(moved, "label", "left").select("node", F.coalesce("new", "label").alias("label"), "n"))
+        links = near.drop("n_a", "n_b")
         for side in ("a", "b"):
             links = links.join(moved.withColumnRenamed("label", side), side, "left").withColumn(side, F.coalesce("new", side)).drop("new")
         links = materialize(links.where("a <> b").groupBy("a", "b").agg(F.sum("weight").alias("weight")))
