@@ -3,7 +3,13 @@
 Trees are fitted on a bounded sample of vectors, and every vector is filed under one leaf of each
 tree. A query goes down all trees at once by one priority queue, always at the place whose splits it
 is least far beyond, until the leaves it has reached hold enough vectors. These are ranked by their
-exact inner product, leaf by leaf, as matrix products.
+inner product, leaf by leaf, as matrix products.
+
+How many trees there are and how far a query searches follow from the sample: for a few of its vectors
+the true neighbours are known, and the cheapest forest that finds nearly all of them is taken. Vectors
+without any structure end in one tree of which nearly all leaves are searched, so that no vector is
+compared more than once. Each query starts with its nearest vectors of the sample, and leaves return only
+what is as near as these.
 
 Equal vectors are handled once, with the few of their ids that can be among the nearest, so a vector
 that fills a third of the table is neither compared nor returned in all its copies.
@@ -26,9 +32,13 @@ from paleoframe.operators.common import materialize
 #: Vectors on which the trees are fitted, on the driver.
 SAMPLE = 32_768
 TREES = 8
-LEAF = 2048
-#: Share of all vectors, and least number, that the leaves of a query hold over all trees.
-SEARCH_SHARE, SEARCH_LEAST = 1.2, 20_000
+LEAF = 16_384
+#: Share of the sample's true neighbours that a search must find, and vectors it is measured with.
+RECALL, ASKED = 0.97, 256
+#: Least number of vectors that the leaves of a query hold over all trees.
+SEARCH_LEAST = 20_000
+#: Queries that are compared with a leaf by one task.
+QUERIES = 65_536
 
 
 @dataclass
@@ -89,6 +99,31 @@ class Forest:
             held += int(sizes[tree, node - first_leaf])
         return found
 
+    def cheapest(self, sample: np.ndarray, k: int) -> tuple[Forest, float]:
+        """The first trees that find the `k` nearest of the sample's vectors at least cost, and that
+        cost: the vectors in the leaves to search, as a share of all. It is 1 at most."""
+        asked, leaves = sample[:ASKED], self.leaves(sample)
+        product = asked @ sample.T
+        product[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
+        near = np.argsort(-product, axis=1)[:, :max(1, min(k, len(sample) - 1))]
+        best, trees = self, 1
+        least = math.inf
+        while trees <= len(self.offsets):
+            forest = Forest(self.directions[:trees], self.offsets[:trees], self.depth)
+            sizes = np.stack([np.bincount(leaves[:, t], minlength=1 << self.depth) for t in range(trees)])
+            cost = np.empty(near.shape)
+            for row, query in enumerate(asked):
+                held, at = 0, np.full(sizes.shape, np.inf)
+                for tree, leaf in forest.reach(query, sizes, sizes.sum()):
+                    held += sizes[tree, leaf]
+                    at[tree, leaf] = held / len(sample)
+                cost[row] = at[np.arange(trees), leaves[near[row], :trees]].min(axis=1)
+            share = float(np.quantile(cost, RECALL, method="higher"))
+            if share < least:
+                best, least = forest, share
+            trees *= 2
+        return best, least
+
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
     values = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
@@ -110,13 +145,14 @@ def _exact(a: str, b: str) -> Column:
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")), F.lit(0.0), lambda s, x: s + x)
 
 
-def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: float = SEARCH_SHARE) -> DataFrame:
+def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: float | None = None) -> DataFrame:
     """query_id, rank, vec_id and score of the `k` vectors with the largest inner product.
 
     `vectors` has vec_id and embedding; `is_query` chooses the queries by vec_id. The score is the
     inner product in double precision, ties go to the smaller vec_id, and a query is never its own
-    neighbour. Rows left out by `usable` take no part. With at most a few thousand different vectors
-    the search is exhaustive.
+    neighbour. Rows left out by `usable` take no part. `share` of all vectors are searched for a query,
+    or as many as `Forest.cheapest` finds necessary. With at most a few thousand different vectors the
+    search is exhaustive.
     """
     spark, rows = vectors.sparkSession, usable(vectors)
     own = Window.partitionBy("vector").orderBy("vec_id")
@@ -134,13 +170,15 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: fl
         rest = np.sqrt(np.maximum(largest - np.einsum("ij,ij->i", own.astype(np.float64), own), 0))
         return np.column_stack([own, rest]).astype(np.float32)
 
-    sample = distinct.select("class", "vector").orderBy(F.xxhash64("class")).limit(SAMPLE).select("vector").toArrow()
-    forest = Forest.fit(longer(_matrix(sample.column(0))), count)
-    shared = spark.sparkContext.broadcast(forest)
+    drawn = distinct.select("class", "vector").orderBy(F.xxhash64("class")).limit(SAMPLE).toArrow()
+    sample = _matrix(drawn.column("vector"))
+    forest, enough = Forest.fit(longer(sample), count).cheapest(longer(sample), k)
+    shared = spark.sparkContext.broadcast((forest, sample, drawn.column("class").to_numpy()))
+    parts = math.ceil(max(1, queries.select("class").distinct().count()) / QUERIES)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            leaves = shared.value.leaves(longer(_matrix(batch.column(1))))
+            leaves = shared.value[0].leaves(longer(_matrix(batch.column(1))))
             for tree in range(leaves.shape[1]):
                 yield pa.RecordBatch.from_arrays([pa.array(np.full(len(leaves), tree, np.int32)), pa.array(leaves[:, tree].astype(np.int32)),
                                                   batch.column(0), batch.column(1)], ["tree", "leaf", "class", "vector"])
@@ -149,44 +187,68 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, share: fl
     sizes = np.zeros((len(forest.offsets), 1 << forest.depth), np.int64)
     for r in members.groupBy("tree", "leaf").count().collect():
         sizes[r.tree, r.leaf] = r["count"]
-    wanted = max(share * count, SEARCH_LEAST)
+    wanted = max((share or enough) * count, SEARCH_LEAST)
+    # More than single precision can be wrong by in a product.
+    slack = 1e-5 * largest
+
+    def start(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The nearest vectors of the sample, and the product that they reach."""
+        _, sample, ids = shared.value
+        n = min(k + 1, len(sample))
+        for whole in batches:
+            for first in range(0, whole.num_rows, 256):
+                batch = whole.slice(first, 256)
+                own = _matrix(batch.column(1))
+                near = np.argpartition(own @ sample.T, len(sample) - n, axis=1)[:, len(sample) - n:]
+                score = np.einsum("ij,ikj->ik", own.astype(np.float64), sample[near])
+                least = score.min(axis=1) - slack if n > k else np.full(len(own), -np.inf)
+                ends = pa.array(np.arange(0, near.size + 1, n, dtype=np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), batch.column(1), pa.array(least), pa.ListArray.from_arrays(ends, pa.array(ids[near].ravel())),
+                     pa.ListArray.from_arrays(ends, pa.array(score.round(9).ravel()))], ["class", "vector", "least", "near", "score"])
 
     def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = []
-            for row, vector in enumerate(_matrix(batch.column(1)) if batch.num_rows else ()):
-                query = np.append(vector, np.float32(0)) * np.float32(math.sqrt(largest) / np.linalg.norm(vector.astype(np.float64)))
-                at += [(row, tree, leaf) for tree, leaf in shared.value.reach(query, sizes, wanted)]
-            row, tree, leaf = np.array(at, np.int32).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([pa.array(tree), pa.array(leaf), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row))],
-                                             ["tree", "leaf", "class", "vector"])
+        for whole in batches:
+            for first in range(0, whole.num_rows, 256):
+                batch, at = whole.slice(first, 256), []
+                for row, vector in enumerate(_matrix(batch.column(1))):
+                    query = np.append(vector, np.float32(0)) * np.float32(math.sqrt(largest) / np.linalg.norm(vector.astype(np.float64)))
+                    at += [(row, tree, leaf) for tree, leaf in shared.value[0].reach(query, sizes, wanted)]
+                row, tree, leaf = np.array(at, np.int32).reshape(-1, 3).T
+                yield pa.RecordBatch.from_arrays([pa.array(tree), pa.array(leaf), *[c.take(pa.array(row)) for c in batch.columns]],
+                                                 ["tree", "leaf", "class", "vector", "least"])
 
-    visits = distinct.join(queries.select("class").distinct(), "class", "left_semi").select("class", "vector").mapInArrow(
-        reach, "tree int, leaf int, class long, vector array<float>")
+    started = materialize(distinct.join(queries.select("class").distinct(), "class", "left_semi").select("class", "vector").mapInArrow(
+        start, "class long, vector array<float>, least double, near array<long>, score array<double>"))
+    part = F.pmod(F.xxhash64("class"), F.lit(parts)).cast("int")
+    visits = started.select("class", "vector", "least").mapInArrow(
+        reach, "tree int, leaf int, class long, vector array<float>, least double").withColumn("part", part)
 
     def rank(here: pa.Table, asked: pa.Table) -> pa.Table:
         """The best of one leaf for every query that reached it."""
-        query, near = [], []
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
         if here.num_rows and asked.num_rows:
-            here = here.sort_by("class")
-            members, ids = _matrix(here.column("vector")).astype(np.float64), here.column("class").to_numpy()
-            wanted, n = _matrix(asked.column("vector")).astype(np.float64), min(k + 1, len(members))
+            members, ids = _matrix(here.column("vector")), here.column("class").to_numpy()
+            wanted, query, least = _matrix(asked.column("vector")), asked.column("class").to_numpy(), asked.column("least").to_numpy()
             for first in range(0, len(wanted), 256):
-                score = (wanted[first:first + 256] @ members.T).round(9)
-                least = -np.partition(-score, n - 1, axis=1)[:, n - 1]
-                for own, last in zip(score, least, strict=True):
-                    better = np.flatnonzero(own > last)
-                    # Members stand by id, so the first ones are those that win a tie.
-                    chosen = np.concatenate([better, np.flatnonzero(own == last)[:n - len(better)]])
-                    near.append([{"score": s, "down": -i} for s, i in zip(own[chosen].tolist(), ids[chosen].tolist(), strict=True)])
-            query = asked.column("class").to_pylist()
-        kind = pa.list_(pa.struct([("score", pa.float64()), ("down", pa.int64())]))
-        return pa.table([pa.array(query, pa.int64()), pa.array(near, kind)], ["class", "found"])
-
-    found = members.groupBy("tree", "leaf").cogroup(visits.groupBy("tree", "leaf")).applyInArrow(
-        rank, "class long, found array<struct<score double, down long>>")
-    best = F.slice(F.sort_array(F.array_distinct(F.flatten(F.collect_list("found"))), asc=False), 1, 2 * (k + 1))
-    pairs = found.groupBy("class").agg(best.alias("found")).select("class", F.explode("found.down").alias("down")).select("class", (-F.col("down")).alias("near")).distinct()
+                own = wanted[first:first + 256]
+                row, near = np.nonzero(own @ members.T >= least[first:first + 256, None].astype(np.float32))
+                score = np.concatenate([np.einsum("ij,ij->i", own[row[i:i + 65536]].astype(np.float64), members[near[i:i + 65536]])
+                                        for i in range(0, len(row), 65536)] or [np.empty(0)]).round(9)
+                # Of equal products the smallest ids win.
+                order = np.lexsort((ids[near], -score, row))
+                row, near, score = row[order], near[order], score[order]
+                best = np.arange(len(row)) - np.searchsorted(row, row) <= k
+                found.append((query[first + row[best]], ids[near[best]], score[best]))
+        return pa.table([pa.array(np.concatenate(c)) for c in zip(*found, strict=True)], ["class", "near", "score"])
+
+    dealt = members.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    found = dealt.groupBy("tree", "leaf", "part").cogroup(visits.groupBy("tree", "leaf", "part")).applyInArrow(
+        rank, "class long, near long, score double")
+    seen = started.select("class", F.inline(F.arrays_zip("near", "score")))
+    found = found.union(seen).groupBy("class", "near").agg(F.max("score").alias("score"))
+    best = Window.partitionBy("class").orderBy(F.desc("score"), "near")
+    pairs = found.withColumn("_n", F.row_number().over(best)).where(F.col("_n") <= k + 1).select("class", "near")
     scored = (pairs.join(distinct.select("class", F.col("vector").alias("_q")), "class")
               .join(distinct.select(F.col("class").alias("near"), "ids", F.col("vector").alias("_v")), "near")
               .select("class", "ids", _exact("_q", "_v").alias("score")))

@@ -299,6 +299,36 @@ def test_nearest_vectors(spark):
     assert nearest_vectors.nearest_vectors(table.limit(0), table.vec_id >= 0).count() == 0
 
 
+def test_a_search_compares_no_vector_twice_without_need():
+    """Vectors made up at random need nearly all leaves of one tree, clusters only a few leaves."""
+    random = np.random.default_rng(3)
+    loose = random.normal(size=(4000, 32)).astype("float32")
+    close = (loose[:40, None] * 5 + random.normal(size=(40, 100, 32))).reshape(-1, 32).astype("float32")
+    close = close[random.permutation(len(close))]
+    shares = {}
+    for name, vectors in {"loose": loose, "close": close}.items():
+        vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+        forest, shares[name] = nearest_vectors.Forest.fit(vectors, 64 * nearest_vectors.LEAF).cheapest(vectors, 20)
+        sizes = np.stack([np.bincount(own, minlength=64) for own in forest.leaves(vectors).T])
+        for query in vectors[:20]:
+            reached = forest.reach(query, sizes, shares[name] * len(vectors))
+            assert sum(sizes[at] for at in reached) <= len(vectors)
+    assert shares["close"] < 0.3 < shares["loose"] <= 1
+
+
+def test_search_in_many_leaves(spark, monkeypatch):
+    monkeypatch.setattr(nearest_vectors, "LEAF", 100)
+    monkeypatch.setattr(nearest_vectors, "SEARCH_LEAST", 0)
+    monkeypatch.setattr(nearest_vectors, "QUERIES", 30)
+    vectors = np.random.default_rng(5).normal(size=(2000, 16)).astype("float32")
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<float>")
+    rows = nearest_vectors.nearest_vectors(table, table.vec_id % 20 == 0, k=10).collect()
+    exact = vectors.astype(np.float64) @ vectors[::20].T.astype(np.float64)
+    exact[np.arange(0, 2000, 20), np.arange(100)] = -np.inf
+    near = {(q * 20, int(i)) for q in range(100) for i in np.argsort(-exact[:, q])[:10]}
+    assert len(rows) == 1000 and len(near & {(r.query_id, r.vec_id) for r in rows}) >= 900
+
+
 def test_equal_products_go_to_the_smallest_ids(spark):
     """All but the query have the same product with it, and different vectors."""
     table = spark.createDataFrame([(i, [1.0, float(i % 400)] if i else [1.0, 0.0]) for i in range(400)], "vec_id long, embedding array<float>")
