@@ -75,7 +75,8 @@ def genus_cooccurrence(clean: DataFrame, degrees: float = CELL_DEGREES, parts: i
     (dinos, dino_sites), (plants, plant_sites) = genera(S.DINOSAURIA, "dino"), genera(S.PLANTAE, "plant")
     dealt = dinos.withColumn("part", F.pmod(F.xxhash64("dino_genus"), F.lit(parts)).cast("int"))
     everywhere = plants.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    shared = dealt.join(everywhere, [*site, "part"]).groupBy("dino_genus", "plant_genus").agg(F.count("*").alias("n_sites"))
+    # Table sizes are estimated without the copies, which are too many to be broadcast.
+    shared = dealt.join(everywhere.hint("merge"), [*site, "part"]).groupBy("dino_genus", "plant_genus").agg(F.count("*").alias("n_sites"))
     return shared.join(dino_sites, "dino_genus").join(plant_sites, "plant_genus").select(
         "dino_genus", "plant_genus", "n_sites", "dino_sites", "plant_sites",
         (F.col("n_sites") * F.lit(float(n_sites)) / (F.col("dino_sites") * F.col("plant_sites"))).alias("lift"))

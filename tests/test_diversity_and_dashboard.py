@@ -30,6 +30,14 @@ def test_turnover_counts_each_way_of_meeting_a_bin(spark):
     assert got["Plantae", 76] == (0, 0, 0, 0, None, None)
 
 
+def test_copies_of_plant_genera_are_not_broadcast(spark):
+    rows = raw_df(spark, [{"genus": "Here", "lat": 1.0, "lng": 1.0}])
+    shared = diversity.genus_cooccurrence(clean_occurrences(rows, rows))
+    plan = shared._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin [period_group" in plan
+    assert [tuple(r) for r in shared.collect()] == [("Here", "Here", 1, 1, 1, 1.0)]
+
+
 def test_species_of_one_cell_are_lost_with_it(spark):
     here, there = {"accepted_rank": "species", "lat": 1.0, "lng": 1.0}, {"accepted_rank": "species", "lat": -1.0, "lng": 1.0}
     dinos = raw_df(spark, [here | {"accepted_name": "a"}] * 2 + [here | {"accepted_name": "b"}, there | {"accepted_name": "b"},
