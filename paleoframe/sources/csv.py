@@ -27,6 +27,9 @@ NULL_TOKENS = [
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"
 READ_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS[XXX]"
 
+#: A file that may hold line breaks in fields is read by one task, so no file grows with the table.
+ROWS_PER_FILE = 50_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -52,8 +55,9 @@ _READ_OPTIONS = {
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Writes headered CSV to a new folder; fails rather than replace an existing one."""
-    df.write.mode("errorifexists").options(**_WRITE_OPTIONS).csv(path)
+    """Writes headered CSV to a new folder, in files of at most `ROWS_PER_FILE` rows; fails rather than
+    replace an existing one."""
+    df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).options(**_WRITE_OPTIONS).csv(path)
 
 
 def read_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:

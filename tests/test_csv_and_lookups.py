@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from paleoframe import schemas as S
 from paleoframe.operators.clean import clean_dataset
 from paleoframe.plans import loading
+from paleoframe.sources import csv
 from paleoframe.sources.csv import read_text, write_csv
 from paleoframe.sources.csv_types import column_types, read_inferred
 from paleoframe.sources.lookups import LOOKUP_KEYS, write_for_lookups
@@ -28,6 +29,14 @@ COLUMNS = {
 }
 
 
+def test_no_file_grows_with_the_table(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(csv, "ROWS_PER_FILE", 100)
+    write_csv(spark.range(1000).selectExpr("concat(id, '\\n') AS text").coalesce(1), f"{scratch_dir}/t")
+    back = read_text(spark, f"{scratch_dir}/t")
+    assert back.groupBy(F.input_file_name()).count().select("count").collect() == [(100,)] * 10
+    assert {r.text for r in back.collect()} == {f"{i}\n" for i in range(1000)}
+
+
 def test_types_are_found_from_all_values(spark, scratch_dir):
     rows = list(zip(*[values for values, *_ in COLUMNS.values()], strict=True))
     table = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in COLUMNS))
