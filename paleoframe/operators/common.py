@@ -75,16 +75,18 @@ def top_k(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Column]
             .where(F.col(rank_col) <= F.lit(k)))
 
 
-def order_blocks(df: DataFrame, position: Sequence[str], blocks: int | None = None) -> DataFrame:
+def order_blocks(df: DataFrame, position: Sequence[str], blocks: int | None = None, ties: Sequence[ColumnLike] = ()) -> DataFrame:
     """Adds `_blk`: rows of a lower block come first in the order of the columns `position`, and rows
-    with equal positions share a block.
+    with equal positions share a block. `_row` numbers the rows of a block from 0, by `position`, then `ties`.
 
     There are `blocks` of them, or as many as the session's shuffle partitions. Their limits follow
     a sample of the rows, so they hold about equally many rows however crowded the positions are.
     The result is written once, so that a row keeps its block wherever it is read.
     """
     dealt = df.repartitionByRange(blocks, *position) if blocks else df.repartitionByRange(*position)
-    return materialize(dealt.withColumn("_blk", F.spark_partition_id()))
+    placed = materialize(dealt.sortWithinPartitions(*position, *ties).withColumn("_id", F.monotonically_increasing_id()))
+    # The upper bits of the id are the number of the task that wrote the row, the lower 33 count its rows.
+    return placed.withColumns({"_blk": F.shiftright("_id", 33), "_row": F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))}).drop("_id")
 
 
 def dense_number(df: DataFrame, position: Sequence[str], ties: Sequence[ColumnLike], key: str,
@@ -93,17 +95,16 @@ def dense_number(df: DataFrame, position: Sequence[str], ties: Sequence[ColumnLi
 
     Rows are counted per block (see `order_blocks`), blocks are offset by a running total over the
     small block table, and rows are numbered inside their block only, so no single task sorts the
-    whole table. The numbering does not depend on where the blocks end, so reruns repeat it.
+    whole table. Rows are shuffled once. The numbering does not depend on where the blocks end, so reruns repeat it.
     """
-    blocked = order_blocks(df, position, blocks)
+    blocked = order_blocks(df, position, blocks, ties)
     sizes = blocked.groupBy("_blk").agg(F.count(F.lit(1)).alias("_blk_rows"))
     # One row per block: an unpartitioned window is cheap here.
     before = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_blk", F.coalesce(F.sum("_blk_rows").over(before), F.lit(0)).alias("_blk_offset"))
-    within = Window.partitionBy("_blk").orderBy(*position, *[_c(c) for c in ties])
-    return (blocked.join(offsets, "_blk")
-            .withColumn(key, (F.col("_blk_offset") + F.row_number().over(within)).cast("bigint"))
-            .drop("_blk", "_blk_offset"))
+    return (blocked.join(F.broadcast(offsets), "_blk")
+            .withColumn(key, (F.col("_blk_offset") + F.col("_row") + 1).cast("bigint"))
+            .drop("_blk", "_row", "_blk_offset"))
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnLike], block: Column,

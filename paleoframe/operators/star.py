@@ -4,8 +4,9 @@ Row order (dinosaurs first, then occurrence_no) decides which row of a collectio
 surrogate keys are numbered, so keys repeat exactly on the same input. Dimensions are grouped
 with partial aggregation, so a collection, place or taxon holding a large share of the rows
 is reduced map-side. Keys are numbered with `dense_number`, which never sorts a whole dimension
-in one task. The fact resolves its keys with null-safe equi-joins; the planner broadcasts a
-dimension only once its runtime size is known to be small, and splits skewed join partitions.
+in one task. The fact finds its taxon and location keys by a hash of their tuples, so that its rows are
+shuffled without them; the planner broadcasts a dimension only once its size is known to be small, and
+splits skewed join partitions.
 """
 
 from __future__ import annotations
@@ -103,16 +104,39 @@ def lookup_key(rows: DataFrame, dim: DataFrame, columns: list[str], key: str) ->
 FACT_COLUMNS = S.star_columns("fact_occurrence")
 
 
-def fact_rows(clean: DataFrame, taxon: DataFrame, location: DataFrame, time: DataFrame) -> DataFrame:
-    """Clean rows with their three surrogate keys added; all clean columns kept."""
-    rows = lookup_key(clean, time, TIME_TUPLE, "time_key")
-    rows = lookup_key(rows, taxon, TAXON_TUPLE, "taxon_key")
-    return lookup_key(rows, location, LOCATION_TUPLE, "location_key")
+def tuple_hash(columns: list[str]) -> Column:
+    """A 64-bit hash of the values of `columns`, in which a null differs from every value."""
+    return F.xxhash64(*[part for c in columns for part in (_q(c), _q(c).isNull())])
+
+
+def hashed_keys(dim: DataFrame, columns: list[str], key: str) -> DataFrame | None:
+    """The keys of a dimension by `tuple_hash` of their tuples (`_<key>`), or None if two rows share a hash.
+
+    They are written once, so that the planner knows their own size.
+    """
+    keys = materialize(dim.select(tuple_hash(columns).alias(f"_{key}"), key))
+    shared = keys.groupBy(f"_{key}").count().where("count > 1")
+    return keys if shared.isEmpty() else None
 
 
 def fact_occurrence(clean: DataFrame, taxon: DataFrame, location: DataFrame, time: DataFrame) -> DataFrame:
-    """One fact row per clean row: collection, surrogate keys, dataset and unrounded ages."""
-    return fact_rows(clean, taxon, location, time).select(*FACT_COLUMNS)
+    """One fact row per clean row: collection, surrogate keys, dataset and unrounded ages.
+
+    The dimensions must hold every tuple of the clean rows. As no two tuples of a dimension share a hash,
+    equal hashes then mean equal tuples; a dimension where some do is joined by the tuples themselves.
+    """
+    rows, by_hash = lookup_key(clean, time, TIME_TUPLE, "time_key"), {}
+    for dim, columns, key in ((taxon, TAXON_TUPLE, "taxon_key"), (location, LOCATION_TUPLE, "location_key")):
+        keys = hashed_keys(dim, columns, key)
+        if keys is None:
+            rows = lookup_key(rows, dim, columns, key)
+        else:
+            by_hash[f"_{key}"] = keys
+            rows = rows.withColumn(f"_{key}", tuple_hash(columns))
+    rows = rows.select(*[c for c in FACT_COLUMNS if f"_{c}" not in by_hash], *by_hash)
+    for name, keys in by_hash.items():
+        rows = rows.join(keys, name, "left")
+    return rows.select(*FACT_COLUMNS)
 
 
 NUMBERED_DIMENSIONS = {

@@ -54,10 +54,10 @@ _READ_OPTIONS = {
 }
 
 
-def write_csv(df: DataFrame, path: str) -> None:
+def write_csv(df: DataFrame, path: str, compression: str = "none") -> None:
     """Writes headered CSV to a new folder, in files of at most `ROWS_PER_FILE` rows; fails rather than
-    replace an existing one."""
-    df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).options(**_WRITE_OPTIONS).csv(path)
+    replace an existing one. The readers here also read files with `compression`, such as "gzip"."""
+    df.write.mode("errorifexists").option("maxRecordsPerFile", ROWS_PER_FILE).options(**_WRITE_OPTIONS).csv(path, compression=compression)
 
 
 def read_text(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
@@ -106,7 +106,7 @@ def in_file_order(scan: DataFrame, columns: list[Column], position: str) -> Data
     parts = rows.groupBy("_file", "_from").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
     before = Window.orderBy("_file", "_from").rowsBetween(Window.unboundedPreceding, -1)
     parts = parts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return rows.join(parts, ["_file", "_from"]).withColumn(position, F.col("_before") + F.col("_id") - F.col("_first") + 1).drop(
+    return rows.join(F.broadcast(parts), ["_file", "_from"]).withColumn(position, F.col("_before") + F.col("_id") - F.col("_first") + 1).drop(
         "_file", "_from", "_id", "_first", "_before")
 
 

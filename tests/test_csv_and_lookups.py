@@ -91,3 +91,15 @@ def test_lookups_by_any_key_leave_most_rows_unread(spark, scratch_dir):
         read = scan.metrics().apply("numOutputRows").value()
         assert n == fact.where(F.col(column) == value).count()
         assert read - n < (120_000 - n) / 2, (column, read, n)
+
+
+def test_numbering_rows_in_file_order_does_not_shuffle_them(spark, scratch_dir):
+    write_csv(spark.range(0, 1000, 1, 4).selectExpr("cast(id AS string) AS text"), f"{scratch_dir}/t", compression="gzip")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for tables of any size
+    try:
+        rows = csv.in_file_order(read_text(spark, f"{scratch_dir}/t"), [F.col("text")], "n")
+        assert "SortMergeJoin" not in rows._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r.n, r.text) for r in rows.collect()) == [(i + 1, str(i)) for i in range(1000)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

@@ -106,3 +106,14 @@ def test_each_dimension_is_planned_at_its_own_size(spark, odd_dir):
     dims = ST.numbered_dimensions(inputs.clean(spark, odd_dir))
     size = {name: int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) for name, df in dims.items()}
     assert size["dim_time"] < size["dim_location"]
+
+
+def test_fact_rows_are_joined_without_their_tuples(spark, odd_dir, monkeypatch):
+    clean = inputs.clean(spark, odd_dir)
+    dims = ST.numbered_dimensions(clean).values()
+    fact = ST.fact_occurrence(clean, *dims)
+    joins = [line for line in fact._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join " in line]
+    assert joins and not any("accepted_name" in line or "has_valid_coords" in line for line in joins)
+    # A hash that all tuples share finds no key; the tuples themselves do.
+    monkeypatch.setattr(ST, "tuple_hash", lambda columns: F.lit(1).cast("long"))
+    assert sorted(map(str, ST.fact_occurrence(clean, *dims).collect())) == sorted(map(str, fact.collect()))
