@@ -208,26 +208,57 @@ RECONCILED_COLUMNS = [
 ]
 
 
+JOINED_DIMENSIONS = {
+    "dim_time": ("time_key", TIME_TUPLE),
+    "dim_taxon": ("taxon_key", [c for c in TAXON_TUPLE if c != "dataset_type"]),
+    "dim_location": ("location_key", LOCATION_TUPLE),
+    "dim_collection": ("collection_no", COLLECTION_ATTRS),
+}
+
+
+def unequal_occurrences(clean: DataFrame, star: dict[str, DataFrame]) -> DataFrame:
+    """Distinct occurrence_no whose clean rows aren't those that the star schema gives when joined together.
+
+    Both sides are compared by a 64-bit hash of each row. A dimension adds the hash of its values to the
+    fact rows that it is joined to, so that no row is shuffled with its values.
+    """
+    own = [c for c in FACT_COLUMNS if c in RECONCILED_COLUMNS]
+    joined = star["fact_occurrence"].select("occurrence_no", *[key for key, _ in JOINED_DIMENSIONS.values()], tuple_hash(own).alias("_hash"))
+    expected = tuple_hash(own)
+    for name, (key, columns) in JOINED_DIMENSIONS.items():
+        values = materialize(star[name].select(key, tuple_hash(columns).alias("_values")))
+        joined = joined.join(values, key, "left").withColumn("_hash", F.xxhash64("_hash", "_values")).drop(key, "_values")
+        expected = F.xxhash64(expected, tuple_hash(columns))
+    sides = clean.select("occurrence_no", expected.alias("_hash"), F.lit(1).alias("_n")).union(
+        joined.select("occurrence_no", "_hash", F.lit(-1).alias("_n")))
+    return sides.groupBy("occurrence_no", "_hash").agg(F.sum("_n").alias("_n")).where("_n <> 0").select("occurrence_no").distinct()
+
+
 def reconcile(clean: DataFrame, star: dict[str, DataFrame] | None = None) -> DataFrame:
     """Differences between the clean rows and the rows that the star schema gives when joined together.
 
-    `star` is built from the clean rows if it isn't given. Equal rows of both sides cancel out in one
-    aggregate. What is left is paired by occurrence in the order of its values and compared column by
-    column. Output: one row per differing value. A clean row without a fact row, and a fact row too many,
-    differ in every value that they have.
+    `star` is built from the clean rows if it isn't given. Only the rows of `unequal_occurrences` are compared
+    by value: equal rows of both sides cancel out in one aggregate. What is left is paired by occurrence in the
+    order of its values and compared column by column. Output: one row per differing value. A clean row without
+    a fact row, and a fact row too many, differ in every value that they have.
     """
     star = star or build_star(clean)
-    joined = star["fact_occurrence"].join(star["dim_taxon"].drop("dataset_type"), "taxon_key", "left")
-    for name, key in (("dim_location", "location_key"), ("dim_time", "time_key"), ("dim_collection", "collection_no")):
-        joined = joined.join(star[name], key, "left")
+    star = star | {name: materialize(star[name]) for name in ("fact_occurrence", "dim_collection")}
+    unequal = materialize(unequal_occurrences(clean, star).withColumnRenamed("occurrence_no", "_unequal"))
+    clean = clean.join(unequal, F.col("occurrence_no").eqNullSafe(F.col("_unequal")), "left_semi")
+    fact = materialize(star["fact_occurrence"].join(unequal, F.col("occurrence_no").eqNullSafe(F.col("_unequal")), "left_semi"))
+    joined = fact
+    for name, (key, columns) in JOINED_DIMENSIONS.items():
+        needed = star[name].join(fact.select(key), key, "left_semi")
+        joined = joined.join(needed.select(key, *[_q(c) for c in columns]), key, "left")
     columns = [_q(c) for c in RECONCILED_COLUMNS]
     sides = clean.select("occurrence_no", *columns, F.lit(1).alias("_n")).union(
         joined.select("occurrence_no", *columns, F.lit(-1).alias("_n")))
-    unequal = sides.groupBy("occurrence_no", *columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").select(
+    left = sides.groupBy("occurrence_no", *columns).agg(F.sum("_n").alias("_n")).where("_n <> 0").select(
         "occurrence_no", F.struct(*columns).alias("_row"), (F.col("_n") > 0).alias("_clean"),
         F.explode(F.sequence(F.lit(1).cast("long"), F.abs("_n"))).alias("_copy"))
     place = F.row_number().over(Window.partitionBy("occurrence_no", "_clean").orderBy("_row", "_copy"))
-    pairs = unequal.withColumn("_place", place).groupBy("occurrence_no", "_place").agg(
+    pairs = left.withColumn("_place", place).groupBy("occurrence_no", "_place").agg(
         F.max(F.when(F.col("_clean"), F.col("_row"))).alias("c"), F.max(F.when(~F.col("_clean"), F.col("_row"))).alias("s"))
     found = F.array_compact(F.array(*[
         F.when(~F.col("c")[c].eqNullSafe(F.col("s")[c]), F.struct(

@@ -63,6 +63,16 @@ def test_a_broken_fact_row_is_found(spark):
     assert [tuple(r) for r in missing] == [(6, "cc", "CA", None)] * 2
 
 
+def test_only_unequal_occurrences_are_compared_by_value(spark):
+    plants = [{"occurrence_no": n, "collection_no": 3, "formation": f} for n, f in ((1, "A"), (2, "A"), (4, "B"), (None, None))]
+    clean = _clean(spark, [], plants)
+    star = ST.build_star(clean)
+    kept = star["dim_collection"].first().formation
+    unequal = {r.occurrence_no for r in clean.where(F.col("formation") != kept).collect()}
+    assert {r.occurrence_no for r in ST.unequal_occurrences(clean, star).collect()} == unequal
+    assert {(r.occurrence_no, r.column_name, r.star_value) for r in ST.reconcile(clean, star).collect()} == {(n, "formation", kept) for n in unequal}
+
+
 def test_keys_are_dense_and_independent_of_blocking_and_partitions(spark, odd_dir):
     clean = inputs.clean(spark, odd_dir)
     one = ST.dim_location(clean)
