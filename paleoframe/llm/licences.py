@@ -139,18 +139,19 @@ def matched_notices(texts: DataFrame, templates: DataFrame, least: float) -> Dat
     def weight(n: str) -> Column:
         return (F.log(n) + 1) * rare
 
-    words = texts.select("same", "files", F.explode(_words(F.col("notice"))).alias("word")).groupBy("same", "files", "word").agg(
-        F.count("*").alias("n"))
+    # All words of a text stay in one task, where they are counted and compared without being shuffled again.
+    words = texts.repartition("same").select("same", "files", F.explode(_words(F.col("notice"))).alias("word")).groupBy(
+        "same", "files", "word").agg(F.count("*").alias("n"))
     own = templates.select("licence", F.md5("notice").alias("template"), F.explode(_words(F.col("notice"))).alias("word")).groupBy(
         "licence", "template", "word").agg(F.count("*").alias("n"))
     total = texts.agg(F.sum("files")).first()[0] or 0
     common = words.groupBy("word").agg(F.sum("files").alias("in_files"))
     rare = F.log((F.lit(total) + 1) / (F.coalesce("in_files", F.lit(0)) + 1)) + 1
-    weighted = words.join(common, "word").select("same", "word", weight("n").alias("w"))
-    template = own.join(common, "word", "left").select("licence", "template", "word", weight("n").alias("t"))
+    template = own.join(common, "word", "left").select("licence", "template", "word", rare.alias("rare"), weight("n").alias("t"))
     template = template.withColumn("t", F.col("t") / F.sqrt(F.sum(F.col("t") ** 2).over(Window.partitionBy("licence", "template"))))
-    length = weighted.groupBy("same").agg(F.sqrt(F.sum(F.col("w") ** 2)).alias("length"))
-    close = (weighted.join(F.broadcast(template), "word").groupBy("same", "licence", "template").agg(F.sum(F.col("w") * F.col("t")).alias("dot"))
+    length = words.join(common, "word").groupBy("same").agg(F.sqrt(F.sum(weight("n") ** 2)).alias("length"))
+    close = (words.join(F.broadcast(template), "word").groupBy("same", "licence", "template")
+             .agg(F.sum((F.log("n") + 1) * F.col("rare") * F.col("t")).alias("dot"))
              .join(length, "same").withColumn("score", F.round(F.col("dot") / F.col("length"), 9)).where(F.col("score") >= least))
     return close.groupBy("same").agg(F.min(F.struct((-F.col("score")).alias("s"), "licence")).alias("m")).select(
         "same", "m.licence", (-F.col("m.s")).alias("score"))

@@ -347,6 +347,14 @@ def test_licences(spark):
     assert licences.file_licences(files).count() == 7 and licences.file_licences(files.limit(0)).count() == 0
 
 
+def test_texts_are_compared_with_licences_where_they_are(spark):
+    texts = spark.createDataFrame([("a", "Licensed under the ISC License", 1)], "same string, notice string, files long")
+    found = licences.matched_notices(texts, licences.notice_templates(spark), 0.5)
+    assert [r.licence for r in found.collect()] == ["ISC"]
+    # Products of words and licences are many times as large as the texts, so they are summed before any shuffle.
+    assert not re.search(r"hashpartitioning\(same#\d+, licence#", found._jdf.queryExecution().executedPlan().toString())
+
+
 def test_full_licence_texts_and_headers(spark):
     def shipped(name: str) -> str:
         with open(os.path.join(os.path.dirname(pyspark.__file__), "licenses", name), encoding="utf-8") as f:
